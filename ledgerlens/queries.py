@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import questions as Q
+from ledgerlens.plans import reports as R
 from ledgerlens.sources import tables
 
 
@@ -160,3 +161,102 @@ def distinct_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.month_mismatch_rows(_ledger(spark, data_dir))
+
+
+# --- dashboard reports --------------------------------------------------------
+
+
+def category_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_month_matrix(_ledger(spark, data_dir))
+
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_totals(_ledger(spark, data_dir))
+
+
+def payment_mode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_mode_shares(_ledger(spark, data_dir))
+
+
+def cashback_earned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cashback_earned(_ledger(spark, data_dir))
+
+
+def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.peak_month(_ledger(spark, data_dir))
+
+
+def weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekday_totals(_ledger(spark, data_dir))
+
+
+def average_spent_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.average_spent_metric(_ledger(spark, data_dir))
+
+
+def category_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_year_month(_ledger(spark, data_dir))
+
+
+def mode_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mode_month_totals(_ledger(spark, data_dir))
+
+
+def mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mode_counts(_ledger(spark, data_dir))
+
+
+def monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_average(_ledger(spark, data_dir))
+
+
+def mode_cashback_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mode_cashback_shares(_ledger(spark, data_dir))
+
+
+def category_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_month_total(_ledger(spark, data_dir))
+
+
+def date_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.date_range_totals(_ledger(spark, data_dir))
+
+
+def food_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.food_by_month(_ledger(spark, data_dir))
+
+
+def entertainment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.entertainment_by_month(_ledger(spark, data_dir))
+
+
+def category_with_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_with_cashback(_ledger(spark, data_dir))
+
+
+def category_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_average(_ledger(spark, data_dir))
+
+
+def top_categories_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_categories_in_month(_ledger(spark, data_dir))
+
+
+def month_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.month_category_totals(_ledger(spark, data_dir))
+
+
+def category_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_mode_matrix(_ledger(spark, data_dir))
+
+
+def mode_average_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mode_average_cashback(_ledger(spark, data_dir))
+
+
+def monthly_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_cashback(_ledger(spark, data_dir))
+
+
+def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_daily_totals(_ledger(spark, data_dir))
