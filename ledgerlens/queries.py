@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
 from ledgerlens.sources import tables
@@ -260,3 +261,125 @@ def monthly_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_daily_totals(_ledger(spark, data_dir))
+
+
+# --- statistical profile -------------------------------------------------------
+
+
+def _tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.budget_tracker(spark, data_dir)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.table_shape(_tracker(spark, data_dir))
+
+
+def column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.column_kinds(_tracker(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.describe_numeric(_tracker(spark, data_dir))
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.describe_categorical(_tracker(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.value_counts(_tracker(spark, data_dir))
+
+
+def histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.histogram_bins(_tracker(spark, data_dir))
+
+
+def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.density_curve(_tracker(spark, data_dir))
+
+
+def pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pair_bins(_tracker(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.correlation_matrix(_tracker(spark, data_dir))
+
+
+def z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.z_scores(_tracker(spark, data_dir))
+
+
+def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.outlier_counts(_tracker(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.box_stats(_tracker(spark, data_dir))
+
+
+def box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.box_fliers(_tracker(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.null_counts(_tracker(spark, data_dir))
+
+
+def null_share_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.null_share_by_range(_tracker(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.duplicate_count(_tracker(spark, data_dir))
+
+
+def variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.variability(_tracker(spark, data_dir))
+
+
+def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.budget_variance(_tracker(spark, data_dir))
+
+
+def budget_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.budget_variance_histogram(_tracker(spark, data_dir))
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.monthly_series(_tracker(spark, data_dir))
+
+
+def category_mean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.category_mean_dedup(_tracker(spark, data_dir))
+
+
+def category_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.category_box_stats(_ledger(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.approx_amount_quantiles(_ledger(spark, data_dir))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scalar sections of the profile of the budget tracker and of the ledger."""
+    tracker = P.profile_summary(
+        _tracker(spark, data_dir),
+        "budget_tracker",
+        measures=["amount", "budget"],
+        row_id="entry_id",
+        actual="amount",
+        budget="budget",
+        date_col="date",
+        key="category",
+    )
+    ledger = P.profile_summary(
+        _ledger(spark, data_dir),
+        "expenses",
+        measures=["amount_paid", "cashback"],
+        date_col="date",
+        actual="amount_paid",
+        key="category",
+    )
+    return tracker.unionByName(ledger)
