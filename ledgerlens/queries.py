@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import cashback, quality
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
@@ -383,3 +384,26 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
         key="category",
     )
     return tracker.unionByName(ledger)
+
+
+# --- cashback and vocabulary checks ------------------------------------------------
+
+
+def apply_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashback.apply_cashback(_ledger(spark, data_dir), tables.cashback_rates(spark, data_dir))
+
+
+def cashback_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashback.cashback_mismatches(
+        _ledger(spark, data_dir), tables.cashback_rates(spark, data_dir)
+    )
+
+
+def unknown_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashback.unknown_modes(_ledger(spark, data_dir), tables.cashback_rates(spark, data_dir))
+
+
+def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vocabulary_violations(
+        _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir)
+    )
