@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashback, quality
+import uuid
+
+from ledgerlens.operators import cashback, generate, quality
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
-from ledgerlens.sources import tables
+from ledgerlens.session import checkpoint_dir
+from ledgerlens.sources import catalog, csv_files, exports, tables
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,3 +410,46 @@ def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_violations(
         _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir)
     )
+
+
+# --- sources and sinks -----------------------------------------------------------------
+
+
+def _scratch(spark: SparkSession, kind: str) -> str:
+    """A new folder for this run under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
+
+
+def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_csv_exports(tables.expense_exports(spark, data_dir))
+
+
+def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.quarantine_export_lines(tables.expense_exports(spark, data_dir))
+
+
+def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ledger to a new folder under the checkpoint folder; one row per file."""
+    return csv_files.export_monthly_csv(_ledger(spark, data_dir), _scratch(spark, "csv-exports"))
+
+
+def load_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ledger twice in overwrite mode into a new partitioned table; its content."""
+    folder = _scratch(spark, "tables")
+    table = f"ledger_{uuid.uuid4().hex[:12]}"
+    for _ in range(2):
+        catalog.write_ledger_table(
+            _ledger(spark, data_dir),
+            table,
+            mode="overwrite",
+            database="ledgerlens",
+            location=f"{folder}/{table}",
+            database_location=f"{folder}/ledgerlens.db",
+        )
+    return catalog.read_ledger_table(spark, table, "ledgerlens")
+
+
+def generate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.generate_ledger(
+        spark, tables.category_vocabulary(spark, data_dir), tables.cashback_rates(spark, data_dir)
+    )
