@@ -31,7 +31,7 @@ def split_fields(line: Column) -> Column:
 
 def field_text(fields: Column, i: int) -> Column:
     """Field `i` (0-based) as written, quotes removed; NULL when empty."""
-    raw = F.element_at(fields, i + 1)
+    raw = F.try_element_at(fields, F.lit(i + 1))
     text = F.when(
         raw.rlike(_QUOTED),
         F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"'),
