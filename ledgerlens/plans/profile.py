@@ -10,13 +10,14 @@ their results independently.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators.quantiles import approximate_quantiles
+from ledgerlens.session import freeze
 
 MEASURES = ("amount", "budget")
 ROW_ID = "entry_id"
@@ -370,103 +371,105 @@ def profile(
     budget: str | None = None,
     date_col: str | None = None,
     key: str | None = None,
+    only: Collection[str] | None = None,
+    distinct: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every section of the profile of a flat table, as lazy DataFrames.
 
     Duplicates are counted on the table as given; the later sections run on
-    the de-duplicated table. Sections whose columns are absent are skipped.
+    the de-duplicated table (`distinct` when the caller has it already).
+    Sections whose columns are absent are skipped; with `only`, just the
+    named sections are built.
     """
     measures = list(measures) if measures is not None else P.numeric_columns(df)
-    sections: dict[str, DataFrame] = {
-        "duplicate_count": P.duplicate_count(df),
-        "null_counts": P.null_counts(df),
+    distinct = distinct if distinct is not None else df.distinct()
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "duplicate_count": lambda: P.duplicate_count(df),
+        "null_counts": lambda: P.null_counts(df),
+        "table_shape": lambda: P.table_shape(distinct),
+        "column_kinds": lambda: P.column_kinds(distinct),
+        "describe_numeric": lambda: P.describe_numeric(distinct),
+        "describe_categorical": lambda: P.describe_categorical(distinct),
+        "value_counts": lambda: P.value_counts(distinct),
     }
-    distinct = df.distinct()
-    sections.update(
-        table_shape=P.table_shape(distinct),
-        column_kinds=P.column_kinds(distinct),
-        describe_numeric=P.describe_numeric(distinct),
-        describe_categorical=P.describe_categorical(distinct),
-        value_counts=P.value_counts(distinct),
-    )
     if measures:
-        sections.update(
-            histogram_bins=P.histogram(distinct, measures),
-            density_curve=P.density_curve(distinct, measures),
-            correlation_matrix=P.correlation_matrix(distinct, measures),
-            outlier_counts=P.outlier_counts(distinct, measures),
-            box_stats=P.box_stats(distinct, measures),
-            variability=P.variability(distinct, measures),
+        builders.update(
+            histogram_bins=lambda: P.histogram(distinct, measures),
+            density_curve=lambda: P.density_curve(distinct, measures),
+            correlation_matrix=lambda: P.correlation_matrix(distinct, measures),
+            outlier_counts=lambda: P.outlier_counts(distinct, measures),
+            box_stats=lambda: P.box_stats(distinct, measures),
+            variability=lambda: P.variability(distinct, measures),
         )
         if len(measures) > 1:
-            sections["pair_bins"] = P.pair_bins(distinct, measures)
+            builders["pair_bins"] = lambda: P.pair_bins(distinct, measures)
         if row_id and row_id in df.columns:
-            sections["z_scores"] = P.z_scores(distinct, measures, row_id)
-            sections["null_share_by_range"] = P.null_share_by_range(distinct, row_id)
+            builders["z_scores"] = lambda: P.z_scores(distinct, measures, row_id)
+            builders["null_share_by_range"] = lambda: P.null_share_by_range(distinct, row_id)
     if actual in df.columns and budget in df.columns:
-        sections["budget_variance"] = P.budget_variance(
+        builders["budget_variance"] = lambda: P.budget_variance(
             distinct, actual, budget, keep=[c for c in distinct.columns if c not in (actual, budget)]
         )
-        sections["budget_variance_histogram"] = P.budget_variance_histogram(distinct, actual, budget)
+        builders["budget_variance_histogram"] = lambda: P.budget_variance_histogram(distinct, actual, budget)
     if date_col in df.columns and actual in df.columns:
-        sections["monthly_series"] = P.monthly_series(distinct, date_col, actual)
+        builders["monthly_series"] = lambda: P.monthly_series(distinct, date_col, actual)
     if key in df.columns and actual in df.columns:
-        sections["category_mean"] = P.category_mean_dedup(df, key, actual)
-    return sections
+        builders["category_mean"] = lambda: P.category_mean_dedup(df, key, actual)
+    wanted = [name for name in builders if only is None or name in only]
+    return {name: builders[name]() for name in wanted}
+
+
+# Sections of the summary and their metrics: "num" metrics land in `value`,
+# "text" metrics in `text`.
+_SUMMARY_METRICS: dict[str, tuple[str | None, dict[str, str]]] = {
+    "table_shape": (None, {"n_rows": "num", "n_columns": "num"}),
+    "duplicate_count": (None, {"duplicates": "num", "rows_left": "num"}),
+    "null_counts": ("column_name", {"null_count": "num"}),
+    "column_kinds": ("column_name", {"data_type": "text", "kind": "text", "non_null_count": "num"}),
+    "describe_numeric": (
+        "column_name",
+        {m: "num" for m in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")},
+    ),
+    "describe_categorical": ("column_name", {"count": "num", "unique": "num", "top": "text", "freq": "num"}),
+    "variability": ("column_name", {"mean": "num", "std": "num", "cv": "num"}),
+    "outlier_counts": ("column_name", {"outliers": "num"}),
+    "box_stats": (
+        "column_name",
+        {m: "num" for m in ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_fliers")},
+    ),
+}
 
 
 def profile_summary(df: DataFrame, table_name: str, **options) -> DataFrame:
     """The scalar sections of `profile` flattened into one long table.
 
     Columns: table_name, section, column_name, metric, value (double), text.
+    The de-duplicated table feeds most sections, so it is frozen once instead
+    of being recomputed by a shuffle per section; each section is then one
+    small aggregate turned into rows by a single explode.
     """
-    sections = profile(df, **options)
+    distinct = freeze(df.distinct())
+    sections = profile(df, only=set(_SUMMARY_METRICS), distinct=distinct, **options)
     parts = []
-
-    def _add(section: str, frame: DataFrame, key: str | None, metrics: dict[str, str]) -> None:
-        for metric, kind in metrics.items():
-            value = F.col(metric).cast("double") if kind == "num" else F.lit(None).cast("double")
-            text = F.col(metric).cast("string") if kind == "text" else F.lit(None).cast("string")
-            parts.append(
-                frame.select(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(section).alias("section"),
-                    (F.col(key) if key else F.lit(None)).cast("string").alias("column_name"),
+    for section, frame in sections.items():
+        key, metrics = _SUMMARY_METRICS[section]
+        cells = F.array(
+            *[
+                F.struct(
                     F.lit(metric).alias("metric"),
-                    value.alias("value"),
-                    text.alias("text"),
+                    (F.col(metric).cast("double") if kind == "num" else F.lit(None).cast("double")).alias("value"),
+                    (F.col(metric).cast("string") if kind == "text" else F.lit(None).cast("string")).alias("text"),
                 )
+                for metric, kind in metrics.items()
+            ]
+        )
+        parts.append(
+            frame.select(
+                F.lit(table_name).alias("table_name"),
+                F.lit(section).alias("section"),
+                (F.col(key) if key else F.lit(None)).cast("string").alias("column_name"),
+                F.inline(cells),
             )
-
-    _add("table_shape", sections["table_shape"], None, {"n_rows": "num", "n_columns": "num"})
-    _add("duplicate_count", sections["duplicate_count"], None, {"duplicates": "num", "rows_left": "num"})
-    _add("null_counts", sections["null_counts"], "column_name", {"null_count": "num"})
-    _add(
-        "column_kinds",
-        sections["column_kinds"],
-        "column_name",
-        {"data_type": "text", "kind": "text", "non_null_count": "num"},
-    )
-    _add(
-        "describe_numeric",
-        sections["describe_numeric"],
-        "column_name",
-        {m: "num" for m in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")},
-    )
-    _add(
-        "describe_categorical",
-        sections["describe_categorical"],
-        "column_name",
-        {"count": "num", "unique": "num", "top": "text", "freq": "num"},
-    )
-    if "variability" in sections:
-        _add("variability", sections["variability"], "column_name", {"mean": "num", "std": "num", "cv": "num"})
-        _add("outlier_counts", sections["outlier_counts"], "column_name", {"outliers": "num"})
-        _add(
-            "box_stats",
-            sections["box_stats"],
-            "column_name",
-            {m: "num" for m in ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_fliers")},
         )
     out = parts[0]
     for p in parts[1:]:
