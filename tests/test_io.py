@@ -8,10 +8,12 @@ import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import queries
 from ledgerlens.operators.generate import generate_ledger
 from ledgerlens.sources import catalog, csv_files, tables
+from ledgerlens.sources.jdbc import month_predicates, month_starts
 from ledgerlens.schema import LEDGER_COLUMNS
 
 
@@ -95,3 +97,22 @@ def test_generator_ignores_partitioning(spark, small_dir):
     assert _sorted(a) == _sorted(b)
     assert _sorted(a) != _sorted(c)
     assert dt.date(2023, 1, 1) <= min(r.date for r in a)
+
+
+def test_month_predicates_cover_every_date_once():
+    assert month_starts(dt.date(2023, 11, 30), dt.date(2024, 2, 1)) == [
+        dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    ]
+    preds = month_predicates("date", dt.date(2023, 11, 30), dt.date(2024, 2, 1))
+    assert preds[0] == "date < DATE '2023-12-01'"
+    assert preds[1] == "date >= DATE '2023-12-01' AND date < DATE '2024-01-01'"
+    assert preds[-2] == "date >= DATE '2024-02-01'"
+    assert preds[-1] == "date IS NULL"
+    assert month_predicates("d", dt.date(2024, 5, 2), dt.date(2024, 5, 9)) == ["d IS NOT NULL", "d IS NULL"]
+
+
+def test_month_predicates_partition_a_ledger(spark, small_dir):
+    ledger = tables.expenses(spark, small_dir)
+    lo, hi = ledger.agg(F.min("date"), F.max("date")).first()
+    counts = [ledger.where(p).count() for p in month_predicates("date", lo, hi)]
+    assert sum(counts) == ledger.count()
