@@ -29,9 +29,8 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def field_text(fields: Column, i: int) -> Column:
-    """Field `i` (0-based) as written, quotes removed; NULL when empty."""
-    raw = F.try_element_at(fields, F.lit(i + 1))
+def unquote(raw: Column) -> Column:
+    """A raw field as written, quotes removed; NULL when empty."""
     text = F.when(
         raw.rlike(_QUOTED),
         F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"'),
@@ -39,6 +38,16 @@ def field_text(fields: Column, i: int) -> Column:
     return F.when(text != "", text)
 
 
+def field_texts(fields: Column) -> Column:
+    """array<string> of every field as written, quotes removed, NULL when empty."""
+    return F.transform(fields, unquote)
+
+
+def field_text(fields: Column, i: int) -> Column:
+    """Field `i` (0-based) as written, quotes removed; NULL when empty or absent."""
+    return unquote(F.try_element_at(fields, F.lit(i + 1)))
+
+
 def is_iso_date(text: Column) -> Column:
     """yyyy-MM-dd naming a real calendar day."""
     return F.coalesce(text.rlike(_ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))

@@ -18,7 +18,7 @@ which is frozen and broadcast when a count proves it small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import csv_fields as C
@@ -59,39 +59,41 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
     Adds the seven ledger columns (NULL where a rule fails) and `reason`,
     NULL for a valid line.
+
+    A line is split once. Its parsed values come out of a one-row `inline`
+    generator, which the optimizer does not see through: a later filter on
+    `reason` stays above it instead of being rewritten into a copy of the
+    whole split-and-parse expression per reference, so every regular
+    expression runs once per line and each stage compiles to small code.
     """
     data = lines.where(F.col("line_no") > 1)
-    text = C.drop_trailing_cr(F.col("line"))
-    fields = C.split_fields(text)
-    date_text = C.field_text(fields, 0)
-    amount = C.parse_money(F.coalesce(C.field_text(fields, 4), F.lit("")))
-    cashback = C.parse_money(F.coalesce(C.field_text(fields, 5), F.lit("")))
-    staged = data.withColumn("_text", text).withColumn("_fields", fields)
-    staged = staged.select(
-        "*",
-        F.coalesce(C.is_iso_date(date_text), F.lit(False)).alias("_date_ok"),
-        amount.alias("_amount"),
-        cashback.alias("_cashback"),
+    staged = data.withColumn("_text", C.drop_trailing_cr(F.col("line")))
+    staged = staged.withColumn("_raw", C.split_fields(F.col("_text")))
+    staged = staged.withColumn("_f", C.field_texts(F.col("_raw")))
+
+    def field(i: int) -> Column:
+        return F.try_element_at(F.col("_f"), F.lit(i + 1))
+
+    values = F.struct(
+        F.size("_raw").alias("_n"),
+        C.is_iso_date(field(0)).alias("_date_ok"),
+        C.parse_date(field(0)).alias("date"),
+        field(1).alias("category"),
+        field(2).alias("payment_mode"),
+        field(3).alias("description"),
+        C.parse_money(F.coalesce(field(4), F.lit(""))).alias("amount_paid"),
+        C.parse_money(F.coalesce(field(5), F.lit(""))).alias("cashback"),
+        field(6).alias("month"),
     )
+    parsed = staged.select(*lines.columns, "_text", F.inline(F.array(values)))
     reason = (
         F.when(F.col("_text") == "", F.lit("empty"))
-        .when(F.size("_fields") != 7, F.lit("field_count"))
+        .when(F.col("_n") != 7, F.lit("field_count"))
         .when(~F.col("_date_ok"), F.lit("bad_date"))
-        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
-        .when(F.col("_cashback").isNull(), F.lit("bad_cashback"))
-    )
-    f = F.col("_fields")
-    return staged.select(
-        *[c for c in lines.columns],
-        C.parse_date(C.field_text(f, 0)).alias("date"),
-        C.field_text(f, 1).alias("category"),
-        C.field_text(f, 2).alias("payment_mode"),
-        C.field_text(f, 3).alias("description"),
-        F.col("_amount").alias("amount_paid"),
-        F.col("_cashback").alias("cashback"),
-        C.field_text(f, 6).alias("month"),
-        reason.alias("reason"),
+        .when(F.col("amount_paid").isNull(), F.lit("bad_amount"))
+        .when(F.col("cashback").isNull(), F.lit("bad_cashback"))
     )
+    return parsed.select(*lines.columns, *LEDGER_COLUMNS, reason.alias("reason"))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -156,6 +158,29 @@ def quarantine_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Per file of the newest exports and broken rule: how many lines, and the first one.
+
+    A compact data-quality report for whoever fixes the exporting system:
+    one row per (file_path, reason), with the line count and the smallest
+    line number, largest count first.
+    """
+    bad = quarantine_export_lines(lines)
+    return (
+        bad.groupBy("file_path", "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.min("line_no").alias("first_line_no"))
+        .orderBy(F.col("line_count").desc(), "file_path", "reason")
+    )
+
+
+QUARANTINE_SUMMARY_SQL = _SQL_PARSED + """
+SELECT file_path, reason, count(*) AS line_count, min(line_no) AS first_line_no
+FROM r WHERE reason IS NOT NULL
+GROUP BY file_path, reason
+ORDER BY line_count DESC, file_path, reason
+"""
+
+
 def load_exports_into_table(
     lines: DataFrame,
     table: str,

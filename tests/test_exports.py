@@ -30,6 +30,13 @@ def test_quarantine_matches_sql(spark, request, folder):
     assert_same_rows(got, duck_rows(data_dir, exports.QUARANTINE_EXPORT_LINES_SQL))
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_quarantine_summary_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = exports.quarantine_summary(_lines(spark, data_dir)).collect()
+    assert_same_rows(got, duck_rows(data_dir, exports.QUARANTINE_SUMMARY_SQL), ordered=True)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_valid_and_quarantined_cover_newest_exports(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
