@@ -185,8 +185,22 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 # --- summaries ---------------------------------------------------------------------
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each numeric column."""
+def column_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact quartiles of each column: column_name, n, q1, median, q3.
+
+    Frozen, so sections that share them (numeric summary, boxes) compute
+    them once.
+    """
+    return freeze(exact_quantiles(long_measures(df, cols), ["column_name"], "value", QUARTILES, ["q1", "median", "q3"]))
+
+
+def describe_numeric(
+    df: DataFrame, cols: Sequence[str] | None = None, quartiles: DataFrame | None = None
+) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of each numeric column.
+
+    `quartiles` (from `column_quartiles`, covering `cols`) is reused when given.
+    """
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
     for c in cols:
@@ -203,9 +217,14 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         cols,
         {"count": "bigint", "mean": "double", "std": "double", "min": "double", "max": "double"},
     )
-    quart = exact_quantiles(
-        long_measures(df, cols), ["column_name"], "value", QUARTILES, ["q25", "q50", "q75"]
-    ).drop("n")
+    if quartiles is None:
+        quart = exact_quantiles(
+            long_measures(df, cols), ["column_name"], "value", QUARTILES, ["q25", "q50", "q75"]
+        ).drop("n")
+    else:
+        quart = quartiles.select(
+            "column_name", F.col("q1").alias("q25"), F.col("median").alias("q50"), F.col("q3").alias("q75")
+        )
     return (
         basic.join(F.broadcast(quart), "column_name", "left")
         .orderBy("_ord")
@@ -365,15 +384,19 @@ def _box_summary(values: DataFrame, limits: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Quartiles, fences, whiskers and flier count of each column.
 
     Whiskers end at the most extreme value within the fences, but never inside
     the box. The fences (one row per column) are broadcast back to the values.
+    `quartiles` (from `column_quartiles`, covering `cols`) is reused when given.
     """
     values = long_measures(df, cols)
-    quart = exact_quantiles(values, ["column_name"], "value", QUARTILES, ["q1", "median", "q3"])
-    limits = freeze(_box_limits(quart))
+    if quartiles is None:
+        quart = exact_quantiles(values, ["column_name"], "value", QUARTILES, ["q1", "median", "q3"])
+        limits = freeze(_box_limits(quart))
+    else:
+        limits = _box_limits(quartiles.where(F.col("column_name").isin(list(cols))))
     summary = _box_summary(values, F.broadcast(limits), ["column_name"])
     result = limits.join(F.broadcast(summary), "column_name", "left")
     listed = _column_list(df, cols)

@@ -383,12 +383,24 @@ def profile(
     """
     measures = list(measures) if measures is not None else P.numeric_columns(df)
     distinct = distinct if distinct is not None else df.distinct()
+    numeric = P.numeric_columns(distinct)
+    wanted_names = set(only) if only is not None else None
+    shared: dict[str, DataFrame] = {}
+
+    def quartiles() -> DataFrame | None:
+        """Quartiles shared by the numeric summary and the boxes when both are built."""
+        if wanted_names is not None and not {"describe_numeric", "box_stats"} <= wanted_names:
+            return None
+        if "q" not in shared:
+            shared["q"] = P.column_quartiles(distinct, list(dict.fromkeys(numeric + measures)))
+        return shared["q"]
+
     builders: dict[str, Callable[[], DataFrame]] = {
         "duplicate_count": lambda: P.duplicate_count(df),
         "null_counts": lambda: P.null_counts(df),
         "table_shape": lambda: P.table_shape(distinct),
         "column_kinds": lambda: P.column_kinds(distinct),
-        "describe_numeric": lambda: P.describe_numeric(distinct),
+        "describe_numeric": lambda: P.describe_numeric(distinct, quartiles=quartiles()),
         "describe_categorical": lambda: P.describe_categorical(distinct),
         "value_counts": lambda: P.value_counts(distinct),
     }
@@ -398,7 +410,7 @@ def profile(
             density_curve=lambda: P.density_curve(distinct, measures),
             correlation_matrix=lambda: P.correlation_matrix(distinct, measures),
             outlier_counts=lambda: P.outlier_counts(distinct, measures),
-            box_stats=lambda: P.box_stats(distinct, measures),
+            box_stats=lambda: P.box_stats(distinct, measures, quartiles=quartiles()),
             variability=lambda: P.variability(distinct, measures),
         )
         if len(measures) > 1:
