@@ -452,37 +452,180 @@ _SUMMARY_METRICS: dict[str, tuple[str | None, dict[str, str]]] = {
 }
 
 
-def profile_summary(df: DataFrame, table_name: str, **options) -> DataFrame:
-    """The scalar sections of `profile` flattened into one long table.
+def _long_cells(frame: DataFrame, table_name: str, section: str) -> DataFrame:
+    """One section frame as (table_name, section, column_name, metric, value, text) rows."""
+    key, metrics = _SUMMARY_METRICS[section]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(metric).alias("metric"),
+                (F.col(metric).cast("double") if kind == "num" else F.lit(None).cast("double")).alias("value"),
+                (F.col(metric).cast("string") if kind == "text" else F.lit(None).cast("string")).alias("text"),
+            )
+            for metric, kind in metrics.items()
+        ]
+    )
+    return frame.select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(section).alias("section"),
+        (F.col(key) if key else F.lit(None)).cast("string").alias("column_name"),
+        F.inline(cells),
+    )
 
-    Columns: table_name, section, column_name, metric, value (double), text.
-    The de-duplicated table feeds most sections, so it is frozen once instead
-    of being recomputed by a shuffle per section; each section is then one
-    small aggregate turned into rows by a single explode.
+
+def summary_sections(
+    df: DataFrame, measures: Sequence[str] | None = None, **_ignored
+) -> dict[str, DataFrame]:
+    """The scalar profile sections computed together, in few passes over the table.
+
+    1. The table is grouped on all its columns once, with each row's number
+       of copies, and frozen: it is the de-duplicated table, and weighting by
+       the copies gives the raw row and missing-value counts.
+    2. One aggregate over it (frozen, one row) holds the shape, missing and
+       non-missing counts per column, and count, mean, deviations, min and max
+       per numeric column.
+    3. Exact quartiles of the numeric columns, computed once and shared.
+    4. One pass over the measure values, joined to per-column fences and
+       moments (one row per column, broadcast), counts whiskers, fliers and
+       outliers.
+    Categorical summaries take one more pass (value counts per column).
     """
-    distinct = freeze(df.distinct())
-    sections = profile(df, only=set(_SUMMARY_METRICS), distinct=distinct, **options)
-    parts = []
-    for section, frame in sections.items():
-        key, metrics = _SUMMARY_METRICS[section]
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(metric).alias("metric"),
-                    (F.col(metric).cast("double") if kind == "num" else F.lit(None).cast("double")).alias("value"),
-                    (F.col(metric).cast("string") if kind == "text" else F.lit(None).cast("string")).alias("text"),
-                )
-                for metric, kind in metrics.items()
-            ]
+    cols = list(df.columns)
+    numeric = P.numeric_columns(df)
+    measures = list(measures) if measures is not None else numeric
+    stat_cols = list(dict.fromkeys(numeric + measures))
+    copies = "_ledgerlens_copies"
+    grouped = freeze(df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies)))
+    distinct = grouped.drop(copies)
+    w = F.col(copies)
+
+    aggs = [F.sum(w).alias("_raw_rows"), F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs.append(F.sum(F.when(P.missing(grouped, c), w).otherwise(F.lit(0))).alias(f"_null_{i}"))
+        aggs.append(F.count_if(~P.missing(grouped, c)).alias(f"_nn_{i}"))
+    for i, c in enumerate(stat_cols):
+        m = P.measure(grouped, c)
+        aggs += [
+            F.count(m).alias(f"_count_{i}"),
+            F.avg(m).alias(f"_mean_{i}"),
+            F.stddev_samp(m).alias(f"_std_{i}"),
+            F.stddev_pop(m).alias(f"_pstd_{i}"),
+            F.min(m).alias(f"_min_{i}"),
+            F.max(m).alias(f"_max_{i}"),
+        ]
+    stats = freeze(grouped.agg(*aggs))
+
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    per_column = stats.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.lit(i).alias("_ord"),
+                        F.lit(kinds[c].simpleString()).alias("data_type"),
+                        F.lit("numeric" if P.is_numeric(kinds[c]) else "categorical").alias("kind"),
+                        F.coalesce(F.col(f"_null_{i}"), F.lit(0)).cast("bigint").alias("null_count"),
+                        F.col(f"_nn_{i}").cast("bigint").alias("non_null_count"),
+                    )
+                    for i, c in enumerate(cols)
+                ]
+            )
+        )
+    )
+    sections: dict[str, DataFrame] = {
+        "table_shape": stats.select(
+            F.col("_rows").alias("n_rows"), F.lit(len(cols)).cast("int").alias("n_columns")
+        ),
+        "duplicate_count": stats.select(
+            F.coalesce(F.col("_raw_rows") - F.col("_rows"), F.lit(0)).cast("bigint").alias("duplicates"),
+            F.col("_rows").alias("rows_left"),
+        ),
+        "null_counts": per_column.select("column_name", "null_count"),
+        "column_kinds": per_column.select("column_name", "data_type", "kind", "non_null_count"),
+    }
+    categorical = P.categorical_columns(df)
+    if categorical:
+        sections["describe_categorical"] = P.describe_categorical(distinct, categorical)
+    if not stat_cols:
+        return sections
+
+    quart = P.column_quartiles(distinct, stat_cols)
+    moments = stats.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"_count_{i}").alias("count"),
+                        F.col(f"_mean_{i}").alias("mean"),
+                        F.col(f"_std_{i}").alias("std"),
+                        F.col(f"_pstd_{i}").alias("pstd"),
+                        F.col(f"_min_{i}").alias("min"),
+                        F.col(f"_max_{i}").alias("max"),
+                    )
+                    for i, c in enumerate(stat_cols)
+                ]
+            )
         )
-        parts.append(
-            frame.select(
-                F.lit(table_name).alias("table_name"),
-                F.lit(section).alias("section"),
-                (F.col(key) if key else F.lit(None)).cast("string").alias("column_name"),
-                F.inline(cells),
+    ).join(F.broadcast(quart), "column_name", "left")
+    if numeric:
+        sections["describe_numeric"] = moments.where(F.col("column_name").isin(numeric)).select(
+            "column_name", "count", "mean", "std", "min",
+            F.col("q1").alias("q25"), F.col("median").alias("q50"), F.col("q3").alias("q75"), "max",
+        )
+    if measures:
+        iqr = F.col("q3") - F.col("q1")
+        limits = (
+            moments.where(F.col("column_name").isin(measures))
+            .withColumn("lower_fence", F.col("q1") - F.lit(1.5) * iqr)
+            .withColumn("upper_fence", F.col("q3") + F.lit(1.5) * iqr)
+        )
+        v = F.col("value")
+        z = F.try_divide(v - F.col("mean"), F.col("pstd"))
+        tallies = (
+            P.long_measures(distinct, measures)
+            .join(F.broadcast(limits.select("column_name", "mean", "pstd", "lower_fence", "upper_fence")), "column_name")
+            .groupBy("column_name")
+            .agg(
+                F.min(F.when(v >= F.col("lower_fence"), v)).alias("_low"),
+                F.max(F.when(v <= F.col("upper_fence"), v)).alias("_high"),
+                F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("_fliers"),
+                F.count_if(F.abs(z) > F.lit(3.0)).alias("_outliers"),
             )
         )
+        boxes = limits.join(F.broadcast(tallies), "column_name", "left")
+        sections["variability"] = limits.select(
+            "column_name", "mean", "std", (F.try_divide(F.col("std"), F.col("mean")) * F.lit(100.0)).alias("cv")
+        )
+        sections["outlier_counts"] = boxes.select(
+            "column_name", F.coalesce(F.col("_outliers"), F.lit(0)).cast("bigint").alias("outliers")
+        )
+        sections["box_stats"] = boxes.select(
+            "column_name",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            "q1",
+            "median",
+            "q3",
+            F.least(F.col("_low"), F.col("q1")).alias("lower_whisker"),
+            F.greatest(F.col("_high"), F.col("q3")).alias("upper_whisker"),
+            F.when(F.col("n").isNotNull(), F.coalesce(F.col("_fliers"), F.lit(0)))
+            .otherwise(F.lit(0))
+            .cast("bigint")
+            .alias("n_fliers"),
+        )
+    return sections
+
+
+def profile_summary(df: DataFrame, table_name: str, **options) -> DataFrame:
+    """The scalar sections of the profile flattened into one long table.
+
+    Columns: table_name, section, column_name, metric, value (double), text.
+    The sections come from `summary_sections`, which reads the table a few
+    times in all rather than once or more per section.
+    """
+    sections = summary_sections(df, **options)
+    parts = [_long_cells(frame, table_name, name) for name, frame in sections.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

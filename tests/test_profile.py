@@ -126,3 +126,18 @@ def test_profile_table_runs(spark, small_dir):
     rows = queries.profile_table(spark, small_dir).collect()
     sections = {(r.table_name, r.section) for r in rows}
     assert ("budget_tracker", "box_stats") in sections and ("expenses", "describe_numeric") in sections
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_fused_summary_equals_sections(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    tracker = spark.read.parquet(f"{data_dir}/budget_tracker.parquet")
+    ledger = spark.read.parquet(f"{data_dir}/expenses.parquet")
+    for df, measures in ((tracker, ["amount", "budget"]), (ledger, ["amount_paid", "cashback"])):
+        got = PP.profile_summary(df, "t", measures=measures).collect()
+        sections = PP.profile(df, measures=measures, only=set(PP._SUMMARY_METRICS))
+        parts = [PP._long_cells(frame, "t", name) for name, frame in sections.items()]
+        expected = parts[0]
+        for p in parts[1:]:
+            expected = expected.unionByName(p)
+        assert_same_rows(got, expected.collect())
