@@ -42,3 +42,8 @@ def cashback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard descriptions and the category each belongs to."""
     return read_table(spark, data_dir, "category_vocabulary")
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table by bare (`expenses`) or qualified (`db.expenses`) name."""
+    return spark.table(name)

@@ -50,6 +50,7 @@ def test_ledger_table_overwrite_replaces_partitions(spark, small_dir, scratch_di
         return catalog.read_ledger_table(spark, "t", "ledger_io_test")
 
     assert table().count() == ledger.count()
+    assert tables.scan_table(spark, "ledger_io_test.t").count() == ledger.count()
     month = ledger.where("date BETWEEN DATE '2023-05-01' AND DATE '2023-05-31'")
     catalog.write_ledger_table(month.limit(1), "t", mode="overwrite", **kw)
     assert table().where("year_month = '2023-05'").count() == 1
