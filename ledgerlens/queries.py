@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from ledgerlens.operators import cashback, generate, quality
+from ledgerlens.plans import budgets
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
@@ -366,6 +367,10 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_amount_quantiles(_ledger(spark, data_dir))
 
 
+def budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.budget_overruns(_tracker(spark, data_dir))
+
+
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scalar sections of the profile of the budget tracker and of the ledger."""
     tracker = P.profile_summary(
