@@ -1,4 +1,4 @@
-"""Cashback rates: recompute cashback, find mismatches and unknown payment modes.
+"""Cashback rates: recompute cashback, find mismatches, unknown modes and rate drift.
 
 The rate table has one row per payment mode. It is broadcast after a row
 count proves it small, so the ledger is never shuffled for the lookup; a rate
@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.money import exact_total, round_cents
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schema import LEDGER_COLUMNS
@@ -108,3 +109,57 @@ FROM expenses e
 WHERE NOT EXISTS (SELECT 1 FROM cashback_rates r WHERE r.payment_mode = e.payment_mode)
 GROUP BY payment_mode
 """
+
+
+def cashback_rate_drift(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per payment mode and calendar year-month: the cashback rate paid next to the listed rate.
+
+    Over rows with both an amount and a cashback: transactions, exact
+    total_amount and total_cashback, effective_rate (total cashback over total
+    amount, NULL when the amount sums to 0), the rate table's table_rate
+    (NULL for a mode it does not list) and drift = effective_rate -
+    table_rate. A rate change the table missed shows as drift in the months
+    after it. The ledger is aggregated per mode and month before the rate
+    lookup, so the join sees one row per group.
+    """
+    per_group = (
+        ledger.where(F.col("amount_paid").isNotNull() & F.col("cashback").isNotNull())
+        .groupBy("payment_mode", year_month("date").alias("year_month"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            exact_total("amount_paid").alias("total_amount"),
+            exact_total("cashback").alias("total_cashback"),
+        )
+    )
+    effective = F.try_divide(F.col("total_cashback").cast("double"), F.col("total_amount").cast("double"))
+    joined = per_group.join(_rates(rates), F.col("payment_mode") == F.col("_mode"), "left")
+    return joined.select(
+        "payment_mode",
+        "year_month",
+        "transactions",
+        "total_amount",
+        "total_cashback",
+        effective.alias("effective_rate"),
+        F.col("_rate").cast("double").alias("table_rate"),
+        (effective - F.col("_rate").cast("double")).alias("drift"),
+    ).orderBy(F.col("payment_mode").asc_nulls_first(), F.col("year_month").asc_nulls_first())
+
+
+CASHBACK_RATE_DRIFT_SQL = """
+WITH g AS (
+  SELECT payment_mode, strftime(date, '%Y-%m') AS year_month, count(*) AS transactions,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_amount,
+         CAST(sum(cashback) AS DECIMAL(22,2)) AS total_cashback
+  FROM expenses WHERE amount_paid IS NOT NULL AND cashback IS NOT NULL
+  GROUP BY payment_mode, year_month
+)
+SELECT g.payment_mode, g.year_month, g.transactions, g.total_amount, g.total_cashback,
+       CASE WHEN g.total_amount = 0 THEN NULL
+            ELSE CAST(g.total_cashback AS DOUBLE) / CAST(g.total_amount AS DOUBLE) END AS effective_rate,
+       CAST(r.rate AS DOUBLE) AS table_rate,
+       CASE WHEN g.total_amount = 0 THEN NULL
+            ELSE CAST(g.total_cashback AS DOUBLE) / CAST(g.total_amount AS DOUBLE) END
+         - CAST(r.rate AS DOUBLE) AS drift
+FROM g LEFT JOIN cashback_rates r ON g.payment_mode = r.payment_mode
+ORDER BY g.payment_mode NULLS FIRST, g.year_month NULLS FIRST
+"""

@@ -411,6 +411,10 @@ def unknown_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashback.unknown_modes(_ledger(spark, data_dir), tables.cashback_rates(spark, data_dir))
 
 
+def cashback_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashback.cashback_rate_drift(_ledger(spark, data_dir), tables.cashback_rates(spark, data_dir))
+
+
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_violations(
         _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir)

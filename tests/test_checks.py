@@ -15,6 +15,7 @@ CASES = [
     ("apply_cashback", cashback.APPLY_CASHBACK_SQL),
     ("cashback_mismatches", cashback.CASHBACK_MISMATCHES_SQL),
     ("unknown_modes", cashback.UNKNOWN_MODES_SQL),
+    ("cashback_rate_drift", cashback.CASHBACK_RATE_DRIFT_SQL),
     ("vocabulary_violations", quality.VOCABULARY_VIOLATIONS_SQL),
 ]
 
@@ -74,3 +75,22 @@ def test_vocabulary(spark):
     )
     got = [(r.description, r.expected_category) for r in quality.vocabulary_violations(ledger, vocab).collect()]
     assert sorted(got, key=str) == sorted([("Taxi fare", "Transportation"), ("taxi fare", None)], key=str)
+
+
+def test_rate_drift_shows_a_missed_rate_change(spark):
+    rates = spark.createDataFrame([("UPI", Decimal("0.0500"))], "payment_mode string, rate decimal(5,4)")
+    # Made-up rows: UPI paid 5% in January and 10% in February; Cash has no listed rate.
+    ledger = _ledger(
+        spark,
+        [
+            (dt.date(2023, 1, 3), "Food", "UPI", "Lunch", Decimal("100.00"), Decimal("5.00"), "January"),
+            (dt.date(2023, 2, 3), "Food", "UPI", "Lunch", Decimal("100.00"), Decimal("10.00"), "February"),
+            (dt.date(2023, 2, 4), "Food", "UPI", "Lunch", Decimal("50.00"), None, "February"),
+            (dt.date(2023, 2, 5), "Food", "Cash", "Tea", Decimal("0.00"), Decimal("0.00"), "February"),
+        ],
+    )
+    got = {(r.payment_mode, r.year_month): r for r in cashback.cashback_rate_drift(ledger, rates).collect()}
+    assert got[("UPI", "2023-01")].drift == 0.0
+    assert abs(got[("UPI", "2023-02")].drift - 0.05) < 1e-12 and got[("UPI", "2023-02")].transactions == 1
+    cash = got[("Cash", "2023-02")]
+    assert cash.effective_rate is None and cash.table_rate is None and cash.drift is None
