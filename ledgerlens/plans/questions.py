@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.functions.calendar import (
     calendar_order,
@@ -31,7 +32,7 @@ from ledgerlens.functions.calendar import (
 from ledgerlens.functions.money import exact_total, mean_as_double, share_percent
 from ledgerlens.operators.aggregates import count_by, top_k, total_by
 from ledgerlens.operators.trends import with_trend
-from ledgerlens.schema import LEDGER_COLUMNS, MONTH_NAMES
+from ledgerlens.schema import LEDGER_COLUMNS, MONEY_TOTAL, MONTH_NAMES
 
 _MONTH_FIELD = ", ".join(f"'{m}'" for m in MONTH_NAMES)
 # DuckDB: 1-based position in the calendar, 0 for anything else.
@@ -261,6 +262,53 @@ FROM prev ORDER BY category NULLS FIRST, year_month
 """
 
 
+def category_month_trend_share(ledger: DataFrame) -> DataFrame:
+    """Per category and year-month: spending, its share of the month, and the change in share.
+
+    Columns: category, year_month, total_spent, month_total (all categories),
+    share_percent (total_spent / month_total * 100, NULL when the month sums
+    to 0 or NULL), previous_share (the category's share in its previous month
+    present) and share_change. Both windows run on one row per category and
+    month: the month total is partitioned by month, the previous share by
+    category.
+    """
+    dated = ledger.where(F.col("date").isNotNull())
+    totals = total_by(
+        dated, ["category", year_month("date").alias("year_month")], "amount_paid", "total_spent"
+    )
+    month_total = F.sum("total_spent").over(Window.partitionBy("year_month"))
+    shares = totals.withColumn("month_total", month_total.cast(MONEY_TOTAL)).withColumn(
+        "share_percent",
+        F.try_divide(F.col("total_spent").cast("double"), F.col("month_total").cast("double")) * F.lit(100.0),
+    )
+    previous = F.lag("share_percent").over(Window.partitionBy("category").orderBy("year_month"))
+    return (
+        shares.withColumn("previous_share", previous)
+        .withColumn("share_change", F.col("share_percent") - F.col("previous_share"))
+        .orderBy(F.col("category").asc_nulls_first(), "year_month")
+    )
+
+
+CATEGORY_MONTH_TREND_SHARE_SQL = """
+WITH totals AS (
+  SELECT category, strftime(date, '%Y-%m') AS year_month,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent
+  FROM expenses WHERE date IS NOT NULL GROUP BY category, year_month
+), shares AS (
+  SELECT *, CAST(sum(total_spent) OVER (PARTITION BY year_month) AS DECIMAL(22,2)) AS month_total
+  FROM totals
+), pct AS (
+  SELECT *, CASE WHEN month_total = 0 THEN NULL
+                 ELSE CAST(total_spent AS DOUBLE) / CAST(month_total AS DOUBLE) * 100 END AS share_percent
+  FROM shares
+)
+SELECT category, year_month, total_spent, month_total, share_percent,
+       lag(share_percent) OVER (PARTITION BY category ORDER BY year_month) AS previous_share,
+       share_percent - lag(share_percent) OVER (PARTITION BY category ORDER BY year_month) AS share_change
+FROM pct ORDER BY category NULLS FIRST, year_month
+"""
+
+
 def typical_costs(ledger: DataFrame, category: str = "Travel") -> DataFrame:
     """Average, minimum, maximum and count of costs per description in one category."""
     rows = ledger.where(F.col("category") == category)
