@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,8 +31,10 @@ from ledgerlens.functions.calendar import (
 )
 from ledgerlens.functions.money import exact_total, mean_as_double, share_percent
 from ledgerlens.operators.aggregates import count_by, top_k, total_by
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.trends import with_trend
 from ledgerlens.schema import LEDGER_COLUMNS, MONEY_TOTAL, MONTH_NAMES
+from ledgerlens.session import freeze
 
 _MONTH_FIELD = ", ".join(f"'{m}'" for m in MONTH_NAMES)
 # DuckDB: 1-based position in the calendar, 0 for anything else.
@@ -178,6 +180,96 @@ ORDER BY description, occurrence_count DESC, total_expenses DESC NULLS LAST
 """
 
 
+# Largest month-to-run map (one row per description and month of a run)
+# broadcast to the ledger rows; beyond it the rows are joined by a shuffle.
+MAX_BROADCAST_RUN_MONTHS = 2_000_000
+
+
+def _month_label(index: Column) -> Column:
+    """yyyy-MM of a month index (year * 12 + month - 1)."""
+    return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
+
+
+def recurring_descriptions(ledger: DataFrame, min_months: int = 3) -> DataFrame:
+    """Descriptions seen in at least `min_months` consecutive calendar months.
+
+    One row per run of consecutive months: description, first_month,
+    last_month (yyyy-MM), months, transactions, exact total_spent,
+    average_amount and amount_stddev (sample) over the run's rows. Rows
+    without a date or description are left out. Longest runs first.
+
+    Runs are found on one row per (description, month) with a window per
+    description (gaps and islands: month index minus its rank is constant
+    along a run). The rows are then matched to their run through that
+    month-to-run map, frozen and broadcast when a count proves it small, and
+    aggregated per run.
+    """
+    dated = ledger.where(F.col("date").isNotNull() & F.col("description").isNotNull()).withColumn(
+        "_m", F.year("date") * 12 + F.month("date") - 1
+    )
+    months = dated.groupBy("description", "_m").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("description").orderBy("_m")
+    runs = months.withColumn("_run", F.col("_m") - F.row_number().over(order))
+    spans = (
+        runs.groupBy("description", "_run")
+        .agg(F.count(F.lit(1)).alias("months"), F.min("_m").alias("_first"), F.max("_m").alias("_last"))
+        .where(F.col("months") >= min_months)
+    )
+    month_to_run = freeze(
+        runs.join(spans.select("description", "_run"), ["description", "_run"], "left_semi").select(
+            "description", "_m", "_run"
+        )
+    )
+    mapping = broadcast_if_small(month_to_run, MAX_BROADCAST_RUN_MONTHS)
+    per_run = (
+        dated.join(mapping, ["description", "_m"])
+        .groupBy("description", "_run")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            exact_total("amount_paid").alias("total_spent"),
+            mean_as_double("amount_paid").alias("average_amount"),
+            F.stddev_samp(F.col("amount_paid").cast("double")).alias("amount_stddev"),
+        )
+    )
+    return (
+        per_run.join(spans, ["description", "_run"])
+        .select(
+            "description",
+            _month_label(F.col("_first")).alias("first_month"),
+            _month_label(F.col("_last")).alias("last_month"),
+            "months",
+            "transactions",
+            "total_spent",
+            "average_amount",
+            "amount_stddev",
+        )
+        .orderBy(F.col("months").desc(), "description", "first_month")
+    )
+
+
+RECURRING_DESCRIPTIONS_SQL = """
+WITH d AS (
+  SELECT *, year(date) * 12 + month(date) - 1 AS m FROM expenses
+  WHERE date IS NOT NULL AND description IS NOT NULL
+), mon AS (SELECT DISTINCT description, m FROM d),
+r AS (SELECT description, m, m - row_number() OVER (PARTITION BY description ORDER BY m) AS run FROM mon),
+k AS (
+  SELECT description, run, count(*) AS months, min(m) AS f, max(m) AS l
+  FROM r GROUP BY description, run HAVING count(*) >= 3
+)
+SELECT k.description,
+       printf('%04d-%02d', k.f // 12, k.f % 12 + 1) AS first_month,
+       printf('%04d-%02d', k.l // 12, k.l % 12 + 1) AS last_month,
+       k.months, count(*) AS transactions,
+       CAST(sum(d.amount_paid) AS DECIMAL(22,2)) AS total_spent,
+       CAST(avg(d.amount_paid) AS DOUBLE) AS average_amount,
+       stddev_samp(CAST(d.amount_paid AS DOUBLE)) AS amount_stddev
+FROM d JOIN r USING (description, m) JOIN k USING (description, run)
+GROUP BY k.description, k.run, k.f, k.l, k.months
+ORDER BY k.months DESC, k.description, first_month
+"""
+
+
 def month_name_cashback(ledger: DataFrame) -> DataFrame:
     """Total cashback per stored month name, in calendar order."""
     return total_by(ledger, ["month"], "cashback", "total_cashback").orderBy(

@@ -65,6 +65,10 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.recurring_payments(_ledger(spark, data_dir))
 
 
+def recurring_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.recurring_descriptions(_ledger(spark, data_dir))
+
+
 def month_name_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.month_name_cashback(_ledger(spark, data_dir))
 

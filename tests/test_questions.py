@@ -19,6 +19,7 @@ CASES = [
     ("month_name_totals", Q.MONTH_NAME_TOTALS_SQL, True),
     ("category_month_totals", Q.CATEGORY_MONTH_TOTALS_SQL, False),
     ("recurring_payments", Q.RECURRING_PAYMENTS_SQL, False),
+    ("recurring_descriptions", Q.RECURRING_DESCRIPTIONS_SQL, True),
     ("month_name_cashback", Q.MONTH_NAME_CASHBACK_SQL, True),
     ("spending_trend", Q.SPENDING_TREND_SQL, True),
     ("category_trend", Q.CATEGORY_TREND_SQL, True),
@@ -55,3 +56,25 @@ def test_question_matches_sql(spark, request, folder, name, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     got = getattr(queries, name)(spark, data_dir).collect()
     assert_same_rows(got, duck_rows(data_dir, sql), ordered=ordered)
+
+
+def test_recurring_descriptions_runs(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlens.schema import LEDGER_SCHEMA
+
+    # Made-up rows: a gym fee every month except April, a rent across a year end, a one-off.
+    def row(y, m, desc, amount):
+        return (dt.date(y, m, 3), "Bills", "UPI", desc, Decimal(amount), Decimal("0.00"), None)
+
+    rows = [row(2023, m, "Gym", "30.00") for m in (1, 2, 3, 5, 6, 7, 8)]
+    rows += [row(2023, 11, "Rent", "700.00"), row(2023, 12, "Rent", "700.00"), row(2024, 1, "Rent", "710.00")]
+    rows += [row(2023, 12, "Rent", "5.00"), row(2023, 6, "Sofa", "400.00")]
+    got = [tuple(r) for r in Q.recurring_descriptions(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()]
+    assert [(r[0], r[1], r[2], r[3], r[4], str(r[5])) for r in got] == [
+        ("Gym", "2023-05", "2023-08", 4, 4, "120.00"),
+        ("Gym", "2023-01", "2023-03", 3, 3, "90.00"),
+        ("Rent", "2023-11", "2024-01", 3, 4, "2115.00"),
+    ]
+    assert got[0][7] == 0.0
