@@ -449,6 +449,10 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.quarantine_summary(tables.expense_exports(spark, data_dir))
 
 
+def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_history(tables.expense_exports(spark, data_dir))
+
+
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger to a new folder under the checkpoint folder; one row per file."""
     return csv_files.export_monthly_csv(_ledger(spark, data_dir), _scratch(spark, "csv-exports"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.functions import csv_fields as C
 from ledgerlens.operators.joins import broadcast_if_small
@@ -181,6 +182,68 @@ ORDER BY line_count DESC, file_path, reason
 """
 
 
+def export_history(lines: DataFrame) -> DataFrame:
+    """Every export of every file, oldest first, with what each replacement changed.
+
+    Columns: file_path, export_id, exported_at, export_number (1 for the
+    file's first export, by exported_at then export_id), valid_rows,
+    quarantined_lines, row_change (valid rows minus those of the file's
+    previous export; NULL for the first) and is_current (the newest export,
+    whose rows are the loaded ones).
+
+    All lines are parsed once and reduced to one row per export by partial
+    aggregation; the window per file then sees one row per export.
+    """
+    exports = lines.groupBy("export_id").agg(
+        F.first("file_path").alias("file_path"), F.max("exported_at").alias("exported_at")
+    )
+    counts = parsed_lines(lines).groupBy("export_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("valid_rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"),
+    )
+    per_export = exports.join(counts, "export_id", "left").select(
+        "file_path",
+        "export_id",
+        "exported_at",
+        F.coalesce(F.col("valid_rows"), F.lit(0)).alias("valid_rows"),
+        F.coalesce(F.col("quarantined_lines"), F.lit(0)).alias("quarantined_lines"),
+    )
+    order = Window.partitionBy("file_path").orderBy("exported_at", "export_id")
+    newest_first = Window.partitionBy("file_path").orderBy(F.col("exported_at").desc(), F.col("export_id").desc())
+    return (
+        per_export.withColumn("export_number", F.row_number().over(order))
+        .withColumn("row_change", F.col("valid_rows") - F.lag("valid_rows").over(order))
+        .withColumn("is_current", F.row_number().over(newest_first) == 1)
+        .select(
+            "file_path", "export_id", "exported_at", "export_number",
+            "valid_rows", "quarantined_lines", "row_change", "is_current",
+        )
+        .orderBy("file_path", "export_number")
+    )
+
+
+_SQL_PARSED_ALL = _SQL_PARSED.replace(
+    "FROM expense_exports e JOIN w USING (export_id) WHERE", "FROM expense_exports e WHERE"
+)
+assert _SQL_PARSED_ALL != _SQL_PARSED
+
+EXPORT_HISTORY_SQL = _SQL_PARSED_ALL + """
+, x AS (SELECT export_id, any_value(file_path) AS file_path, max(exported_at) AS exported_at
+        FROM expense_exports GROUP BY export_id),
+c AS (SELECT export_id, count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_lines FROM r GROUP BY export_id),
+e AS (SELECT x.file_path, x.export_id, x.exported_at, coalesce(c.valid_rows, 0) AS valid_rows,
+             coalesce(c.quarantined_lines, 0) AS quarantined_lines
+      FROM x LEFT JOIN c USING (export_id))
+SELECT file_path, export_id, exported_at,
+       row_number() OVER (PARTITION BY file_path ORDER BY exported_at, export_id) AS export_number,
+       valid_rows, quarantined_lines,
+       valid_rows - lag(valid_rows) OVER (PARTITION BY file_path ORDER BY exported_at, export_id) AS row_change,
+       row_number() OVER (PARTITION BY file_path ORDER BY exported_at DESC, export_id DESC) = 1 AS is_current
+FROM e ORDER BY file_path, export_number
+"""
+
+
 def load_exports_into_table(
     lines: DataFrame,
     table: str,

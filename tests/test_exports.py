@@ -37,6 +37,16 @@ def test_quarantine_summary_matches_sql(spark, request, folder):
     assert_same_rows(got, duck_rows(data_dir, exports.QUARANTINE_SUMMARY_SQL), ordered=True)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_export_history_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = exports.export_history(_lines(spark, data_dir)).collect()
+    assert_same_rows(got, duck_rows(data_dir, exports.EXPORT_HISTORY_SQL), ordered=True)
+    current = {r.export_id for r in got if r.is_current}
+    newest = {r.export_id for r in exports.latest_exports(_lines(spark, data_dir)).collect()}
+    assert current == newest
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_valid_and_quarantined_cover_newest_exports(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
