@@ -401,6 +401,65 @@ FROM pct ORDER BY category NULLS FIRST, year_month
 """
 
 
+# Modified z-score of Iglewicz and Hoaglin: 0.6745 * (x - median) / MAD, and
+# the score beyond which they call a value an outlier.
+MODIFIED_Z_FACTOR = 0.6745
+MODIFIED_Z_OUTLIER = 3.5
+
+
+def category_month_anomalies(ledger: DataFrame, threshold: float = MODIFIED_Z_OUTLIER) -> DataFrame:
+    """Each category's calendar months scored against the category's typical month.
+
+    Columns: category, year_month, total_spent, median_total (median of the
+    category's monthly totals), mad (median absolute deviation from it),
+    robust_score (0.6745 * (total - median) / mad; NULL when mad is 0) and
+    is_anomaly (|robust_score| above `threshold`). Months whose total is
+    NULL are left out.
+
+    The medians are exact, over windows partitioned by category on one row
+    per category and month, so a group never holds more values than the
+    calendar has months, however many transactions there are.
+    """
+    dated = ledger.where(F.col("date").isNotNull())
+    totals = total_by(
+        dated, ["category", year_month("date").alias("year_month")], "amount_paid", "total_spent"
+    ).where(F.col("total_spent").isNotNull())
+    per_category = Window.partitionBy("category")
+    x = F.col("total_spent").cast("double")
+    scored = totals.withColumn("median_total", F.percentile(x, F.lit(0.5)).over(per_category))
+    scored = scored.withColumn(
+        "mad", F.percentile(F.abs(x - F.col("median_total")), F.lit(0.5)).over(per_category)
+    )
+    score = F.when(
+        F.col("mad") != 0, F.lit(MODIFIED_Z_FACTOR) * (x - F.col("median_total")) / F.col("mad")
+    )
+    return (
+        scored.withColumn("robust_score", score)
+        .withColumn("is_anomaly", F.coalesce(F.abs(F.col("robust_score")) > F.lit(threshold), F.lit(False)))
+        .orderBy(F.col("category").asc_nulls_first(), "year_month")
+    )
+
+
+CATEGORY_MONTH_ANOMALIES_SQL = """
+WITH t AS (
+  SELECT category, strftime(date, '%Y-%m') AS year_month,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent
+  FROM expenses WHERE date IS NOT NULL GROUP BY category, year_month
+  HAVING sum(amount_paid) IS NOT NULL
+), m AS (
+  SELECT *, quantile_cont(CAST(total_spent AS DOUBLE), 0.5) OVER (PARTITION BY category) AS median_total FROM t
+), d AS (
+  SELECT *, quantile_cont(abs(CAST(total_spent AS DOUBLE) - median_total), 0.5)
+              OVER (PARTITION BY category) AS mad FROM m
+)
+SELECT category, year_month, total_spent, median_total, mad,
+       CASE WHEN mad <> 0 THEN 0.6745 * (CAST(total_spent AS DOUBLE) - median_total) / mad END AS robust_score,
+       coalesce(abs(CASE WHEN mad <> 0 THEN 0.6745 * (CAST(total_spent AS DOUBLE) - median_total) / mad END) > 3.5,
+                false) AS is_anomaly
+FROM d ORDER BY category NULLS FIRST, year_month
+"""
+
+
 def typical_costs(ledger: DataFrame, category: str = "Travel") -> DataFrame:
     """Average, minimum, maximum and count of costs per description in one category."""
     rows = ledger.where(F.col("category") == category)

@@ -85,6 +85,10 @@ def category_month_trend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.category_month_trend_share(_ledger(spark, data_dir))
 
 
+def category_month_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.category_month_anomalies(_ledger(spark, data_dir))
+
+
 def typical_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.typical_costs(_ledger(spark, data_dir))
 

@@ -24,6 +24,7 @@ CASES = [
     ("spending_trend", Q.SPENDING_TREND_SQL, True),
     ("category_trend", Q.CATEGORY_TREND_SQL, True),
     ("category_month_trend_share", Q.CATEGORY_MONTH_TREND_SHARE_SQL, True),
+    ("category_month_anomalies", Q.CATEGORY_MONTH_ANOMALIES_SQL, True),
     ("typical_costs", Q.TYPICAL_COSTS_SQL, False),
     ("weekend_split", Q.WEEKEND_SPLIT_SQL, True),
     ("category_priority", Q.CATEGORY_PRIORITY_SQL, False),
