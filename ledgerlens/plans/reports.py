@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ledgerlens.functions.calendar import weekday_name, weekday_order
+from ledgerlens.functions.calendar import weekday_name, weekday_order, year_month
 from ledgerlens.functions.money import currency_label, exact_total, mean_as_double, percent_label
 from ledgerlens.operators.aggregates import count_by, top_k, total_by, with_share
 from ledgerlens.operators.reshape import complete_grid, pivot_wide
@@ -472,3 +473,57 @@ FROM expenses GROUP BY date, category ORDER BY spending_date NULLS FIRST
 def category_daily_view(ledger: DataFrame) -> DataFrame:
     """Wide form: one row per day, one column per category (gaps NULL)."""
     return pivot_wide(category_daily_totals(ledger), ["spending_date"], "category", "total_spent")
+
+
+def payment_mode_shift(ledger: DataFrame) -> DataFrame:
+    """Per calendar year-month and payment mode: shares of the month and their change.
+
+    Columns: year_month, payment_mode, transactions, total_spent,
+    transaction_share and spend_share (percent of the month's transactions
+    and spending; spend_share NULL when the month's spending sums to 0 or
+    NULL), and transaction_share_change and spend_share_change against the
+    mode's previous month present. Rows without a date are left out. The
+    month windows and the per-mode windows run on one row per month and mode.
+    """
+    dated = ledger.where(F.col("date").isNotNull())
+    groups = dated.groupBy(year_month("date").alias("year_month"), "payment_mode").agg(
+        F.count(F.lit(1)).alias("transactions"), exact_total("amount_paid").alias("total_spent")
+    )
+    month = Window.partitionBy("year_month")
+    shares = groups.withColumn(
+        "transaction_share",
+        F.col("transactions").cast("double") / F.sum("transactions").over(month).cast("double") * F.lit(100.0),
+    ).withColumn(
+        "spend_share",
+        F.try_divide(F.col("total_spent").cast("double"), F.sum("total_spent").over(month).cast("double"))
+        * F.lit(100.0),
+    )
+    by_mode = Window.partitionBy("payment_mode").orderBy("year_month")
+    return (
+        shares.withColumn(
+            "transaction_share_change", F.col("transaction_share") - F.lag("transaction_share").over(by_mode)
+        )
+        .withColumn("spend_share_change", F.col("spend_share") - F.lag("spend_share").over(by_mode))
+        .orderBy("year_month", F.col("payment_mode").asc_nulls_first())
+    )
+
+
+PAYMENT_MODE_SHIFT_SQL = """
+WITH g AS (
+  SELECT strftime(date, '%Y-%m') AS year_month, payment_mode, count(*) AS transactions,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent
+  FROM expenses WHERE date IS NOT NULL GROUP BY year_month, payment_mode
+), s AS (
+  SELECT *,
+         CAST(transactions AS DOUBLE) / sum(transactions) OVER (PARTITION BY year_month) * 100 AS transaction_share,
+         CASE WHEN sum(total_spent) OVER (PARTITION BY year_month) = 0 THEN NULL
+              ELSE CAST(total_spent AS DOUBLE)
+                   / CAST(sum(total_spent) OVER (PARTITION BY year_month) AS DOUBLE) * 100 END AS spend_share
+  FROM g
+)
+SELECT year_month, payment_mode, transactions, total_spent, transaction_share, spend_share,
+       transaction_share - lag(transaction_share) OVER (PARTITION BY payment_mode ORDER BY year_month)
+         AS transaction_share_change,
+       spend_share - lag(spend_share) OVER (PARTITION BY payment_mode ORDER BY year_month) AS spend_share_change
+FROM s ORDER BY year_month, payment_mode NULLS FIRST
+"""

@@ -276,6 +276,10 @@ def monthly_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_cashback(_ledger(spark, data_dir))
 
 
+def payment_mode_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_mode_shift(_ledger(spark, data_dir))
+
+
 def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_daily_totals(_ledger(spark, data_dir))
 

@@ -34,6 +34,7 @@ CASES = [
     ("mode_average_cashback", R.MODE_AVERAGE_CASHBACK_SQL, False),
     ("monthly_cashback", R.MONTHLY_CASHBACK_SQL, True),
     ("category_daily_totals", R.CATEGORY_DAILY_TOTALS_SQL, False),
+    ("payment_mode_shift", R.PAYMENT_MODE_SHIFT_SQL, True),
 ]
 
 
