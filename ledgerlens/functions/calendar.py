@@ -68,3 +68,18 @@ def unpadded_year_month(year: Column | str, month: Column | str) -> Column:
 def in_year(d: Column | str, year: int) -> Column:
     """Dates within one calendar year, written as a range so Parquet can prune."""
     return _col(d).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
+def iso_weekday(d: Column | str) -> Column:
+    """ISO day of the week: Monday 1 to Sunday 7."""
+    return (F.dayofweek(_col(d)) + 5) % 7 + 1
+
+
+def iso_week_start(d: Column | str) -> Column:
+    """The Monday of the date's ISO week."""
+    return F.date_sub(_col(d), (iso_weekday(d) - 1).cast("int"))
+
+
+def iso_year(d: Column | str) -> Column:
+    """ISO week-numbering year: the year of the Thursday of the date's week."""
+    return F.year(F.date_add(iso_week_start(d), 3))

@@ -460,6 +460,55 @@ FROM d ORDER BY category NULLS FIRST, year_month
 """
 
 
+def description_price_changes(ledger: DataFrame, min_change: float = 0.1) -> DataFrame:
+    """Months in which a description's average amount moved by more than `min_change`.
+
+    Per description and calendar year-month, the average amount (exact sum
+    over count); each month is compared with the description's previous
+    month present. Columns: description, year_month, average_amount,
+    previous_month, previous_average, change_ratio ((average - previous) /
+    previous). Kept: |change_ratio| strictly above `min_change`. Rows
+    without a date, description or amount are left out. The window runs on
+    one row per description and month.
+    """
+    dated = ledger.where(
+        F.col("date").isNotNull() & F.col("description").isNotNull() & F.col("amount_paid").isNotNull()
+    )
+    months = dated.groupBy("description", year_month("date").alias("year_month")).agg(
+        mean_as_double("amount_paid").alias("average_amount")
+    )
+    order = Window.partitionBy("description").orderBy("year_month")
+    compared = months.withColumn("previous_month", F.lag("year_month").over(order)).withColumn(
+        "previous_average", F.lag("average_amount").over(order)
+    )
+    ratio = F.try_divide(F.col("average_amount") - F.col("previous_average"), F.col("previous_average"))
+    return (
+        compared.withColumn("change_ratio", ratio)
+        .where(F.abs(F.col("change_ratio")) > F.lit(min_change))
+        .orderBy("description", "year_month")
+    )
+
+
+DESCRIPTION_PRICE_CHANGES_SQL = """
+WITH m AS (
+  SELECT description, strftime(date, '%Y-%m') AS year_month,
+         CAST(sum(amount_paid) AS DOUBLE) / count(amount_paid) AS average_amount
+  FROM expenses
+  WHERE date IS NOT NULL AND description IS NOT NULL AND amount_paid IS NOT NULL
+  GROUP BY description, year_month
+), c AS (
+  SELECT *, lag(year_month) OVER (PARTITION BY description ORDER BY year_month) AS previous_month,
+         lag(average_amount) OVER (PARTITION BY description ORDER BY year_month) AS previous_average
+  FROM m
+), r AS (
+  SELECT *, CASE WHEN previous_average <> 0
+                 THEN (average_amount - previous_average) / previous_average END AS change_ratio
+  FROM c
+)
+SELECT * FROM r WHERE abs(change_ratio) > 0.1 ORDER BY description, year_month
+"""
+
+
 def typical_costs(ledger: DataFrame, category: str = "Travel") -> DataFrame:
     """Average, minimum, maximum and count of costs per description in one category."""
     rows = ledger.where(F.col("category") == category)

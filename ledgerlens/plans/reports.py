@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.functions.calendar import weekday_name, weekday_order, year_month
+from ledgerlens.functions.calendar import (
+    is_weekend,
+    iso_week_start,
+    iso_year,
+    weekday_name,
+    weekday_order,
+    year_month,
+)
 from ledgerlens.functions.money import currency_label, exact_total, mean_as_double, percent_label
 from ledgerlens.operators.aggregates import count_by, top_k, total_by, with_share
 from ledgerlens.operators.reshape import complete_grid, pivot_wide
@@ -527,3 +534,46 @@ SELECT year_month, payment_mode, transactions, total_spent, transaction_share, s
        spend_share - lag(spend_share) OVER (PARTITION BY payment_mode ORDER BY year_month) AS spend_share_change
 FROM s ORDER BY year_month, payment_mode NULLS FIRST
 """
+
+
+def iso_week_totals(ledger: DataFrame) -> DataFrame:
+    """Spending per ISO year and week, with the weekend's part, for weekly budgeting.
+
+    Columns: iso_year, iso_week, week_start (its Monday), transactions,
+    total_spent, weekend_spent and weekend_share (percent of the week's
+    spending on Saturday and Sunday; NULL when the week sums to 0 or NULL).
+    Rows without a date are left out; weeks are in time order.
+    """
+    dated = ledger.where(F.col("date").isNotNull())
+    weekend_amount = F.when(is_weekend("date"), F.col("amount_paid"))
+    weeks = dated.groupBy(
+        iso_year("date").alias("iso_year"),
+        F.weekofyear("date").alias("iso_week"),
+        iso_week_start("date").alias("week_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        exact_total("amount_paid").alias("total_spent"),
+        exact_total(weekend_amount).alias("weekend_spent"),
+    )
+    return weeks.withColumn(
+        "weekend_share",
+        F.try_divide(
+            F.coalesce(F.col("weekend_spent"), F.lit(0)).cast("double"), F.col("total_spent").cast("double")
+        )
+        * F.lit(100.0),
+    ).orderBy("week_start")
+
+
+ISO_WEEK_TOTALS_SQL = """
+SELECT isoyear(date) AS iso_year, weekofyear(date) AS iso_week,
+       CAST(date_trunc('week', date) AS DATE) AS week_start,
+       count(*) AS transactions,
+       CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent,
+       CAST(sum(amount_paid) FILTER (WHERE dayofweek(date) IN (0, 6)) AS DECIMAL(22,2)) AS weekend_spent,
+       CASE WHEN sum(amount_paid) = 0 THEN NULL
+            ELSE CAST(coalesce(sum(amount_paid) FILTER (WHERE dayofweek(date) IN (0, 6)), 0) AS DOUBLE)
+                 / CAST(sum(amount_paid) AS DOUBLE) * 100 END AS weekend_share
+FROM expenses WHERE date IS NOT NULL
+GROUP BY iso_year, iso_week, week_start
+ORDER BY week_start
+"""

@@ -89,6 +89,10 @@ def category_month_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.category_month_anomalies(_ledger(spark, data_dir))
 
 
+def description_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.description_price_changes(_ledger(spark, data_dir))
+
+
 def typical_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.typical_costs(_ledger(spark, data_dir))
 
@@ -280,6 +284,10 @@ def payment_mode_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.payment_mode_shift(_ledger(spark, data_dir))
 
 
+def iso_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.iso_week_totals(_ledger(spark, data_dir))
+
+
 def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_daily_totals(_ledger(spark, data_dir))
 

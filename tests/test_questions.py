@@ -25,6 +25,7 @@ CASES = [
     ("category_trend", Q.CATEGORY_TREND_SQL, True),
     ("category_month_trend_share", Q.CATEGORY_MONTH_TREND_SHARE_SQL, True),
     ("category_month_anomalies", Q.CATEGORY_MONTH_ANOMALIES_SQL, True),
+    ("description_price_changes", Q.DESCRIPTION_PRICE_CHANGES_SQL, True),
     ("typical_costs", Q.TYPICAL_COSTS_SQL, False),
     ("weekend_split", Q.WEEKEND_SPLIT_SQL, True),
     ("category_priority", Q.CATEGORY_PRIORITY_SQL, False),

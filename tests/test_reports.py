@@ -35,6 +35,7 @@ CASES = [
     ("monthly_cashback", R.MONTHLY_CASHBACK_SQL, True),
     ("category_daily_totals", R.CATEGORY_DAILY_TOTALS_SQL, False),
     ("payment_mode_shift", R.PAYMENT_MODE_SHIFT_SQL, True),
+    ("iso_week_totals", R.ISO_WEEK_TOTALS_SQL, True),
 ]
 
 
@@ -58,3 +59,21 @@ def test_views_are_wide(spark, small_dir):
     assert wide_total == grid_total
     modes = R.category_mode_view(ledger, ["UPI", "Online", "Cash", "CardTransaction", "Netbanking"])
     assert modes.columns == ["category", "UPI", "Online", "Cash", "CardTransaction", "Netbanking"]
+
+
+def test_iso_weeks_cross_year_ends(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlens.schema import LEDGER_SCHEMA
+
+    # Made-up rows on days whose ISO year differs from the calendar year.
+    def row(d, amount):
+        return (d, "Food", "UPI", "Lunch", Decimal(amount), Decimal("0.00"), None)
+
+    rows = [row(dt.date(2024, 12, 30), "10.00"), row(dt.date(2025, 1, 4), "30.00"), row(dt.date(2021, 1, 3), "5.00")]
+    got = [tuple(r) for r in R.iso_week_totals(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()]
+    assert [(r[0], r[1], r[2], r[3], str(r[4]), str(r[5]), r[6]) for r in got] == [
+        (2020, 53, dt.date(2020, 12, 28), 1, "5.00", "5.00", 100.0),
+        (2025, 1, dt.date(2024, 12, 30), 2, "40.00", "30.00", 75.0),
+    ]
