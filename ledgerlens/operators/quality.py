@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schema import LEDGER_COLUMNS
 
@@ -37,3 +38,64 @@ FROM expenses e LEFT JOIN category_vocabulary v ON e.description = v.description
 WHERE e.category IS NOT NULL AND e.description IS NOT NULL
   AND (v.category IS NULL OR v.category <> e.category)
 """
+
+
+def vocabulary_coverage(ledger: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per category and calendar year-month: how much of the category's vocabulary was used.
+
+    Columns: category, year_month, standard_descriptions (the category's
+    entries in the vocabulary), used_descriptions (distinct standard
+    descriptions of the category that occur that month under that category)
+    and coverage_percent. Only categories the vocabulary knows, and rows with
+    a date, category and description, are counted. The ledger is reduced to
+    distinct (category, month, description) triples before the vocabulary
+    lookup, which is broadcast after a size check.
+    """
+    triples = (
+        ledger.where(F.col("date").isNotNull() & F.col("category").isNotNull() & F.col("description").isNotNull())
+        .select("category", year_month("date").alias("year_month"), "description")
+        .distinct()
+    )
+    vocab = broadcast_if_small(
+        vocabulary.select(F.col("category").alias("_cat"), F.col("description").alias("_desc")),
+        MAX_BROADCAST_VOCABULARY,
+    )
+    used = (
+        triples.join(vocab, (F.col("category") == F.col("_cat")) & (F.col("description") == F.col("_desc")), "left_semi")
+        .groupBy("category", "year_month")
+        .agg(F.count(F.lit(1)).alias("used_descriptions"))
+    )
+    standard = vocabulary.groupBy("category").agg(F.count(F.lit(1)).alias("standard_descriptions"))
+    months = triples.select("category", "year_month").distinct()
+    return (
+        months.join(standard, "category")
+        .join(used, ["category", "year_month"], "left")
+        .select(
+            "category",
+            "year_month",
+            "standard_descriptions",
+            F.coalesce(F.col("used_descriptions"), F.lit(0)).alias("used_descriptions"),
+        )
+        .withColumn(
+            "coverage_percent",
+            F.col("used_descriptions").cast("double") / F.col("standard_descriptions").cast("double") * F.lit(100.0),
+        )
+        .orderBy("category", "year_month")
+    )
+
+
+VOCABULARY_COVERAGE_SQL = """
+WITH t AS (
+  SELECT DISTINCT category, strftime(date, '%Y-%m') AS year_month, description FROM expenses
+  WHERE date IS NOT NULL AND category IS NOT NULL AND description IS NOT NULL
+), s AS (SELECT category, count(*) AS standard_descriptions FROM category_vocabulary GROUP BY category),
+u AS (
+  SELECT t.category, t.year_month, count(*) AS used_descriptions
+  FROM t JOIN category_vocabulary v ON t.category = v.category AND t.description = v.description
+  GROUP BY t.category, t.year_month
+), m AS (SELECT DISTINCT category, year_month FROM t)
+SELECT m.category, m.year_month, s.standard_descriptions, coalesce(u.used_descriptions, 0) AS used_descriptions,
+       CAST(coalesce(u.used_descriptions, 0) AS DOUBLE) / s.standard_descriptions * 100 AS coverage_percent
+FROM m JOIN s USING (category) LEFT JOIN u USING (category, year_month)
+ORDER BY m.category, m.year_month
+"""

@@ -845,3 +845,27 @@ MONTH_MISMATCH_ROWS_SQL = """
 SELECT *, strftime(date, '%B') AS date_month FROM expenses
 WHERE date IS NOT NULL AND month IS NOT NULL AND month <> strftime(date, '%B')
 """
+
+
+def late_posting_summary(ledger: DataFrame) -> DataFrame:
+    """Rows whose stored month name is not their date's month, counted per pair of months.
+
+    Columns: year_month (of the date), date_month (its month name), month
+    (the stored name), rows and exact total_amount; in time order. The same
+    rows as `month_mismatch_rows`, reduced by one aggregation.
+    """
+    mismatched = month_mismatch_rows(ledger)
+    return (
+        mismatched.groupBy(year_month("date").alias("year_month"), "date_month", "month")
+        .agg(F.count(F.lit(1)).alias("rows"), exact_total("amount_paid").alias("total_amount"))
+        .orderBy("year_month", "month")
+    )
+
+
+LATE_POSTING_SUMMARY_SQL = """
+SELECT strftime(date, '%Y-%m') AS year_month, strftime(date, '%B') AS date_month, month,
+       count(*) AS rows, CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_amount
+FROM expenses
+WHERE date IS NOT NULL AND month IS NOT NULL AND month <> strftime(date, '%B')
+GROUP BY 1, 2, 3 ORDER BY year_month, month
+"""

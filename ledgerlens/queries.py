@@ -93,6 +93,10 @@ def description_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.description_price_changes(_ledger(spark, data_dir))
 
 
+def late_posting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_posting_summary(_ledger(spark, data_dir))
+
+
 def typical_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.typical_costs(_ledger(spark, data_dir))
 
@@ -439,6 +443,10 @@ def cashback_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashback.cashback_rate_drift(_ledger(spark, data_dir), tables.cashback_rates(spark, data_dir))
 
 
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vocabulary_coverage(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
+
+
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_violations(
         _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir)

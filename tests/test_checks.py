@@ -17,6 +17,7 @@ CASES = [
     ("unknown_modes", cashback.UNKNOWN_MODES_SQL),
     ("cashback_rate_drift", cashback.CASHBACK_RATE_DRIFT_SQL),
     ("vocabulary_violations", quality.VOCABULARY_VIOLATIONS_SQL),
+    ("vocabulary_coverage", quality.VOCABULARY_COVERAGE_SQL),
 ]
 
 

@@ -49,6 +49,7 @@ CASES = [
     ("tail_rows", Q.TAIL_ROWS_SQL, True),
     ("distinct_ledger", Q.DISTINCT_LEDGER_SQL, False),
     ("month_mismatch_rows", Q.MONTH_MISMATCH_ROWS_SQL, False),
+    ("late_posting_summary", Q.LATE_POSTING_SUMMARY_SQL, True),
 ]
 
 
