@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.money import exact_total, round_cents
@@ -163,3 +164,45 @@ SELECT g.payment_mode, g.year_month, g.transactions, g.total_amount, g.total_cas
 FROM g LEFT JOIN cashback_rates r ON g.payment_mode = r.payment_mode
 ORDER BY g.payment_mode NULLS FIRST, g.year_month NULLS FIRST
 """
+
+
+def category_cashback_efficiency(ledger: DataFrame) -> DataFrame:
+    """Per category and payment mode: cashback earned per 100 spent, best mode first.
+
+    Over rows with both an amount and a cashback: transactions, exact
+    total_spent and total_cashback, cashback_per_100 (NULL when the spending
+    sums to 0) and mode_rank (1 for the category's best mode; equal values
+    share a rank). The ranking window runs on one row per category and mode.
+    """
+    groups = (
+        ledger.where(F.col("amount_paid").isNotNull() & F.col("cashback").isNotNull())
+        .groupBy("category", "payment_mode")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            exact_total("amount_paid").alias("total_spent"),
+            exact_total("cashback").alias("total_cashback"),
+        )
+    )
+    per_100 = F.try_divide(F.col("total_cashback").cast("double"), F.col("total_spent").cast("double")) * F.lit(100.0)
+    ranked = groups.withColumn("cashback_per_100", per_100).withColumn(
+        "mode_rank",
+        F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("cashback_per_100").desc_nulls_last())),
+    )
+    return ranked.orderBy(F.col("category").asc_nulls_first(), "mode_rank", F.col("payment_mode").asc_nulls_first())
+
+
+CATEGORY_CASHBACK_EFFICIENCY_SQL = """
+WITH g AS (
+  SELECT category, payment_mode, count(*) AS transactions,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent,
+         CAST(sum(cashback) AS DECIMAL(22,2)) AS total_cashback
+  FROM expenses WHERE amount_paid IS NOT NULL AND cashback IS NOT NULL
+  GROUP BY category, payment_mode
+), p AS (
+  SELECT *, CASE WHEN total_spent = 0 THEN NULL
+                 ELSE CAST(total_cashback AS DOUBLE) / CAST(total_spent AS DOUBLE) * 100 END AS cashback_per_100
+  FROM g
+)
+SELECT *, dense_rank() OVER (PARTITION BY category ORDER BY cashback_per_100 DESC NULLS LAST) AS mode_rank
+FROM p ORDER BY category NULLS FIRST, mode_rank, payment_mode NULLS FIRST
+"""

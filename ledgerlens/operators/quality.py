@@ -99,3 +99,35 @@ SELECT m.category, m.year_month, s.standard_descriptions, coalesce(u.used_descri
 FROM m JOIN s USING (category) LEFT JOIN u USING (category, year_month)
 ORDER BY m.category, m.year_month
 """
+
+
+def unused_descriptions(ledger: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Standard descriptions that never occur in the ledger under their category.
+
+    Columns: category, description, category_rows (ledger rows of that
+    category; 0 when the category never occurs). The ledger is reduced to its
+    distinct (category, description) pairs and per-category counts before
+    either meets the vocabulary.
+    """
+    pairs = ledger.select("category", "description").distinct()
+    unused = vocabulary.select("category", "description").join(pairs, ["category", "description"], "left_anti")
+    counts = ledger.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).alias("category_rows")
+    )
+    return (
+        unused.join(counts, "category", "left")
+        .select("category", "description", F.coalesce(F.col("category_rows"), F.lit(0)).alias("category_rows"))
+        .orderBy("category", "description")
+    )
+
+
+UNUSED_DESCRIPTIONS_SQL = """
+SELECT v.category, v.description, coalesce(c.n, 0) AS category_rows
+FROM category_vocabulary v
+LEFT JOIN (SELECT category, count(*) AS n FROM expenses WHERE category IS NOT NULL GROUP BY category) c
+  ON v.category = c.category
+WHERE NOT EXISTS (
+  SELECT 1 FROM expenses e WHERE e.category = v.category AND e.description = v.description
+)
+ORDER BY v.category, v.description
+"""

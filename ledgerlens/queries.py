@@ -447,6 +447,14 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_coverage(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
 
 
+def unused_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unused_descriptions(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
+
+
+def category_cashback_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashback.category_cashback_efficiency(_ledger(spark, data_dir))
+
+
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_violations(
         _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir)

@@ -18,6 +18,8 @@ CASES = [
     ("cashback_rate_drift", cashback.CASHBACK_RATE_DRIFT_SQL),
     ("vocabulary_violations", quality.VOCABULARY_VIOLATIONS_SQL),
     ("vocabulary_coverage", quality.VOCABULARY_COVERAGE_SQL),
+    ("unused_descriptions", quality.UNUSED_DESCRIPTIONS_SQL),
+    ("category_cashback_efficiency", cashback.CATEGORY_CASHBACK_EFFICIENCY_SQL),
 ]
 
 
