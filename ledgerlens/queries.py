@@ -399,6 +399,14 @@ def budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.budget_overruns(_tracker(spark, data_dir))
 
 
+def spending_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.spending_forecast_baseline(_ledger(spark, data_dir))
+
+
+def budget_category_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.budget_category_alignment(_tracker(spark, data_dir), _ledger(spark, data_dir))
+
+
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scalar sections of the profile of the budget tracker and of the ledger."""
     tracker = P.profile_summary(

@@ -40,3 +40,26 @@ def test_overruns_hand_made(spark):
         ("Food", None, 1, 1, 1, 20.0, 1.0),
         ("Food", "2024-03", 4, 2, 1, 20.0, 0.5),
     ]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_forecast_and_alignment_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    ledger = spark.read.parquet(f"{data_dir}/expenses.parquet")
+    tracker = spark.read.parquet(f"{data_dir}/budget_tracker.parquet")
+    got = budgets.spending_forecast_baseline(ledger).collect()
+    assert_same_rows(got, duck_rows(data_dir, budgets.SPENDING_FORECAST_BASELINE_SQL), ordered=True)
+    got = budgets.budget_category_alignment(tracker, ledger).collect()
+    assert_same_rows(got, duck_rows(data_dir, budgets.BUDGET_CATEGORY_ALIGNMENT_SQL), ordered=True, rel=1e-9)
+
+
+def test_forecast_uses_the_latest_three_months(spark):
+    from ledgerlens.schema import LEDGER_SCHEMA
+
+    # Made-up rows: four months of Food, the oldest of which must not count; a December rollover.
+    def row(y, m, amount):
+        return (dt.date(y, m, 10), "Food", "UPI", "Lunch", Decimal(amount), Decimal("0.00"), None)
+
+    rows = [row(2023, 9, "1000.00"), row(2023, 10, "10.00"), row(2023, 11, "20.00"), row(2023, 12, "60.00")]
+    got = budgets.spending_forecast_baseline(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("Food", "2023-12", "2024-01", 3, 30.0, 20.0)]
