@@ -168,3 +168,51 @@ FROM t FULL OUTER JOIN l ON t.category = l.category
 WHERE t.category IS NULL OR l.category IS NULL
 ORDER BY category
 """
+
+
+def budget_vs_actual(tracker: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per category and calendar year-month: the tracker's budget next to the ledger's spending.
+
+    Columns: category, year_month, budget_total (exact sum of budgets of the
+    de-duplicated tracker), ledger_spent (exact sum of amount_paid), gap
+    (ledger_spent - budget_total, NULL when either is missing) and
+    over_budget (gap above 0). Rows without a date or category are left out
+    on both sides; a month present on one side only still appears. Each side
+    is reduced to one row per category and month before the full outer join.
+    """
+    planned = (
+        tracker.distinct()
+        .where(F.col("date").isNotNull() & F.col("category").isNotNull())
+        .groupBy("category", year_month("date").alias("year_month"))
+        .agg(exact_total("budget").alias("budget_total"))
+    )
+    spent = (
+        ledger.where(F.col("date").isNotNull() & F.col("category").isNotNull())
+        .groupBy("category", year_month("date").alias("year_month"))
+        .agg(exact_total("amount_paid").alias("ledger_spent"))
+    )
+    gap = (F.col("ledger_spent") - F.col("budget_total")).cast("decimal(23,2)")
+    return (
+        planned.join(spent, ["category", "year_month"], "full_outer")
+        .withColumn("gap", gap)
+        .withColumn("over_budget", F.coalesce(F.col("gap") > 0, F.lit(False)))
+        .orderBy("category", "year_month")
+    )
+
+
+BUDGET_VS_ACTUAL_SQL = """
+WITH b AS (
+  SELECT category, strftime(date, '%Y-%m') AS year_month, CAST(sum(budget) AS DECIMAL(22,2)) AS budget_total
+  FROM (SELECT DISTINCT * FROM budget_tracker) d
+  WHERE date IS NOT NULL AND category IS NOT NULL GROUP BY category, year_month
+), s AS (
+  SELECT category, strftime(date, '%Y-%m') AS year_month, CAST(sum(amount_paid) AS DECIMAL(22,2)) AS ledger_spent
+  FROM expenses WHERE date IS NOT NULL AND category IS NOT NULL GROUP BY category, year_month
+)
+SELECT coalesce(b.category, s.category) AS category, coalesce(b.year_month, s.year_month) AS year_month,
+       b.budget_total, s.ledger_spent,
+       CAST(s.ledger_spent - b.budget_total AS DECIMAL(23,2)) AS gap,
+       coalesce(s.ledger_spent - b.budget_total > 0, false) AS over_budget
+FROM b FULL OUTER JOIN s ON b.category = s.category AND b.year_month = s.year_month
+ORDER BY category, year_month
+"""

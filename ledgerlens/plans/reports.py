@@ -577,3 +577,37 @@ FROM expenses WHERE date IS NOT NULL
 GROUP BY iso_year, iso_week, week_start
 ORDER BY week_start
 """
+
+
+def payment_mode_by_weekday(ledger: DataFrame) -> DataFrame:
+    """Per weekday and payment mode: transactions, spending and the mode's share of the day.
+
+    Columns: day (weekday name), payment_mode, transactions, total_spent and
+    transaction_share (percent of the weekday's transactions). Rows without a
+    date are left out; Monday to Sunday. The share window runs on one row per
+    weekday and mode.
+    """
+    dated = ledger.where(F.col("date").isNotNull())
+    groups = dated.groupBy(weekday_name("date").alias("day"), "payment_mode").agg(
+        F.count(F.lit(1)).alias("transactions"), exact_total("amount_paid").alias("total_spent")
+    )
+    share = (
+        F.col("transactions").cast("double")
+        / F.sum("transactions").over(Window.partitionBy("day")).cast("double")
+        * F.lit(100.0)
+    )
+    return groups.withColumn("transaction_share", share).orderBy(
+        *weekday_order("day"), F.col("payment_mode").asc_nulls_first()
+    )
+
+
+PAYMENT_MODE_BY_WEEKDAY_SQL = f"""
+WITH g AS (
+  SELECT strftime(date, '%A') AS day, payment_mode, count(*) AS transactions,
+         CAST(sum(amount_paid) AS DECIMAL(22,2)) AS total_spent
+  FROM expenses WHERE date IS NOT NULL GROUP BY day, payment_mode
+)
+SELECT *, CAST(transactions AS DOUBLE) / sum(transactions) OVER (PARTITION BY day) * 100 AS transaction_share
+FROM g
+ORDER BY coalesce(list_position({_WEEKDAYS_SQL}, day), 0), day NULLS FIRST, payment_mode NULLS FIRST
+"""

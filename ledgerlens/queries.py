@@ -292,6 +292,10 @@ def iso_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.iso_week_totals(_ledger(spark, data_dir))
 
 
+def payment_mode_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_mode_by_weekday(_ledger(spark, data_dir))
+
+
 def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_daily_totals(_ledger(spark, data_dir))
 
@@ -407,6 +411,10 @@ def budget_category_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.budget_category_alignment(_tracker(spark, data_dir), _ledger(spark, data_dir))
 
 
+def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.budget_vs_actual(_tracker(spark, data_dir), _ledger(spark, data_dir))
+
+
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scalar sections of the profile of the budget tracker and of the ledger."""
     tracker = P.profile_summary(

@@ -63,3 +63,12 @@ def test_forecast_uses_the_latest_three_months(spark):
     rows = [row(2023, 9, "1000.00"), row(2023, 10, "10.00"), row(2023, 11, "20.00"), row(2023, 12, "60.00")]
     got = budgets.spending_forecast_baseline(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("Food", "2023-12", "2024-01", 3, 30.0, 20.0)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_budget_vs_actual_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    ledger = spark.read.parquet(f"{data_dir}/expenses.parquet")
+    tracker = spark.read.parquet(f"{data_dir}/budget_tracker.parquet")
+    got = budgets.budget_vs_actual(tracker, ledger).collect()
+    assert_same_rows(got, duck_rows(data_dir, budgets.BUDGET_VS_ACTUAL_SQL), ordered=True)

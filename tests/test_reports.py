@@ -36,6 +36,7 @@ CASES = [
     ("category_daily_totals", R.CATEGORY_DAILY_TOTALS_SQL, False),
     ("payment_mode_shift", R.PAYMENT_MODE_SHIFT_SQL, True),
     ("iso_week_totals", R.ISO_WEEK_TOTALS_SQL, True),
+    ("payment_mode_by_weekday", R.PAYMENT_MODE_BY_WEEKDAY_SQL, True),
 ]
 
 
