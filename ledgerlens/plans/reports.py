@@ -611,3 +611,51 @@ SELECT *, CAST(transactions AS DOUBLE) / sum(transactions) OVER (PARTITION BY da
 FROM g
 ORDER BY coalesce(list_position({_WEEKDAYS_SQL}, day), 0), day NULLS FIRST, payment_mode NULLS FIRST
 """
+
+
+def category_seasonality(ledger: DataFrame) -> DataFrame:
+    """Per category and month of the year (years merged): how that month compares with the rest.
+
+    Columns: category, month (1 to 12), months_seen (year-months with a
+    total), average_total (mean of those monthly totals), overall_average
+    (mean of all the category's monthly totals) and seasonal_index
+    (average_total / overall_average; NULL when that is 0). Rows without a
+    date and months whose total is NULL are left out. Everything after the
+    first aggregation runs on one row per category and year-month.
+    """
+    totals = (
+        ledger.where(F.col("date").isNotNull())
+        .groupBy("category", F.year("date").alias("_y"), F.month("date").alias("month"))
+        .agg(exact_total("amount_paid").alias("_total"))
+        .where(F.col("_total").isNotNull())
+    )
+    x = F.col("_total").cast("double")
+    with_overall = totals.withColumn("overall_average", F.avg(x).over(Window.partitionBy("category")))
+    by_month = with_overall.groupBy("category", "month", "overall_average").agg(
+        F.count(F.lit(1)).alias("months_seen"), F.avg(x).alias("average_total")
+    )
+    return by_month.select(
+        "category",
+        "month",
+        "months_seen",
+        "average_total",
+        "overall_average",
+        F.try_divide(F.col("average_total"), F.col("overall_average")).alias("seasonal_index"),
+    ).orderBy(F.col("category").asc_nulls_first(), "month")
+
+
+CATEGORY_SEASONALITY_SQL = """
+WITH t AS (
+  SELECT category, year(date) AS y, month(date) AS m, sum(amount_paid) AS total
+  FROM expenses WHERE date IS NOT NULL GROUP BY category, year(date), month(date)
+  HAVING sum(amount_paid) IS NOT NULL
+), o AS (
+  SELECT *, avg(CAST(total AS DOUBLE)) OVER (PARTITION BY category) AS overall_average FROM t
+)
+SELECT category, m AS month, count(*) AS months_seen, avg(CAST(total AS DOUBLE)) AS average_total,
+       overall_average,
+       CASE WHEN overall_average = 0 THEN NULL ELSE avg(CAST(total AS DOUBLE)) / overall_average END
+         AS seasonal_index
+FROM o GROUP BY category, m, overall_average
+ORDER BY category NULLS FIRST, m
+"""

@@ -296,6 +296,10 @@ def payment_mode_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.payment_mode_by_weekday(_ledger(spark, data_dir))
 
 
+def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_seasonality(_ledger(spark, data_dir))
+
+
 def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_daily_totals(_ledger(spark, data_dir))
 

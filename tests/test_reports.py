@@ -37,6 +37,7 @@ CASES = [
     ("payment_mode_shift", R.PAYMENT_MODE_SHIFT_SQL, True),
     ("iso_week_totals", R.ISO_WEEK_TOTALS_SQL, True),
     ("payment_mode_by_weekday", R.PAYMENT_MODE_BY_WEEKDAY_SQL, True),
+    ("category_seasonality", R.CATEGORY_SEASONALITY_SQL, True),
 ]
 
 
