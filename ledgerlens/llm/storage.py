@@ -1,0 +1,26 @@
+"""Intermediate tables that outlive a lost executor, and a key for their rows."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet into the session's checkpoint folder and read it back.
+
+    The folder is the shared one that `spark.checkpoint.dir` names. Later steps
+    read only the columns they need, and a lost executor costs no recomputation.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def document_key(doc_id: str, text: str) -> Column:
+    """One hash for all rows that are equal in id and text; either may be null."""
+    return F.xxhash64(F.col(doc_id), F.col(text))
