@@ -99,16 +99,27 @@ class Vocabulary:
         return edges, best
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The n best segmentations, best first, equal scores by their ids: A* from the end to the start."""
+        """The n best segmentations, best first: A* from the end to the start.
+
+        Of paths with equal scores, up to rounding, the one nearest to the start goes on first, so that ties in long
+        words don't hold each other up.
+        """
         edges, best = self.lattice(word)
-        open_paths: list[tuple[float, tuple[int, ...], int, float]] = [(-best[-1], (), len(word), 0.0)]
+        number = itertools.count()
+        open_paths: list[tuple[float, int, int, float, tuple]] = [(-round(best[-1], 6), len(word), next(number), 0.0, ())]
         found = []
         while open_paths and len(found) < n:
-            total, ids, at, done = heapq.heappop(open_paths)
+            _, at, _, done, path = heapq.heappop(open_paths)
             if not at:
-                found.append((-total, ids))
+                ids: list[int] = []
+                while path:
+                    ids += path[0]
+                    path = path[1]
+                found.append((done, tuple(ids)))
+                continue
             for e in edges[at]:
-                heapq.heappush(open_paths, (-(best[e.start] + e.score + done), e.ids + ids, e.start, done + e.score))
+                score = done + e.score
+                heapq.heappush(open_paths, (-round(best[e.start] + score, 6), e.start, next(number), score, (e.ids, path)))
         return found
 
     def best(self, word: str) -> tuple[bytes, float, float]:
@@ -117,7 +128,7 @@ class Vocabulary:
         The second best uses some piece that the best one doesn't: it is the best path through any of these.
         """
         edges, best = self.lattice(word)
-        ids: tuple[int, ...] = ()
+        ids: list[tuple[int, ...]] = []
         after = [-math.inf] * len(word) + [0.0]
         second, at = -math.inf, len(word)
         for end in range(len(word), 0, -1):
@@ -129,8 +140,9 @@ class Vocabulary:
                 if e is not taken and best[e.start] + through > second:
                     second = best[e.start] + through
             if taken:
-                ids, at = taken.ids + ids, taken.start
-        return np.array(ids, dtype=np.int32).tobytes(), best[-1], best[-1] - second
+                ids.append(taken.ids)
+                at = taken.start
+        return np.array([i for piece in reversed(ids) for i in piece], dtype=np.int32).tobytes(), best[-1], best[-1] - second
 
     def best_of(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, float, float]]]:
         """`best` of many words: those of equal length fill one table and are searched together."""
