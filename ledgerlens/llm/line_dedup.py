@@ -178,9 +178,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 def _near_copies(docs: DataFrame, lines: DataFrame, words: int, similarity: float) -> DataFrame:
     """Places of distinct lines that are similar to an earlier one."""
     postings = _postings(lines)
-    sets = _token_sets(docs, postings.select("at.place").distinct(), words)
     one = F.struct("at", "size", "position")
     heads = postings.groupBy("token").agg(F.min(one).alias("first"), F.max_by(one, F.struct("copies", "at")).alias("frequent"), F.count("*").alias("count")).where("count > 1")
+    heads = stored(heads)
+    sets = _token_sets(docs, postings.join(heads, "token", "left_semi").select("at.place").distinct(), words)
     heads = heads.select("token", F.explode(F.array_distinct(F.array("first", "frequent"))).alias("of")).select("token", "of.*")
     settled = stored(_verified(_candidates(postings, heads, similarity), sets, similarity))
     open_lines = postings.join(settled, F.col("at.place") == F.col("place"), "left_anti")
