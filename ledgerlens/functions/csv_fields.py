@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field with the comma before it: a quoted field that ends at a comma or
-# the end of the line, or else any run of characters other than a comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"\z'
+# the end of the line, or else any run of characters other than a comma. The
+# possessive repeats (`++`, `*+`) keep no way back, so a field may be of any length.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 

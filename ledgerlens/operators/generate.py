@@ -83,7 +83,7 @@ def generate_ledger(
     rows = spark.range(0, 12 * n, 1, num_partitions).select(
         F.col("id"),
         (F.floor(F.col("id") / n) + 1).cast("int").alias("_m"),
-        (F.col("id") % n).cast("int").alias("_k"),
+        (F.col("id") % n).alias("_k"),
     )
     month_len = F.dayofmonth(F.last_day(F.make_date(F.lit(year), F.col("_m"), F.lit(1))))
     rows = rows.withColumn("_len", month_len)

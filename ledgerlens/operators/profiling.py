@@ -458,6 +458,20 @@ def box_stats_by(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def category_box_fliers(df: DataFrame, key: str = "category", value: str = "amount_paid") -> DataFrame:
+    """The rows of `df` whose value lies beyond the fences of its group's box plot, unchanged.
+
+    Quartiles of money amounts have at most four decimals, so they and the fences are exact decimals.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    quart = exact_quantiles(rows.select(key, F.col(value).cast("double").alias("value")), [key], "value", [0.25, 0.75], ["q1", "q3"])
+    q1, q3 = (F.round(F.col(x), 4).cast("decimal(20,4)") for x in ("q1", "q3"))
+    reach = (q3 - q1) * F.lit("1.5").cast("decimal(2,1)")
+    fences = quart.select(F.col(key).alias("_key"), (q1 - reach).alias("_low"), (q3 + reach).alias("_high"))
+    beyond = (F.col(value) < F.col("_low")) | (F.col(value) > F.col("_high"))
+    return rows.join(fences, F.col(key) == F.col("_key")).where(beyond).select(*df.columns)
+
+
 # --- distributions -------------------------------------------------------------------------
 
 
@@ -640,6 +654,12 @@ def budget_variance_histogram(df: DataFrame, actual: str = "amount", budget: str
     return histogram(diffs, ["difference"]).drop("column_name")
 
 
+def budget_variance_density(df: DataFrame, actual: str = "amount", budget: str = "budget") -> DataFrame:
+    """Kernel density curve of the spent-minus-budget differences, by point."""
+    diffs = budget_variance(df, actual, budget, keep=()).select("difference")
+    return density_curve(diffs, ["difference"]).drop("column_name").orderBy("point")
+
+
 def monthly_series(df: DataFrame, date_col: str = "date", value_col: str = "amount") -> DataFrame:
     """Total of a measure per year-month of a date, in time order.
 

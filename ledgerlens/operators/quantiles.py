@@ -119,12 +119,14 @@ def exact_quantiles(
         "inner",
     ).select(*keys, "_i", "_frac", "_side", "_slice", (F.col("_rank") - F.col("_seg_start")).alias("_local"))
 
+    # Only slices that hold a wanted rank are put in order.
     # Running count within each slice of a key; the value whose range covers
     # the local rank is the answer.
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = sliced.withColumn("_end", F.sum("_c").over(in_slice)).select(
+    wanted = routed.select(F.col("_slice").alias("_wanted")).distinct()
+    ranked = sliced.join(wanted, F.col("_slice") == F.col("_wanted"), "left_semi").withColumn("_end", F.sum("_c").over(in_slice)).select(
         *[F.col(k).alias(f"_r_{k}") for k in keys],
         F.col("_slice").alias("_r_slice"),
         "_v",

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import exact_total
+
 
 def pivot_wide(
     df: DataFrame,
@@ -26,17 +28,14 @@ def pivot_wide(
     return pivoted.agg(F.sum(value))
 
 
-def pivot_zero_filled(
-    df: DataFrame,
-    index: Sequence[str],
-    column: str,
-    value: str,
-    values: Sequence | None = None,
-) -> DataFrame:
-    """Like `pivot_wide`, but missing cells become 0."""
-    wide = pivot_wide(df, index, column, value, values)
-    cells = [c for c in wide.columns if c not in index]
-    return wide.fillna(0, subset=cells)
+def wide_totals(df: DataFrame, index: Sequence[str | Column], column: str, names: Sequence[str], value: str) -> DataFrame:
+    """One row per index with the exact total of `value` per name in `column`, and of all else in `other`.
+
+    Names are compared exactly; a cell without any value is NULL. One aggregation of fixed width makes the table.
+    """
+    known = F.coalesce(F.col(column).isin(*names), F.lit(False))
+    cells = [exact_total(F.when(F.col(column) == name, F.col(value))).alias(name) for name in names]
+    return df.groupBy(*index).agg(*cells, exact_total(F.when(~known, F.col(value))).alias("other"))
 
 
 def complete_grid(

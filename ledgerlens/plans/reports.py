@@ -24,9 +24,16 @@ from ledgerlens.functions.calendar import (
 )
 from ledgerlens.functions.money import currency_label, exact_total, mean_as_double, percent_label
 from ledgerlens.operators.aggregates import count_by, top_k, total_by, with_share
-from ledgerlens.operators.reshape import complete_grid, pivot_wide
+from ledgerlens.operators.reshape import complete_grid, pivot_wide, wide_totals
 from ledgerlens.schema import MONEY_TOTAL
 
+#: Columns of the wide tables, in the order of the charts' legends.
+CATEGORIES = (
+    "Food", "Groceries", "Transportation", "Bills", "Entertainment",
+    "Subscriptions", "Healthcare", "Utilities", "Travel", "Gifts",
+)
+PAYMENT_MODES = ("UPI", "Online", "Cash", "CardTransaction", "Netbanking")
+
 _WEEKDAYS_SQL = "['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']"
 
 
@@ -65,9 +72,9 @@ LEFT JOIN k ON k.category = c.category AND k.month IS NOT DISTINCT FROM m.month
 
 
 def category_month_view(ledger: DataFrame) -> DataFrame:
-    """Wide form of `category_month_matrix`: one row per category, months 1..12 as columns."""
-    grid = category_month_matrix(ledger)
-    months = [str(m) for m in range(1, 13)]
+    """Wide form of `category_month_matrix`: one row per category, months 1..12 and undated spending as columns."""
+    grid = category_month_matrix(ledger).fillna("undated", subset=["month"])
+    months = [*(str(m) for m in range(1, 13)), "undated"]
     return pivot_wide(grid, ["category"], "month", "total_spent", months).fillna(0, subset=months)
 
 
@@ -202,8 +209,11 @@ ORDER BY year NULLS FIRST, month NULLS FIRST
 
 
 def category_year_month_view(ledger: DataFrame) -> DataFrame:
-    """Wide form: one row per year-month label, one column per category."""
-    return pivot_wide(category_year_month(ledger), ["year_month"], "category", "total_spent")
+    """Wide form: one row per year-month label, one column per category, in time order."""
+    order = F.year("date") * 12 + F.month("date")
+    label = F.concat(F.year("date").cast("string"), F.lit("-"), F.month("date").cast("string"))
+    wide = wide_totals(ledger.withColumn("_order", order), [label.alias("year_month"), "_order"], "category", CATEGORIES, "amount_paid")
+    return wide.orderBy(F.col("_order").asc_nulls_first()).drop("_order")
 
 
 def mode_month_totals(ledger: DataFrame) -> DataFrame:
@@ -220,9 +230,10 @@ FROM expenses GROUP BY month(date), payment_mode ORDER BY month NULLS FIRST
 """
 
 
-def mode_month_view(ledger: DataFrame) -> DataFrame:
-    """Wide form: one row per month, one column per payment mode (gaps NULL)."""
-    return pivot_wide(mode_month_totals(ledger), ["month"], "payment_mode", "total_spent")
+def mode_month_totals_view(ledger: DataFrame) -> DataFrame:
+    """Wide form: one row per month, one column per payment mode."""
+    wide = wide_totals(ledger, [_month_of_date()], "payment_mode", PAYMENT_MODES, "amount_paid")
+    return wide.orderBy(F.col("month").asc_nulls_first())
 
 
 def mode_counts(ledger: DataFrame) -> DataFrame:
@@ -430,9 +441,10 @@ FROM expenses GROUP BY category, payment_mode ORDER BY category NULLS FIRST
 """
 
 
-def category_mode_view(ledger: DataFrame, modes=None) -> DataFrame:
-    """Wide form: one row per category, one column per payment mode (gaps NULL)."""
-    return pivot_wide(category_mode_matrix(ledger), ["category"], "payment_mode", "total_spent", modes)
+def category_mode_matrix_view(ledger: DataFrame) -> DataFrame:
+    """Wide form: one row per category, one column per payment mode."""
+    wide = wide_totals(ledger, ["category"], "payment_mode", PAYMENT_MODES, "amount_paid")
+    return wide.orderBy(F.col("category").asc_nulls_first())
 
 
 def mode_average_cashback(ledger: DataFrame) -> DataFrame:
@@ -477,9 +489,10 @@ FROM expenses GROUP BY date, category ORDER BY spending_date NULLS FIRST
 """
 
 
-def category_daily_view(ledger: DataFrame) -> DataFrame:
-    """Wide form: one row per day, one column per category (gaps NULL)."""
-    return pivot_wide(category_daily_totals(ledger), ["spending_date"], "category", "total_spent")
+def category_daily_totals_view(ledger: DataFrame) -> DataFrame:
+    """Wide form: one row per day, one column per category."""
+    wide = wide_totals(ledger, [F.col("date").alias("spending_date")], "category", CATEGORIES, "amount_paid")
+    return wide.orderBy(F.col("spending_date").asc_nulls_first())
 
 
 def payment_mode_shift(ledger: DataFrame) -> DataFrame:
@@ -659,3 +672,25 @@ SELECT category, m AS month, count(*) AS months_seen, avg(CAST(total AS DOUBLE))
 FROM o GROUP BY category, m, overall_average
 ORDER BY category NULLS FIRST, m
 """
+
+
+def description_spend_concentration(ledger: DataFrame, k: int = 5) -> DataFrame:
+    """Per category: the share of spending held by its k largest descriptions, and a concentration index.
+
+    Only descriptions with a total above 0 take part. The index is the sum of their squared shares: 1 if one
+    description has it all, 1 / descriptions if all have the same.
+    """
+    totals = ledger.groupBy("category", "description").agg(exact_total("amount_paid").alias("total"))
+    totals = totals.withColumn("part", F.when(F.col("total") > 0, F.col("total")))
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.col("part").desc_nulls_last(), "description"))
+    total = F.sum("part")
+    part = F.col("part").cast("double")
+    return (
+        totals.withColumn("rank", rank).groupBy("category")
+        .agg(
+            F.count("part").alias("descriptions"),
+            total.cast(MONEY_TOTAL).alias("total_spent"),
+            (F.sum(F.when(F.col("rank") <= k, F.col("part"))).cast("double") / total.cast("double")).alias("top_share"),
+            (F.sum(part * part) / (total.cast("double") * total.cast("double"))).alias("concentration_index"),
+        )
+    )

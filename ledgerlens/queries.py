@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import uuid
 
-from ledgerlens.operators import cashback, generate, quality
+from ledgerlens.operators import cashback, generate, profiling, quality
 from ledgerlens.plans import budgets
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources import catalog, csv_files, exports, tables
+from ledgerlens.sources import catalog, csv_files, export_calendar, exports, tables
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,6 +442,34 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.unionByName(ledger)
 
 
+def category_year_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_year_month_view(_ledger(spark, data_dir))
+
+
+def mode_month_totals_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mode_month_totals_view(_ledger(spark, data_dir))
+
+
+def category_mode_matrix_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_mode_matrix_view(_ledger(spark, data_dir))
+
+
+def category_daily_totals_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_daily_totals_view(_ledger(spark, data_dir))
+
+
+def description_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.description_spend_concentration(_ledger(spark, data_dir))
+
+
+def category_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.category_box_fliers(_ledger(spark, data_dir))
+
+
+def budget_variance_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.budget_variance_density(_tracker(spark, data_dir))
+
+
 # --- cashback and vocabulary checks ------------------------------------------------
 
 
@@ -490,7 +518,25 @@ def _scratch(spark: SparkSession, kind: str) -> str:
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.load_csv_exports(tables.expense_exports(spark, data_dir))
+    """Load the newest exports into a new partitioned table; its rows with their line_id."""
+    folder = _scratch(spark, "tables")
+    table = f"exports_{uuid.uuid4().hex[:12]}"
+    exports.load_exports_into_table(
+        tables.expense_exports(spark, data_dir),
+        table,
+        database="ledgerlens",
+        location=f"{folder}/{table}",
+        database_location=f"{folder}/ledgerlens.db",
+    )
+    return catalog.read_ledger_table(spark, table, "ledgerlens").drop("year_month")
+
+
+def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_calendar.missing_exports(tables.expense_exports(spark, data_dir))
+
+
+def export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_calendar.export_lag(tables.expense_exports(spark, data_dir))
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

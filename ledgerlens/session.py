@@ -7,14 +7,11 @@ broadcast conversion from measured sizes), UTC dates and Arrow transfer.
 Jobs that must freeze an intermediate result (for instance the range
 partitioning behind exact quantiles) cut lineage with a reliable
 `checkpoint()` into the folder the cluster names in `spark.checkpoint.dir`.
-That folder must be shared storage on a cluster; only a local-mode session,
-which has no other machine to share with, falls back to a scratch folder.
+Without that setting the folder lies in the warehouse, which is shared too.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,27 +45,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
     It comes from `SparkContext.setCheckpointDir` or from the
-    `spark.checkpoint.dir` setting. A cluster session without either raises a
-    clear error; only a local-mode session falls back to a scratch folder.
+    `spark.checkpoint.dir` setting. Without either it lies in the session's
+    warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # scratch folder is as reliable as the session itself.
-        local = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
-        sc.setCheckpointDir(local)
-        return local
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to shared storage "
-        "(or call SparkContext.setCheckpointDir) before running this job."
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def freeze(df: DataFrame) -> DataFrame:

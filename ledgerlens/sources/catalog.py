@@ -5,7 +5,8 @@ of the date, NULL for a NULL date) as its partition column. Loading in
 `overwrite` mode replaces only the year_month partitions present in the input
 (dynamic partition overwrite), so reloading a month replaces it instead of
 adding it twice, and a load that is stopped and rerun ends with the same
-table. `append` mode adds rows.
+table. `append` mode adds rows. `replace` mode makes the input the table's whole
+content, so months that it lacks go.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ledgerlens.schema import LEDGER_COLUMNS
 
 LEDGER_TABLE_DDL = """
   date DATE, category STRING, payment_mode STRING, description STRING,
-  amount_paid DECIMAL(12,2), cashback DECIMAL(12,2), month STRING, year_month STRING
+  amount_paid DECIMAL(12,2), cashback DECIMAL(12,2), month STRING
 """
 
 
@@ -32,6 +33,7 @@ def create_ledger_table(
     database: str | None = None,
     location: str | None = None,
     database_location: str | None = None,
+    with_line_id: bool = False,
 ) -> str:
     """Create the database and the partitioned ledger table when absent."""
     if database:
@@ -39,16 +41,18 @@ def create_ledger_table(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = qualified(table, database)
     where = f" LOCATION '{location}'" if location else ""
+    line_id = ", line_id BIGINT" if with_line_id else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({LEDGER_TABLE_DDL}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({LEDGER_TABLE_DDL}{line_id}, year_month STRING) USING parquet "
         f"PARTITIONED BY (year_month){where}"
     )
     return name
 
 
 def with_partition(ledger: DataFrame) -> DataFrame:
-    """The seven ledger columns plus their year_month partition value."""
-    return ledger.select(*LEDGER_COLUMNS, year_month("date").alias("year_month"))
+    """The seven ledger columns, line_id if there is one, and their year_month partition value."""
+    line_id = ["line_id"] if "line_id" in ledger.columns else []
+    return ledger.select(*LEDGER_COLUMNS, *line_id, year_month("date").alias("year_month"))
 
 
 def write_ledger_table(
@@ -62,19 +66,19 @@ def write_ledger_table(
     """Load ledger rows into the partitioned table, creating it when absent.
 
     `overwrite` replaces only the partitions present in `ledger`; `append`
-    adds rows. Rows are clustered by partition before writing so each task
-    writes few files per partition.
+    adds rows; `replace` replaces the whole table. Rows are first brought together by
+    month, large months in several parts, so each month gets few files.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError("mode must be 'overwrite' or 'append'")
+    if mode not in ("overwrite", "append", "replace"):
+        raise ValueError("mode must be 'overwrite', 'append' or 'replace'")
     spark = ledger.sparkSession
-    name = create_ledger_table(spark, table, database, location, database_location)
-    rows = with_partition(ledger).sortWithinPartitions("year_month")
+    name = create_ledger_table(spark, table, database, location, database_location, "line_id" in ledger.columns)
+    rows = with_partition(ledger).hint("rebalance", "year_month")
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, "static" if mode == "replace" else "dynamic")
     try:
-        rows.write.insertInto(name, overwrite=(mode == "overwrite"))
+        rows.write.insertInto(name, overwrite=(mode != "append"))
     finally:
         spark.conf.set(key, previous)
     return name
@@ -85,11 +89,6 @@ def read_ledger_table(spark: SparkSession, table: str, database: str | None = No
     return spark.table(qualified(table, database))
 
 
-def month_partition_filter(start: str, end: str):
-    """Predicate on the partition column for months `start`..`end` (yyyy-MM)."""
-    return F.col("year_month").between(start, end)
-
-
 LOAD_LEDGER_TABLE_SQL = """
 SELECT *, strftime(date, '%Y-%m') AS year_month FROM expenses
 """

@@ -251,17 +251,15 @@ def load_exports_into_table(
     location: str | None = None,
     database_location: str | None = None,
 ) -> DataFrame:
-    """Load the newest exports' valid rows into a catalog table partitioned by year_month.
+    """Make the newest exports' valid rows, with their line_id, the content of a table partitioned by year_month.
 
-    Rows are recomputed from the export lines and only the year_month
-    partitions present are overwritten, so a rerun or a restart after a failure
-    ends with the same table, with no row twice and no replaced export left.
-    Returns the quarantined lines of the same exports.
+    `lines` holds all export lines so far. The table is replaced as a whole, so a rerun or a
+    restart after a failure ends with the same rows, none twice, and a month that only a replaced
+    export had is gone. Returns the quarantined lines of the same exports.
     """
     parsed = parsed_lines(newest_export_lines(lines))
-    rows = valid_rows(parsed).drop("line_id")
     write_ledger_table(
-        rows, table, mode="overwrite", database=database, location=location,
+        valid_rows(parsed), table, mode="replace", database=database, location=location,
         database_location=database_location,
     )
     return parsed.where(F.col("reason").isNotNull()).select(

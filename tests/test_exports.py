@@ -115,3 +115,37 @@ def test_load_into_table_is_idempotent(spark, scratch_dir):
     table = read_ledger_table(spark, "export_load", "ledger_exports_test")
     got = sorted((r.description, r.year_month) for r in table.collect())
     assert got == [("a", "2023-01"), ("b", "2022-12")]
+
+
+def test_a_very_long_quoted_field_loads(spark):
+    text = 'x""' * 50_000
+    rows = exports.load_csv_exports(_made_up(spark, [f'2023-01-31,Food,UPI,"{text}",1.00,0.05,January'])).collect()
+    assert [r.description for r in rows] == [text.replace('""', '"')]
+
+
+def test_a_month_that_only_a_replaced_export_had_goes(spark, scratch_dir):
+    place = dict(database="ledger_replace_test", database_location=f"{scratch_dir}/db")
+    old = _made_up(spark, ["2023-01-31,Food,UPI,a,1.00,0.05,January", "2022-12-30,Food,UPI,late,2.00,0.10,January"])
+    new = _made_up(spark, ["2023-01-31,Food,UPI,a,1.50,0.05,January"]).selectExpr(
+        "line_id + 1000 AS line_id", "export_id + 1 AS export_id", "file_path", "exported_at + INTERVAL 1 DAY AS exported_at", "line_no", "line"
+    )
+    for lines in (old, old.unionByName(new), old.unionByName(new)):
+        exports.load_exports_into_table(lines, "replaced", **place)
+    got = read_ledger_table(spark, "replaced", "ledger_replace_test").collect()
+    assert [(r.description, str(r.amount_paid), r.year_month) for r in got] == [("a", "1.50", "2023-01")]
+
+
+def test_export_months_by_hand(spark):
+    import datetime as dt
+
+    from ledgerlens.sources.export_calendar import export_lag, missing_exports
+
+    files = [("l/January_2023.csv", 3), ("l/April_2023.csv", 5), ("March_2023.csv", 1), ("m/May_2023.csv", 31), ("m/notes.csv", 1), ("m/may_2023.csv", 1)]
+    rows = [(path, i, dt.datetime(2023, 5, day, 23), k, "x") for i, (path, day) in enumerate(files) for k in (1, 2)]
+    lines = spark.createDataFrame(rows, "file_path string, export_id long, exported_at timestamp_ntz, line_no int, line string")
+    assert {(r.ledger, r.missing_month) for r in missing_exports(lines).collect()} == {
+        ("l", "2023-02"), ("l", "2023-03"), ("l", "2023-05"), ("", "2023-04"), ("", "2023-05"),
+    }
+    lag = {r.file_path: (r.month_end, r.lag_days) for r in export_lag(lines).collect()}
+    assert lag["l/April_2023.csv"] == (dt.date(2023, 4, 30), 5) and lag["m/May_2023.csv"] == (dt.date(2023, 5, 31), 0)
+    assert lag["m/may_2023.csv"] == (None, None) and len(lag) == 6

@@ -36,8 +36,8 @@ def test_csv_round_trip_and_rerun(spark, odd_dir, scratch_dir):
     assert sorted(os.listdir(folder)) == first
     again = csv_files.read_monthly_csv(spark, folder)
     assert again.where("date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'").count() == 3
-    part = [f for f in os.listdir(os.path.join(folder, "file_name=January_2023.csv")) if f.endswith(".csv")][0]
-    with open(os.path.join(folder, "file_name=January_2023.csv", part), encoding="utf-8") as fh:
+    part = [f for f in os.listdir(os.path.join(folder, "January_2023.csv")) if f.endswith(".csv")][0]
+    with open(os.path.join(folder, "January_2023.csv", part), encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") == "Date,Category,Payment Mode,Description,Amount Paid,Cashback,Month"
 
 
@@ -117,3 +117,22 @@ def test_month_predicates_partition_a_ledger(spark, small_dir):
     lo, hi = ledger.agg(F.min("date"), F.max("date")).first()
     counts = [ledger.where(p).count() for p in month_predicates("date", lo, hi)]
     assert sum(counts) == ledger.count()
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch_dir):
+    from ledgerlens.schema import LEDGER_SCHEMA
+
+    # Made-up texts that CSV files easily lose.
+    texts = ['two\nlines', 'say "hi", twice', "", None, " spaces ", "\r\n", '"', "a,b\n\n"]
+    rows = [(None, "Food", text, text, None, None, "January") for text in texts]
+    csv_files.export_monthly_csv(spark.createDataFrame(rows, LEDGER_SCHEMA), scratch_dir + "/csv")
+    assert _sorted(csv_files.read_monthly_csv(spark, scratch_dir + "/csv").collect()) == _sorted(rows)
+
+
+def test_small_months_get_one_file_each(spark, small_dir, scratch_dir):
+    ledger = tables.expenses(spark, small_dir).repartition(16)
+    place = scratch_dir + "/table"
+    catalog.write_ledger_table(ledger, "few_files", database="ledger_files_test", location=place, database_location=scratch_dir + "/db")
+    files = [name for _, _, names in os.walk(place) for name in names if name.endswith(".parquet")]
+    months = catalog.read_ledger_table(spark, "few_files", "ledger_files_test").select("year_month").distinct().count()
+    assert len(files) <= months + 2

@@ -49,18 +49,56 @@ def test_report_matches_sql(spark, request, folder, name, sql, ordered):
     assert_same_rows(got, duck_rows(data_dir, sql), ordered=ordered)
 
 
-def test_views_are_wide(spark, small_dir):
-    from ledgerlens.sources import tables
-
-    ledger = tables.expenses(spark, small_dir)
-    view = R.category_month_view(ledger)
-    assert view.columns == ["category"] + [str(m) for m in range(1, 13)]
-    grid = R.category_month_matrix(ledger).where("month IS NOT NULL")
-    grid_total = grid.agg({"total_spent": "sum"}).first()[0]
-    wide_total = sum(sum(r[1:]) for r in view.collect())
-    assert wide_total == grid_total
-    modes = R.category_mode_view(ledger, ["UPI", "Online", "Cash", "CardTransaction", "Netbanking"])
-    assert modes.columns == ["category", "UPI", "Online", "Cash", "CardTransaction", "Netbanking"]
+def _ledger_rows(spark, rows):
+    from decimal import Decimal
+
+    from ledgerlens.schema import LEDGER_SCHEMA
+
+    filled = [(d, c, m, text, None if x is None else Decimal(x), Decimal(0), "January") for d, c, m, text, x in rows]
+    return spark.createDataFrame(filled, LEDGER_SCHEMA)
+
+
+def test_wide_views_keep_every_amount(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    # Made-up transactions.
+    day, later = dt.date(2023, 2, 1), dt.date(2023, 10, 3)
+    ledger = _ledger_rows(spark, [
+        (day, "Food", "UPI", "a", "1.10"), (day, "Food", "UPI", "a", "1.10"), (day, "food", "Cash", "b", "2.00"),
+        (later, None, "Wallet", "c", "4.00"), (None, "Food", None, "d", "8.00"), (later, "Travel", "UPI", "e", None),
+    ])
+    months = {r.category: r for r in R.category_month_view(ledger).collect()}
+    assert (months["Food"]["2"], months["Food"]["undated"], months["food"]["2"]) == (D("2.20"), D("8.00"), D("2.00"))
+    got = R.category_year_month_view(ledger).collect()
+    assert [(r.year_month, r.Food, r.Travel, r.other) for r in got] == [
+        (None, D("8.00"), None, None), ("2023-2", D("2.20"), None, D("2.00")), ("2023-10", None, None, D("4.00")),
+    ]
+    assert [(r.month, r.UPI, r.Cash, r.other) for r in R.mode_month_totals_view(ledger).collect()] == [
+        (None, None, None, D("8.00")), (2, D("2.20"), D("2.00"), None), (10, None, None, D("4.00")),
+    ]
+    assert {r.category: (r.UPI, r.other) for r in R.category_mode_matrix_view(ledger).collect()} == {
+        None: (None, D("4.00")), "Food": (D("2.20"), D("8.00")), "food": (None, None), "Travel": (None, None),
+    }
+    assert [r.spending_date for r in R.category_daily_totals_view(ledger).collect()] == [None, day, later]
+
+
+def test_spending_concentration_by_hand(spark):
+    rows = [(None, "Food", "UPI", name, x) for name, x in [("a", "6"), ("b", "3"), ("c", "1"), ("d", "-5"), (None, "0")]]
+    got = {r.category: tuple(r)[1:] for r in R.description_spend_concentration(_ledger_rows(spark, rows + [(None, "Gifts", "UPI", "x", "-1")]), k=1).collect()}
+    assert got["Food"][:2] == (3, 10) and abs(got["Food"][2] - 0.6) < 1e-12 and abs(got["Food"][3] - 0.46) < 1e-12
+    assert got["Gifts"] == (0, None, None, None)
+
+
+def test_points_beyond_a_categorys_box(spark):
+    from decimal import Decimal as D
+
+    from ledgerlens.operators.profiling import category_box_fliers
+
+    # Quartiles 2 and 4 give the fences -1 and 7, which are no points themselves.
+    rows = [(None, "Food", "UPI", "x", x) for x in ("-1", "2", "3", "4", "7", "7.01", "2", "4", "3")]
+    ledger = _ledger_rows(spark, rows + [(None, "Flat", "UPI", "x", "5")] * 4)
+    assert [(r.category, r.amount_paid) for r in category_box_fliers(ledger).collect()] == [("Food", D("7.01"))]
 
 
 def test_iso_weeks_cross_year_ends(spark):
