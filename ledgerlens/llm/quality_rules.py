@@ -31,7 +31,7 @@ RULES = (
     ("too_short", "n_words < 20"),
     ("repeats_itself", "100 * n_repeat_words > 30 * n_words"),
     ("many_symbols", "10 * n_symbols > n_words"),
-    ("repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
+    ("repeated_lines", "2 * n_dup_lines > n_lines"),
     ("shouting", "100 * n_capitals > 35 * word_chars"),
     ("many_marks", "2 * n_marks > n_words"),
     ("odd_word_length", "word_chars > 20 * n_words"),
