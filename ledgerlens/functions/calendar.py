@@ -59,12 +59,6 @@ def year_month(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy-MM")
 
 
-def unpadded_year_month(year: Column | str, month: Column | str) -> Column:
-    """`2023-1` style label; NULL when the year is NULL."""
-    y, m = _col(year), _col(month)
-    return F.when(y.isNotNull(), F.concat(y.cast("string"), F.lit("-"), m.cast("string")))
-
-
 def in_year(d: Column | str, year: int) -> Column:
     """Dates within one calendar year, written as a range so Parquet can prune."""
     return _col(d).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))

@@ -44,11 +44,6 @@ def field_texts(fields: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def field_text(fields: Column, i: int) -> Column:
-    """Field `i` (0-based) as written, quotes removed; NULL when empty or absent."""
-    return unquote(F.try_element_at(fields, F.lit(i + 1)))
-
-
 def is_iso_date(text: Column) -> Column:
     """yyyy-MM-dd naming a real calendar day."""
     return F.coalesce(text.rlike(_ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))

@@ -475,7 +475,7 @@ def category_box_fliers(df: DataFrame, key: str = "category", value: str = "amou
 # --- distributions -------------------------------------------------------------------------
 
 
-def _bin_plan(values: DataFrame) -> DataFrame:
+def _bin_plan(values: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Per column: n, min, max, the automatic bin count k and the bin width.
 
     width = min(max(2*IQR*n^(-1/3), R/(2*sqrt(n))), R/(log2(n)+1)) and
@@ -484,7 +484,10 @@ def _bin_plan(values: DataFrame) -> DataFrame:
     basic = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
-    quart = exact_quantiles(values, ["column_name"], "value", (0.25, 0.75), ["q25", "q75"]).drop("n")
+    if quartiles is None:
+        quart = exact_quantiles(values, ["column_name"], "value", (0.25, 0.75), ["q25", "q75"]).drop("n")
+    else:
+        quart = quartiles.select("column_name", F.col("q1").alias("q25"), F.col("q3").alias("q75"))
     plan = basic.join(F.broadcast(quart), "column_name")
     r = F.col("hi") - F.col("lo")
     n = F.col("n").cast("double")
@@ -501,15 +504,15 @@ def _edge(i: Column) -> Column:
     return F.when(i >= F.col("k"), F.col("hi")).otherwise(i * F.col("step") + F.col("lo"))
 
 
-def histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Equal-width bins of each column with the automatic bin-count rule.
 
     Every bin is listed, empty ones with count 0; bins are closed on the left
     and the last also holds the maximum. Values are counted per distinct value
-    before being placed in bins.
+    before being placed in bins. `quartiles` are those of `column_quartiles`, if the caller has them.
     """
     values = long_measures(df, cols)
-    plan = freeze(_bin_plan(values))
+    plan = freeze(_bin_plan(values, quartiles))
     distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
     placed = distinct.join(F.broadcast(plan), "column_name")
     v = F.col("value")
@@ -546,12 +549,16 @@ def histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+# exp(-u * u / 2) is 0 in double precision for every u beyond this.
+KERNEL_REACH = 39.0
+
+
 def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each column on evenly spaced points.
 
     Bandwidth is Scott's rule, h = s * n^(-1/5) with the sample deviation s.
-    Each distinct value is counted once and weighted by its count, then fanned
-    out to the grid points; a column with fewer than 2 values or s = 0 has no rows.
+    Each distinct value is counted once, weighted by its count, and added to the points
+    within KERNEL_REACH bandwidths, beyond which it adds exactly 0. A column with fewer than 2 values or s = 0 has no rows.
     """
     values = long_measures(df, cols)
     stats = values.groupBy("column_name").agg(
@@ -560,33 +567,32 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> Data
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
     )
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    stats = freeze(
+        stats.where((F.col("n") >= 2) & (F.col("s") > 0))
+        .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+        .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
     )
     distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    fanned = distinct.join(F.broadcast(stats), "column_name").select(
-        "column_name",
-        "value",
-        "_c",
-        "n",
-        "h",
-        "lo",
-        "hi",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    )
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.lit(0), F.floor((F.col("value") - reach - F.col("lo")) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.ceil((F.col("value") + reach - F.col("lo")) / F.col("step")))
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
     u = (x - F.col("value")) / F.col("h")
-    kernel = F.col("_c") * F.exp(F.lit(-0.5) * u * u)
+    sums = (
+        distinct.join(F.broadcast(stats), "column_name")
+        .withColumn("point", F.explode(F.sequence(first, last)))
+        .groupBy("column_name", "point")
+        .agg(F.sum(F.col("_c") * F.exp(F.lit(-0.5) * u * u)).alias("_s"))
+    )
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     return (
-        fanned.withColumn("x", x)
-        .groupBy("column_name", "point", "x", "n", "h")
-        .agg(F.sum(kernel).alias("_s"))
+        stats.withColumn("point", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))))
+        .join(sums, ["column_name", "point"], "left")
         .select(
             "column_name",
             F.col("point").cast("int").alias("point"),
-            "x",
-            (F.col("_s") / norm).alias("density"),
+            x.alias("x"),
+            (F.coalesce("_s", F.lit(0.0)) / norm).alias("density"),
         )
         .orderBy("column_name", "point")
     )

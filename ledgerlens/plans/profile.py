@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators.quantiles import approximate_quantiles
-from ledgerlens.session import freeze
+from ledgerlens.session import freeze, stored
 
 MEASURES = ("amount", "budget")
 ROW_ID = "entry_id"
@@ -433,6 +433,7 @@ def profile(
 
 # Sections of the summary and their metrics: "num" metrics land in `value`,
 # "text" metrics in `text`.
+# A section with several rows per column names in _ITEMS the field that tells them apart.
 _SUMMARY_METRICS: dict[str, tuple[str | None, dict[str, str]]] = {
     "table_shape": (None, {"n_rows": "num", "n_columns": "num"}),
     "duplicate_count": (None, {"duplicates": "num", "rows_left": "num"}),
@@ -449,11 +450,21 @@ _SUMMARY_METRICS: dict[str, tuple[str | None, dict[str, str]]] = {
         "column_name",
         {m: "num" for m in ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_fliers")},
     ),
+    "value_counts": ("column_name", {"count": "num"}),
+    "histogram_bins": ("column_name", {"bin_start": "num", "bin_end": "num", "count": "num"}),
+    "density_curve": ("column_name", {"x": "num", "density": "num"}),
+    "correlation_matrix": ("column_a", {"correlation": "num", "n_pairs": "num"}),
+    "budget_variance_histogram": (None, {"bin_start": "num", "bin_end": "num", "count": "num"}),
+    "budget_variance_density": (None, {"x": "num", "density": "num"}),
+}
+_ITEMS = {
+    "value_counts": "value", "histogram_bins": "bin", "density_curve": "point", "correlation_matrix": "column_b",
+    "budget_variance_histogram": "bin", "budget_variance_density": "point",
 }
 
 
 def _long_cells(frame: DataFrame, table_name: str, section: str) -> DataFrame:
-    """One section frame as (table_name, section, column_name, metric, value, text) rows."""
+    """One section frame as (table_name, section, column_name, item, metric, value, text) rows."""
     key, metrics = _SUMMARY_METRICS[section]
     cells = F.array(
         *[
@@ -469,17 +480,18 @@ def _long_cells(frame: DataFrame, table_name: str, section: str) -> DataFrame:
         F.lit(table_name).alias("table_name"),
         F.lit(section).alias("section"),
         (F.col(key) if key else F.lit(None)).cast("string").alias("column_name"),
+        (F.col(_ITEMS[section]) if section in _ITEMS else F.lit(None)).cast("string").alias("item"),
         F.inline(cells),
     )
 
 
 def summary_sections(
-    df: DataFrame, measures: Sequence[str] | None = None, **_ignored
+    df: DataFrame, measures: Sequence[str] | None = None, actual: str | None = None, budget: str | None = None
 ) -> dict[str, DataFrame]:
-    """The scalar profile sections computed together, in few passes over the table.
+    """The profile sections computed together, in few passes over the table.
 
     1. The table is grouped on all its columns once, with each row's number
-       of copies, and frozen: it is the de-duplicated table, and weighting by
+       of copies, and stored by columns: it is the de-duplicated table, and weighting by
        the copies gives the raw row and missing-value counts.
     2. One aggregate over it (frozen, one row) holds the shape, missing and
        non-missing counts per column, and count, mean, deviations, min and max
@@ -488,14 +500,15 @@ def summary_sections(
     4. One pass over the measure values, joined to per-column fences and
        moments (one row per column, broadcast), counts whiskers, fliers and
        outliers.
-    Categorical summaries take one more pass (value counts per column).
+    5. Value counts, bins, density, correlation and, with `actual` and `budget`,
+       their difference each take a pass over the columns that they need.
     """
     cols = list(df.columns)
     numeric = P.numeric_columns(df)
     measures = list(measures) if measures is not None else numeric
     stat_cols = list(dict.fromkeys(numeric + measures))
     copies = "_ledgerlens_copies"
-    grouped = freeze(df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies)))
+    grouped = stored(df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies)))
     distinct = grouped.drop(copies)
     w = F.col(copies)
 
@@ -547,6 +560,7 @@ def summary_sections(
     categorical = P.categorical_columns(df)
     if categorical:
         sections["describe_categorical"] = P.describe_categorical(distinct, categorical)
+        sections["value_counts"] = P.value_counts(distinct, categorical)
     if not stat_cols:
         return sections
 
@@ -614,13 +628,20 @@ def summary_sections(
             .cast("bigint")
             .alias("n_fliers"),
         )
+        sections["histogram_bins"] = P.histogram(distinct, measures, quart)
+        sections["density_curve"] = P.density_curve(distinct, measures)
+        sections["correlation_matrix"] = P.correlation_matrix(distinct, measures)
+    if actual and budget:
+        sections["budget_variance_histogram"] = P.budget_variance_histogram(distinct, actual, budget)
+        sections["budget_variance_density"] = P.budget_variance_density(distinct, actual, budget)
     return sections
 
 
 def profile_summary(df: DataFrame, table_name: str, **options) -> DataFrame:
-    """The scalar sections of the profile flattened into one long table.
+    """The sections of the profile flattened into one long table.
 
-    Columns: table_name, section, column_name, metric, value (double), text.
+    Columns: table_name, section, column_name, item, metric, value (double), text. `item` says which value, bin,
+    point or other column a row of a section is about.
     The sections come from `summary_sections`, which reads the table a few
     times in all rather than once or more per section.
     """

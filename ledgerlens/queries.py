@@ -9,17 +9,20 @@ named query, with the defaults of that query. The logic lives in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import logging
 import uuid
 
-from ledgerlens.operators import cashback, generate, profiling, quality
-from ledgerlens.plans import budgets
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlens.operators import cashback, cleaning, generate, profiling, quality, suggestions
+from ledgerlens.plans import budgets, dashboard
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
 from ledgerlens.plans import reports as R
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources import catalog, csv_files, export_calendar, exports, tables
+from ledgerlens.sources import catalog, csv_files, export_calendar, export_reports, exports, tables
+
+log = logging.getLogger(__name__)
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,28 +423,17 @@ def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scalar sections of the profile of the budget tracker and of the ledger."""
-    tracker = P.profile_summary(
-        _tracker(spark, data_dir),
-        "budget_tracker",
-        measures=["amount", "budget"],
-        row_id="entry_id",
-        actual="amount",
-        budget="budget",
-        date_col="date",
-        key="category",
-    )
-    ledger = P.profile_summary(
-        _ledger(spark, data_dir),
-        "expenses",
-        measures=["amount_paid", "cashback"],
-        date_col="date",
-        actual="amount_paid",
-        key="category",
-    )
+    """The profile of the budget tracker and of the ledger as one long table."""
+    tracker = P.profile_summary(_tracker(spark, data_dir), "budget_tracker", measures=["amount", "budget"], actual="amount", budget="budget")
+    ledger = P.profile_summary(_ledger(spark, data_dir), "expenses", measures=["amount_paid", "cashback"])
     return tracker.unionByName(ledger)
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all dashboard reports in the database `ledgerlens_dashboard`; one row per report."""
+    return dashboard.refresh_dashboard(_ledger(spark, data_dir), "ledgerlens_dashboard", f"{checkpoint_dir(spark)}/dashboard")
+
+
 def category_year_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_year_month_view(_ledger(spark, data_dir))
 
@@ -509,6 +501,23 @@ def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_ledger(
+        _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir), tables.cashback_rates(spark, data_dir)
+    )
+
+
+def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested categories; how often such suggestions are right goes to the log."""
+    for row in category_suggestion_accuracy(spark, data_dir).collect():
+        log.info("suggested categories on rows kept out of learning: %s", row.asDict())
+    return suggestions.suggest_categories(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
+
+
+def category_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions.suggestion_accuracy(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
+
+
 # --- sources and sinks -----------------------------------------------------------------
 
 
@@ -539,6 +548,14 @@ def export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_calendar.export_lag(tables.expense_exports(spark, data_dir))
 
 
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_reports.export_changes(tables.expense_exports(spark, data_dir))
+
+
+def ledger_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_reports.ledger_statements(tables.expense_exports(spark, data_dir))
+
+
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.quarantine_export_lines(tables.expense_exports(spark, data_dir))
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.sources import exports
+from ledgerlens.sources import export_reports, exports
 from ledgerlens.sources.catalog import read_ledger_table
 from tests.compare import assert_same_rows, duck_rows
 
@@ -149,3 +149,32 @@ def test_export_months_by_hand(spark):
     lag = {r.file_path: (r.month_end, r.lag_days) for r in export_lag(lines).collect()}
     assert lag["l/April_2023.csv"] == (dt.date(2023, 4, 30), 5) and lag["m/May_2023.csv"] == (dt.date(2023, 5, 31), 0)
     assert lag["m/may_2023.csv"] == (None, None) and len(lag) == 6
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name", ["export_changes", "ledger_statements"])
+def test_export_reports_match_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    got = getattr(export_reports, name)(_lines(spark, data_dir)).collect()
+    assert_same_rows(got, duck_rows(data_dir, getattr(export_reports, name.upper() + "_SQL")))
+
+
+def test_a_corrected_amount_shows_as_two_changes(spark):
+    lines = _made_up(spark, ["2023-01-05,Food,UPI,Old,2.00,0.05,January", "bad line"])
+    got = {(str(r.amount_paid), r.previous_export_id, r.export_id, r.copies_change) for r in export_reports.export_changes(lines).collect()}
+    assert got == {("1.00", 1, 2, -1), ("2.00", 1, 2, 1)}
+    emptied = export_reports.export_changes(_made_up(spark, [])).collect()
+    assert [(str(r.amount_paid), r.copies_change) for r in emptied] == [("1.00", -1)]
+
+
+def test_statement_of_a_ledger_by_hand(spark):
+    lines = _made_up(
+        spark,
+        ["2023-01-31,Food,UPI,a,5.00,0.10,January", "2023-01-30,Bills,UPI,b,5.00,0,January", "2023-02-01,,UPI,c,9.00,0,January", "2023-02-01,Food,UPI,d,-1.00,0,January", "2022-12-31,Food,UPI,e,2.00,0,January"],
+    )
+    got = [tuple(map(str, r)) for r in export_reports.ledger_statements(lines).orderBy("year_month").collect()]
+    assert got == [
+        ("", "2022-12", "1", "2.00", "0.00", "Food", "2.00"),
+        ("", "2023-01", "2", "10.00", "0.10", "Bills", "10.00"),
+        ("", "2023-02", "2", "8.00", "0.00", "None", "18.00"),
+    ]

@@ -141,3 +141,30 @@ def test_fused_summary_equals_sections(spark, request, folder):
         for p in parts[1:]:
             expected = expected.unionByName(p)
         assert_same_rows(got, expected.collect())
+
+
+def test_profile_has_all_sections(spark):
+    # Made-up tracker: one repeated row and a missing budget.
+    rows = [("Food", 10.0, 8.0), ("Food", 10.0, 8.0), ("Food", 20.0, 25.0), ("Bills", 30.0, 27.0), ("Bills", 40.0, None)]
+    df = spark.createDataFrame(rows, "category string, amount double, budget double")
+    cells = {(r.section, r.column_name, r.item, r.metric): r.value for r in PP.profile_summary(df, "t", actual="amount", budget="budget").collect()}
+    assert {section for section, *_ in cells} == set(PP._SUMMARY_METRICS)
+    assert cells["duplicate_count", None, None, "duplicates"] == 1
+    assert cells["value_counts", "category", "Food", "count"] == 2
+    bins = [value for (section, column, _, metric), value in cells.items() if (section, column, metric) == ("histogram_bins", "amount", "count")]
+    assert sum(bins) == 4
+    assert math.isclose(cells["correlation_matrix", "amount", "budget", "correlation"], np.corrcoef([10, 20, 30], [8, 25, 27])[0, 1])
+    gaps = [value for (section, _, _, metric), value in cells.items() if (section, metric) == ("budget_variance_histogram", "count")]
+    assert sum(gaps) == 3 and cells["budget_variance_histogram", None, "0", "bin_start"] == -5
+    assert cells["density_curve", "amount", "0", "x"] == 10 and cells["budget_variance_density", None, "199", "x"] == 3
+
+
+def test_density_far_from_all_values_is_zero(spark):
+    # A lone outlier leaves a wide gap without any value.
+    values = [float(i % 7) for i in range(20000)] + [1e6]
+    got = P.density_curve(spark.createDataFrame([(v,) for v in values], "v double"), ["v"]).collect()
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    x = np.linspace(0, 1e6, 200)
+    want = np.exp(-0.5 * ((x[:, None] - np.array(values)) / h) ** 2).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert [r.point for r in got] == list(range(200)) and np.allclose([r.density for r in got], want, rtol=1e-9, atol=0)
+    assert got[100].density == 0
