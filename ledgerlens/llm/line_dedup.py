@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import bitmaps
 from ledgerlens.llm import words as W
-from ledgerlens.llm.storage import document_key, stored
+from ledgerlens.llm.keys import document_key
+from ledgerlens.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.storage import document_key, stored
+from ledgerlens.llm.keys import document_key
 from ledgerlens.llm.words import LOWER
+from ledgerlens.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
