@@ -12,6 +12,7 @@ text then combine those of the words that cost least to change.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 import math
@@ -246,6 +247,17 @@ class Segmenter:
         return [(score + lost, edits) for lost, edits in ranked[: self.n - 1]]
 
 
+@functools.lru_cache(maxsize=1)
+def _segmenter(path: str, n: int) -> Segmenter:
+    """A worker keeps its segmenter, and the words that it remembers, from task to task."""
+    return Segmenter(path, n)
+
+
+@functools.lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
 def _runs(column: pa.Array) -> Iterator[list[str]]:
     run, size = [], 0
     for text in column:
@@ -267,7 +279,7 @@ def encode(text: Column, path: str, n: int = N_BEST) -> Column:
 
     @F.arrow_udf(SCHEMA)
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(path, n)
+        segmenter = _segmenter(path, n)
         edit = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
         for column in columns:
@@ -284,7 +296,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(path)
+        vocabulary = _vocabulary(path)
         for column in columns:
             yield pa.array([None if x.as_py() is None else vocabulary.decode(x.values.to_numpy().tolist()) for x in column], pa.string())
 
