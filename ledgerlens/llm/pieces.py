@@ -204,7 +204,7 @@ class Vocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The text of these ids; the space before the first word is none of it."""
-        return b"".join([self.text[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def _word_pattern(pieces: list[str]) -> str:
@@ -213,51 +213,49 @@ def _word_pattern(pieces: list[str]) -> str:
     return "|".join([f"[{alone}]"] * bool(alone) + [f" *[^ {alone}]+", " +"])
 
 
+@functools.lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    """A worker reads the vocabulary once and keeps it from task to task."""
+    return Vocabulary(path)
+
+
 class Segmenter:
     """n-best segmentation of whole texts, remembering words between them."""
 
     def __init__(self, path: str, n: int) -> None:
-        self.vocabulary, self.n = Vocabulary(path), n
+        self.vocabulary, self.n = _vocabulary(path), n
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.ranked: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def segment(self, texts: list[str]) -> Iterator[tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
         """Per text the best ids (as bytes), their score, and the next n - 1 segmentations as edits of the best."""
         split = [self.vocabulary.words.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.ranked.clear()
         self.known.update(self.vocabulary.best_of(sorted(set().union(*split).difference(self.known))))
         for words in split:
-            best = [self.known[word] for word in words]
-            score = math.fsum([x[1] for x in best])
-            yield b"".join([x[0] for x in best]), score, self._alternatives(words, best, score)
+            ids, scores, losses = zip(*map(self.known.__getitem__, words)) if words else ((), (), ())
+            score = math.fsum(scores)
+            yield b"".join(ids), score, self._alternatives(words, ids, losses, score)
 
-    def _alternatives(self, words: list[str], best: list[tuple[bytes, float, float]], score: float) -> list:
+    def _alternatives(self, words: list[str], best: tuple[bytes, ...], losses: tuple[float, ...], score: float) -> list:
         """None of the n best changes a word beyond the n - 1 that cost least to change, so these are combined."""
-        loss = np.fromiter((x[2] for x in best), dtype=float, count=len(best))
-        cheap = sorted(np.argsort(loss, kind="stable")[: self.n - 1].tolist())
+        cheap = sorted(np.argsort(np.array(losses), kind="stable")[: self.n - 1].tolist())
         choices = []
         for i in cheap:
-            at = sum(len(x[0]) for x in best[:i]) // 4
-            paths = self.vocabulary.n_best(words[i], self.n)
-            own = tuple(np.frombuffer(best[i][0], dtype=np.int32).tolist())
-            others = [(s - best[i][1], (at, len(own), list(ids))) for s, ids in paths if ids != own]
+            at = sum(map(len, best[:i])) // 4
+            if words[i] not in self.ranked:
+                self.ranked[words[i]] = self.vocabulary.n_best(words[i], self.n)
+            own = tuple(np.frombuffer(best[i], dtype=np.int32).tolist())
+            top = self.known[words[i]][1]
+            others = [(s - top, (at, len(own), list(ids))) for s, ids in self.ranked[words[i]] if ids != own]
             choices.append([(0.0, None), *others])
         combined = [(sum(c[0] for c in pick), [c[1] for c in pick if c[1]]) for pick in itertools.product(*choices)]
         ranked = sorted((c for c in combined if c[1]), key=lambda c: (-c[0], c[1]))
         return [(score + lost, edits) for lost, edits in ranked[: self.n - 1]]
 
 
-@functools.lru_cache(maxsize=1)
-def _segmenter(path: str, n: int) -> Segmenter:
-    """A worker keeps its segmenter, and the words that it remembers, from task to task."""
-    return Segmenter(path, n)
-
-
-@functools.lru_cache(maxsize=1)
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
-
-
 def _runs(column: pa.Array) -> Iterator[list[str]]:
     run, size = [], 0
     for text in column:
@@ -279,7 +277,7 @@ def encode(text: Column, path: str, n: int = N_BEST) -> Column:
 
     @F.arrow_udf(SCHEMA)
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = _segmenter(path, n)
+        segmenter = Segmenter(path, n)
         edit = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
         for column in columns:
@@ -298,6 +296,6 @@ def decode(ids: Column, path: str) -> Column:
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(path)
         for column in columns:
-            yield pa.array([None if x.as_py() is None else vocabulary.decode(x.values.to_numpy().tolist()) for x in column], pa.string())
+            yield pa.array([vocabulary.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.string())
 
     return decoded(ids)
