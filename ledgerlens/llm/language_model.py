@@ -25,8 +25,6 @@ from ledgerlens.session import stored
 FILTER_BITS = 1 << 28
 PART_BITS = 1 << 18
 PROBES = 3
-#: Pairs seen less often are no evidence.
-MIN_PAIR_COUNT = 2
 #: Weight of the pair's own frequency against that of the single word.
 PAIR_WEIGHT = 0.1
 #: Exact counts of at most so many frequent words are sent to every worker; the others are joined.
@@ -51,7 +49,7 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """gram (even: a word, odd: a pair) and count over all rows of the column `text`; rare pairs are left out."""
+    """gram (even: a word, odd: a pair) and count over all rows of the column `text`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,8 +59,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                     gram, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"gram": gram.view(np.int64), "count": counts})
 
-    counted = texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    return stored(counted.where((F.col("gram").bitwiseAND(F.lit(1)) == 0) | (F.col("count") >= MIN_PAIR_COUNT)))
+    return stored(texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count")))
 
 
 def _level(count: Column) -> Column:

@@ -104,6 +104,14 @@ def test_base_scores_are_exact_and_the_model_learns(spark, monkeypatch):
     assert {x.model.base_score for x in language_model.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_a_pair_seen_once_counts_for_more_than_none(spark):
+    rows = [(i, f"{a} {b}") for i, (a, b) in enumerate(zip("abcdefgh", "stuvwxyz"))]
+    held = [(100, "a s"), (101, "a t")]
+    docs = spark.createDataFrame(rows + held, "doc_id long, text string")
+    score = {x.doc_id: x.model.score for x in language_model.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 0.1
+
+
 def test_filter_reads_back_every_level():
     grams = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64))
     levels = np.arange(len(grams)) % 9 + 1
