@@ -4,7 +4,10 @@ Counts of words and neighbouring pairs are gathered over the whole training corp
 level j stands for counts from 2^(j-1). A gram of level j is put into the filter j times, once with
 each number up to j. To read its count, a worker asks for 1, 2, 3, ... until the answer is no. The filter is
 sent to every worker, so its size has a fixed limit. If more grams come than it holds at half its bits set, the
-rarest levels stay out, and smoothing covers them as it does unseen ones.
+lowest levels stay out, and a join with the stored counts finds them.
+
+The score of a text is a sum: what its single words give, and for each known pair what the pair adds to that.
+So pairs can be looked up in either place, in any order.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ COMMON_WORDS = 1 << 18
 #: The token that ends every text, and stands before its first word.
 END = np.uint64(0x6C62272E07BB0142)
 _COUNT_BLOCK = 8 << 20
+#: A pair to join, the hashes of its words if their levels aren't told yet, and these levels.
+LOW = "gram: long, word: long, before: long, word_level: byte, before_level: byte"
 
 
 def _tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +88,13 @@ def _bits(grams: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Filter(NamedTuple):
-    """Rows of `parts` hold one bit per position."""
+    """Rows of `parts` hold one bit per position. Grams below the level `lowest` aren't in it."""
 
     parts: np.ndarray
+    lowest: int = 1
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """Each gram's level, 0 if unknown: membership is asked for one level after the other."""
+        """Each gram's level, 0 if it isn't held: membership is asked for one level after the other."""
         found = np.zeros(len(grams), dtype=np.int64)
         part = (grams >> np.uint64(40)) % np.uint64(len(self.parts))
         left, level = np.arange(len(grams)), 1
@@ -99,6 +105,7 @@ class Filter(NamedTuple):
             left = left[held]
             found[left] = level
             level += 1
+        found[found < self.lowest] = 0
         return found
 
 
@@ -108,14 +115,20 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.sqrt(low * (2 * low - 1)), 0.0)
 
 
+def _middle(level: Column) -> Column:
+    """`counts_of` for a column of levels from 1."""
+    low = F.pow(F.lit(2.0), level - 1)
+    return F.sqrt(low * (2 * low - 1))
+
+
 def build_filter(grams: DataFrame) -> Filter:
-    """The filter of all counted grams. Its size follows their number, up to FILTER_BITS."""
+    """The filter of the counted grams, whole levels from the highest down. Its size follows their number, up to FILTER_BITS."""
     level = _level(F.col("count"))
     sizes = {x["level"]: x["level"] * x["count"] for x in grams.groupBy(level.alias("level")).count().collect()}
     room = math.log(2) / PROBES
     lowest = _lowest_level(sizes, FILTER_BITS * room)
     entries = sum(n for of, n in sizes.items() if of >= lowest)
-    parts = min(FILTER_BITS // PART_BITS, 1 << max(0, math.ceil(math.log2(max(entries, 1) / room / PART_BITS))))
+    parts = 1 << max(0, math.ceil(math.log2(max(entries, 1) / room / PART_BITS)))
 
     def fill(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         gram, levels = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
@@ -131,7 +144,7 @@ def build_filter(grams: DataFrame) -> Filter:
     bits = np.zeros((parts, PART_BITS // 8), dtype=np.uint8)
     for at, row in zip(filled["part"].to_pylist(), filled["bits"].to_pylist()):
         bits[at] = np.frombuffer(row, dtype=np.uint8)
-    return Filter(bits)
+    return Filter(bits, lowest)
 
 
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -144,22 +157,45 @@ def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return gram[order], count[order]
 
 
+def _joined_pairs(low: DataFrame, grams: DataFrame, lowest: int, total: int) -> DataFrame:
+    """_row and _score, what each known pair of `low` adds: pairs that the filter doesn't hold.
+
+    A word whose level the worker could not tell is looked up first. Where only one word of a pair is
+    such, the pair's own hash stands for the other: it is no word, and unlike null it spreads over all tasks.
+    """
+    level = _level(F.col("count")).alias("level")
+    rare = grams.where(level < lowest).select("gram", level)
+    words, pairs = (rare.where(F.col("gram").bitwiseAND(F.lit(1)) == odd) for odd in (0, 1))
+    told = F.col("word").isNull() & F.col("before").isNull()
+    open_ = low.where(~told)
+    for name in ("word", "before"):
+        of = words.select(F.col("gram").alias("_gram"), F.col("level").alias("_level"))
+        open_ = open_.join(of, F.coalesce(name, "gram") == F.col("_gram"), "left")
+        open_ = open_.withColumn(f"{name}_level", F.coalesce(F.col("_level").cast("byte"), f"{name}_level")).drop("_gram", "_level")
+    wanted = ("_row", "gram", "word_level", "before_level")
+    known = low.where(told).select(*wanted).union(open_.select(*wanted)).join(pairs, "gram")
+    word, before = _middle(F.col("word_level")), _middle(F.col("before_level"))
+    follows = F.least(_middle(F.col("level")), before) / before
+    return known.select("_row", F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * follows * total / (word + 1)).alias("_score"))
+
+
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """`docs` with a struct `model`, learning from the rows for which `training` is true.
 
     Tokens are the lower-cased (A-Z) words of the whole text and one end. n_tokens counts them, n_known
     those seen in training, train_tokens all training tokens. base_score is the log10 probability of the text under exact
-    add-one word frequencies, score that under the filter's smoothed pair frequencies. A null text counts as empty, and
-    repeated rows are scored each. Without training rows nothing is known and both scores are 0.
+    add-one word frequencies, score that under these mixed with pair frequencies, known to their level. A null text counts as
+    empty, and repeated rows are scored each. Without training rows nothing is known and base_score is 0.
     """
     grams = count_grams(docs.where(training).select(F.col(text).alias("text")))
     words = grams.where(F.col("gram").bitwiseAND(F.lit(1)) == 0)
     seen = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     total = seen["tokens"] + seen["distinct"] + 1
     context = docs.sparkSession.sparkContext
-    filter_, common = context.broadcast(build_filter(grams)), context.broadcast(_common_words(words))
+    held = build_filter(grams)
+    filter_, common = context.broadcast(held), context.broadcast(_common_words(words))
 
-    @F.arrow_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
+    @F.arrow_udf(f"n_tokens long, n_known long, logs double, score double, rare array<long>, low array<struct<{LOW}>>")
     def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [_score_block(block, filter_.value, *common.value, total) for block in W.blocks(column)]
@@ -167,20 +203,24 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
 
     table = stored(docs.withColumn("_model", scored(text)).withColumn("_row", F.monotonically_increasing_id()))
     rare = table.select("_row", F.explode("_model.rare").alias("gram")).join(words, "gram")
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("count") + 1)).alias("_logs"))
-    logs = F.col("_model.logs") + F.coalesce("_logs", F.lit(0.0))
+    found = rare.select("_row", F.lit(1).alias("_known"), F.log10(F.col("count") + 1).alias("_logs"), F.lit(0.0).alias("_score"))
+    if held.lowest > 1:
+        pairs = _joined_pairs(table.select("_row", F.inline("_model.low")), grams, held.lowest, total)
+        found = found.union(pairs.select("_row", F.lit(0), F.lit(0.0), "_score"))
+    found = found.groupBy("_row").agg(*[F.sum(name).alias(name) for name in ("_known", "_logs", "_score")])
+    base = F.col("_model.logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("_model.n_tokens") * math.log10(total)
     model = F.struct(
         "_model.n_tokens",
         (F.col("_model.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(seen["tokens"]).cast("long").alias("train_tokens"),
-        (logs - F.col("_model.n_tokens") * math.log10(total)).alias("base_score"),
-        "_model.score",
+        base.alias("base_score"),
+        (base + F.col("_model.n_tokens") * math.log10(1 - PAIR_WEIGHT) + F.col("_model.score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
     )
-    return table.join(rare, "_row", "left").withColumn("model", model).drop("_model", "_row", "_known", "_logs")
+    return table.join(found, "_row", "left").withColumn("model", model).drop("_model", "_row", "_known", "_logs", "_score")
 
 
 def _score_block(block: W.Block, filter_: Filter, common: np.ndarray, counts: np.ndarray, total: int) -> pa.StructArray:
-    """Per text: tokens, common words' known tokens and log10(count + 1), the score, and the hashes of all rarer tokens."""
+    """Per text: tokens, common words' known tokens and log10(count + 1), what the filter's pairs add, the hashes of all rarer tokens, and the pairs to join."""
     tokens, bounds = _tokens(block)
     distinct, which = np.unique(tokens, return_inverse=True)
     at = np.minimum(np.searchsorted(common, distinct), max(len(common) - 1, 0))
@@ -188,18 +228,31 @@ def _score_block(block: W.Block, filter_: Filter, common: np.ndarray, counts: np
     logs = np.zeros(len(distinct))
     logs[known] = np.log10(counts[at[known]] + 1.0)
 
-    count = counts_of(filter_.levels(distinct))[which]
+    levels = filter_.levels(distinct)
+    levels[known] = np.frexp(counts[at[known]].astype(float))[1]
+    word = levels[which]
+    # Every text ends with END, so the last token is also the one before the first.
+    before = np.roll(word, 1)
     pairs, pair = np.unique(_pairs(tokens), return_inverse=True)
-    together = counts_of(filter_.levels(pairs))[pair]
-    end = counts_of(filter_.levels(np.array([END & ~np.uint64(1)])))
-    before = np.append(end, count[:-1])
-    follows = np.minimum(together, before) / np.maximum(before, 1)
-    chance = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * (count + 1) / total)
+    together = np.where((word > 0) & (before > 0), filter_.levels(pairs)[pair], 0)
+    follows = np.minimum(counts_of(together), counts_of(before)) / np.maximum(counts_of(before), 1)
+    gain = np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * follows * total / (counts_of(word) + 1))
 
     rare = ~known[which]
-    ends = np.append(0, np.cumsum(rare))[bounds]
+    low = (together == 0) & (filter_.lowest > 1)
     return pa.StructArray.from_arrays(
-        [pa.array(np.diff(bounds)), pa.array(W.per_text((~rare).astype(np.int64), bounds)), pa.array(W.per_text(logs[which], bounds)), pa.array(W.per_text(chance, bounds)),
-         pa.ListArray.from_arrays(ends.astype(np.int32), tokens[rare].view(np.int64))],
-        ["n_tokens", "n_known", "logs", "score", "rare"],
+        [pa.array(np.diff(bounds)), pa.array(W.per_text((~rare).astype(np.int64), bounds)), pa.array(W.per_text(logs[which], bounds)), pa.array(W.per_text(gain, bounds)),
+         _chosen(rare, bounds, pa.array(tokens.view(np.int64))),
+         _chosen(low, bounds, pa.StructArray.from_arrays(
+             [pa.array(pairs[pair].view(np.int64)), pa.array(tokens.view(np.int64), mask=word > 0), pa.array(np.roll(tokens, 1).view(np.int64), mask=before > 0),
+              pa.array(word.astype(np.int8)), pa.array(before.astype(np.int8))],
+             ["gram", "word", "before", "word_level", "before_level"],
+         ))],
+        ["n_tokens", "n_known", "logs", "score", "rare", "low"],
     )
+
+
+def _chosen(keep: np.ndarray, bounds: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """Per text, the values of its chosen tokens."""
+    ends = np.append(0, np.cumsum(keep))[bounds]
+    return pa.ListArray.from_arrays(ends.astype(np.int32), values.filter(pa.array(keep)))

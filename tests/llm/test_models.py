@@ -104,6 +104,30 @@ def test_base_scores_are_exact_and_the_model_learns(spark, monkeypatch):
     assert {x.model.base_score for x in language_model.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_pairs_beyond_the_filter_are_joined(spark, monkeypatch):
+    rows = [(i, prose(i % 40, 120), "s", None, None) for i in range(120)] + documents()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    training = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))
+    tokens = lambda text: [None] + [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in re.findall(r"[^\x20\x09-\x0D]+", text or "")] + [None]
+    learned = [tokens(text) for i, text, *_ in rows if i is None or i % 4 != 1]
+    words, pairs = Counter(t for x in learned for t in x[1:]), Counter(p for x in learned for p in zip(x, x[1:]))
+    total = sum(words.values()) + len(words) + 1
+    middle = lambda count: float(language_model.counts_of(np.array([count.bit_length()]))[0])
+
+    def expected(text: str | None) -> float:
+        own, score = tokens(text), 0.0
+        for before, word in zip(own, own[1:]):
+            follows = min(middle(pairs[before, word]), middle(words[before])) / max(middle(words[before]), 1)
+            score += math.log10(0.9 * (words[word] + 1) / total) + math.log10(1 + follows * total / 9 / (middle(words[word]) + 1))
+        return score
+
+    for common, bits in ((40, 1 << 10), (1 << 18, 1 << 10), (5, 1 << 13)):
+        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+        monkeypatch.setattr(language_model, "FILTER_BITS", bits)
+        for x in language_model.score_texts(docs, training).select("text", "model.score").collect():
+            assert math.isclose(x.score, expected(x.text), rel_tol=1e-4)
+
+
 def test_a_pair_seen_once_counts_for_more_than_none(spark):
     rows = [(i, f"{a} {b}") for i, (a, b) in enumerate(zip("abcdefgh", "stuvwxyz"))]
     held = [(100, "a s"), (101, "a t")]
