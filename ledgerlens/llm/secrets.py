@@ -2,8 +2,9 @@
 
 Three patterns find credentials by their shape. Beside them, every long run of
 key-like characters is read through a sliding window, whose Shannon entropy is
-compared with a threshold for the run's character class. Runs on the allow-list
-(identifiers that look random but open nothing) are left alone.
+compared with a threshold for the run's character class. A name, prefix or path may be attached
+to a key, so the parts of a run between separators are read on their own too. Runs and parts on the
+allow-list (identifiers that look random but open nothing) are left alone.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ CLASSES = (
     ("hex_entropy", re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+"), 3.1),
     ("alnum_entropy", re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[0-9A-Za-z]+"), 3.8),
     ("base64_entropy", re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+"), 3.9),
+    # One letter case in groups. Words with dashes reach the same entropy, but seldom change between letters and digits five times.
+    ("grouped_entropy", re.compile(r"(?!.*[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-)(?=(?>.*?(?:[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z]))){5})[0-9A-Za-z_-]+"), 3.5),
 )
+#: Parts of a run that may be keys of their own, from wide to narrow.
+PARTS = (re.compile(r"[^+/=]+"), re.compile(r"[0-9A-Za-z]+"))
 #: Runs that are no secrets: UUIDs, and spelled-out alphabets as in sample code.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
@@ -66,6 +71,18 @@ def random_parts(run: str, threshold: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def random_ranges(run: str, allowed: re.Pattern[str]) -> Iterator[tuple[int, int, int]]:
+    """(start, class, end) of what is random in `run` or in a part of it, each by the class of its own characters."""
+    parts = {(0, len(run)): None} | {m.span(): None for shape in PARTS for m in shape.finditer(run)}
+    for at, upto in parts:
+        part = run[at:upto]
+        if len(part) < WINDOW or allowed.fullmatch(part):
+            continue
+        kind = next((k for k, (_, shape, _) in enumerate(CLASSES) if shape.fullmatch(part)), None)
+        if kind is not None:
+            yield from ((at + start, kind, at + end) for start, end in random_parts(part, CLASSES[kind][2]))
+
+
 def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, int]]:
     """(start, kind's index, end) of each secret in order; entropy never reports what a pattern has found."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -73,14 +90,18 @@ def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, in
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     shaped = list(found)
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        kind = next((k for k, (_, shape, _) in enumerate(CLASSES) if shape.fullmatch(run)), None)
-        if kind is None or allowed.fullmatch(run):
+        if allowed.fullmatch(m[0]):
             continue
-        for start, end in random_parts(run, CLASSES[kind][2]):
-            start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, _, b in shaped):
-                found.append((start, 3 + kind, end))
+        spans: list[tuple[int, int, int]] = []
+        for start, kind, end in random_ranges(m[0], allowed):
+            start, kind, end = start + m.start(), 3 + kind, end + m.start()
+            if any(a < end and start < b for a, _, b in shaped):
+                continue
+            # Ranges that overlap are one secret, of the widest part's class.
+            same = [s for s in spans if s[0] < end and start < s[2]]
+            spans = [s for s in spans if s not in same]
+            spans.append((min([start, *(s[0] for s in same)]), same[0][1] if same else kind, max([end, *(s[2] for s in same)])))
+        found += spans
     return sorted(found)
 
 
