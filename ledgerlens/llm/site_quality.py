@@ -98,13 +98,14 @@ def _strength(groups: DataFrame, rate: float) -> float:
 def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id` with evidence, host_rate, path_rate, quality (the chance that the document is good) and kept.
 
-    `labels` has doc_id and quality (1 good, 0 bad); null and repeated labels don't count. A path belongs
-    to its host; null is a host or path of its own. Each document's own part is taken out of
+    `labels` has doc_id and quality (1 good, 0 bad); null and repeated labels don't count. Of rows that share a
+    labelled id, one is learned from. A path belongs to its host; null is a host or path of its own. Each document's own part is taken out of
     its site's rates, so that it never speaks for itself twice. Null texts count as empty. Rows stay as many as they are.
     """
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("good"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("doc_id", "good").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     rows = sample.select("good", _features(F.col("text")).alias("row")).toArrow()
     good = rows["good"].to_numpy()
     table = np.array(rows["row"].to_pylist(), dtype=float).reshape(-1, FEATURES)

@@ -148,6 +148,16 @@ def test_filter_reads_back_every_level():
     assert (read >= levels).all() and (read == levels).mean() > 0.98
 
 
+def test_quality_learns_from_one_row_per_labelled_id(spark, monkeypatch):
+    learned, fit = [], site_quality.fit
+    monkeypatch.setattr(site_quality, "fit", lambda table, good: learned.append(len(table)) or fit(table, good))
+    rows = [(i, prose(i, 40), "h", "p") for i in range(20)] + [(3, prose(100 + i, 40), "h", "p") for i in range(50)] + [(4, None, "h", "p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    assert site_quality.score_quality(docs, labels, F.col("host"), F.col("path")).count() == len(rows)
+    assert learned == [10]
+
+
 def test_quality_on_held_out_labels(spark):
     good = [(i, prose(i, 150), f"h{i % 4}", None, None) for i in range(200)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i, 90).split()), f"h{i % 4}", None, None) for i in range(60)]
