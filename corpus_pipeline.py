@@ -29,8 +29,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sources in their target proportions; a document may appear twice."""
-    return source_mix.take_mix(source_mix.mix_sources(docs)).select(*docs.columns)
+    """The sources in their target proportions, to the nearest whole document; a document may appear twice."""
+    return source_mix.take_mix(source_mix.mix_sources(docs), whole=True).select(*docs.columns)
 
 
 def segment(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -106,12 +106,15 @@ def mix_sources(
     )
 
 
-def take_mix(mixed: DataFrame, text: str = "text") -> DataFrame:
+def take_mix(mixed: DataFrame, text: str = "text", whole: bool = False) -> DataFrame:
     """The mix itself: each document as often as it is taken, without the column `mix`.
 
-    The copy at a source's cut ends after the last word that the budget has room for.
+    The copy at a source's cut ends after the last word that the budget has room for. With `whole` no text is
+    cut: that copy is taken in full or not at all, whichever is nearer to the budget.
     """
     size, taken = F.col("mix.size"), F.col("mix.taken")
+    if whole:
+        taken = (F.round(F.try_divide(taken, size)) * size).cast("long")
     rest = taken % size
     copies = F.concat(F.array_repeat(size, (taken / size).cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
     parts = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")

@@ -1,9 +1,22 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from ledgerlens.llm import source_mix
 from tests.llm.rows import prose
 
 
+def test_the_mix_holds_whole_documents_only(spark):
+    rows = [(i, prose(i, 50 + 40 * i), f"s{i % 3}") for i in range(24)] + [(90, None, "s1"), (91, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    texts = {i: text for i, text, _ in rows}
+    assert mixed and all(x.text == texts[x.doc_id] for x in mixed)
+    targets = {x.source: x.target for x in source_mix.mix_sources(docs).select("source", "mix.target").distinct().collect()}
+    for source in ("s0", "s1", "s2"):
+        longest = max(len(text.split()) for _, text, of in rows if of == source and text)
+        assert abs(sum(len(x.text.split()) for x in mixed if x.source == source) - targets[source]) <= longest / 2 + 1
+
+
 def test_stages_hand_on_the_columns_of_documents(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     rows = [(i, prose(i % 30, 80), "en", f"s{i % 3}", 1) for i in range(45)] + [(90, None, None, None, None), (91, "too short", "en", None, 9)]
