@@ -16,6 +16,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that `stored` has written in this process, by name.
+_stored: dict[str, str] = {}
+
 
 def build_session(
     app_name: str = "ledgerlens",
@@ -69,17 +72,38 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write `df` as Parquet into the checkpoint folder and return the stored copy.
 
     Unlike a checkpoint's rows, its columns can be read on their own, which
-    suits wide or large tables that later steps read in part.
+    suits wide or large tables that later steps read in part. The copy stays until
+    `discard` or `discard_all` removes it.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
-    df.write.parquet(path)
+    name = f"table-{uuid.uuid4()}"
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}"
+    _stored[name] = path
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove the stored copies that these DataFrames read. Files that `stored` didn't write in this process stay."""
+    for table in tables:
+        for name in {part for file in table.inputFiles() for part in file.split("/")} & _stored.keys():
+            _remove(table.sparkSession, _stored.pop(name))
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Remove every copy that `stored` has written in this process. Call it once results have been read."""
+    while _stored:
+        _remove(spark, _stored.popitem()[1])
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
