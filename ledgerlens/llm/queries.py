@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language_model, line_dedup, pieces, quality_rules, secrets, simhash, site_quality, source_mix, token_counts, vector_search
+from ledgerlens.llm import infilling, language_model, line_dedup, phrases, pieces, quality_rules, secrets, simhash, site_quality, source_mix, token_counts, vector_copies, vector_search
 
 #: File of the TOKENIZER_DIR folder that token counts and segmentation use.
 VOCABULARY = "piece_bpe_32k.model"
@@ -106,3 +106,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder, "doc_id", "text", "source", "lang")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     return site_quality.score_quality(docs, labels, F.col("source"), F.col("lang"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every vector has among those of its label, and which one stands for them."""
+    return vector_copies.near_copies(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and proof that the first text can be rebuilt."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    made = docs.select("doc_id", infilling.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    back = infilling.restored(F.col("made.text"), F.col("made.form"))
+    return made.select(
+        "doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars", F.col("made.sha256").alias("output_sha256"), back["sha256"].alias("restored_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most, by their counts over all documents."""
+    return phrases.collocations(phrases.frequent_phrases(_documents(spark, folder, "text", "lang")))
