@@ -27,7 +27,7 @@ from ledgerlens.session import discard, stored
 
 MIN_COUNT = 30
 MAX_WORDS = 4
-SHARDS = 4
+SHARDS = 3
 TOP = 2000
 #: A phrase gives way to a longer one around it that has at least this percentage of its count.
 ABSORBED = 80
@@ -36,6 +36,7 @@ SLOTS_PER_WORD, FEWEST_SLOTS, MOST_SLOTS = 128, 1 << 16, 1 << 28
 NEVER = 255
 
 _BLOCK = 4 << 20
+_LATELY = 1 << 20
 _STEP = np.uint64(0x9FB21C651E98DF25)
 #: Lower case, with all marks that end a piece turned into line feeds.
 _FOLD = W.LOWER.copy()
@@ -77,7 +78,9 @@ def find_phrases(data: np.ndarray, found: W.Words, languages: np.ndarray, slots:
         same = piece[first] == piece[first + length - 1]
         at, first = at[same], first[same]
         hashes = W.mix(phrases.hashes[at] * _STEP + words[first + length - 1] + np.uint64(length))
-        phrases = Phrases(first, hashes, np.maximum(since[at], since[at + 1]))
+        # A part that only shares a slot may seem frequent before it is counted itself.
+        known = np.maximum(since, phrases.start)
+        phrases = Phrases(first, hashes, np.maximum(known[at], known[at + 1]))
         yield phrases
 
 
@@ -125,25 +128,49 @@ def _take_slots(slots: np.ndarray, phrases: DataFrame, start: int) -> None:
     slots[found] = np.minimum(slots[found], start)
 
 
-def _name(docs: DataFrame, slots: Broadcast, longest: int) -> DataFrame:
-    """The language and words of all phrases with a slot."""
+def _named(docs: DataFrame, slots: Broadcast, longest: int) -> DataFrame:
+    """The language and words of all phrases here that have a slot."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Phrases named lately, so that the next texts don't repeat them.
+        lately = np.zeros(_LATELY, dtype=np.uint64)
         for batch in batches:
             for row, data, found, languages in _blocks(batch):
                 text = data.tobytes()
-                for length, phrases in enumerate(find_phrases(data, found, languages, slots.value, longest), 1):
-                    hashes, at = np.unique(phrases.hashes, return_index=True)
-                    held = _since(slots.value, hashes) != NEVER
-                    first = phrases.first[at[held]]
-                    spans = zip(found.starts[first].tolist(), found.ends[first + length - 1].tolist())
-                    of = row + np.searchsorted(found.bounds, first, "right") - 1
-                    words = pa.array([b" ".join(text[a:b].split()) for a, b in spans], pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes[held].view(np.int64)), batch["lang"].take(pa.array(of)), words.cast(pa.string())], ["phrase", "lang", "words"])
                 of, at = np.unique(languages, return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(of.view(np.int64)), batch["lang"].take(pa.array(row + at)), pa.array([""] * len(of))], ["phrase", "lang", "words"])
+                yield _names(of, batch["lang"].take(pa.array(row + at)), [b""] * len(of))
+                for length, phrases in enumerate(find_phrases(data, found, languages, slots.value[0], longest), 1):
+                    place = phrases.hashes & np.uint64(_LATELY - 1)
+                    new = np.flatnonzero((_since(slots.value[1], phrases.hashes) != NEVER) & (lately[place] != phrases.hashes))
+                    lately[place[new]] = phrases.hashes[new]
+                    hashes, at = np.unique(phrases.hashes[new], return_index=True)
+                    first = phrases.first[new[at]]
+                    spans = zip(found.starts[first].tolist(), found.ends[first + length - 1].tolist())
+                    texts = row + np.searchsorted(found.bounds, first, "right") - 1
+                    yield _names(hashes, batch["lang"].take(pa.array(texts)), [b" ".join(text[a:b].split()) for a, b in spans])
+
+    return docs.mapInArrow(name, "phrase long, lang string, words string")
+
+
+def _names(phrases: np.ndarray, lang: pa.Array, words: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), lang, pa.array(words, pa.binary()).cast(pa.string())], ["phrase", "lang", "words"])
+
 
-    return docs.mapInArrow(name, "phrase long, lang string, words string").groupBy("phrase").agg(F.first(F.struct("lang", "words")).alias("named"))
+def _with_names(counts: DataFrame, dealt: DataFrame, slots: np.ndarray, shards: int, longest: int) -> DataFrame:
+    """The counted phrases with language and words. Nearly all are found in the first shard, and later ones are asked for the rest."""
+    context, named = dealt.sparkSession.sparkContext, None
+    for shard in range(shards):
+        wanted = np.full(len(slots), NEVER, dtype=np.uint8)
+        _take_slots(wanted, counts, 0)
+        sent = context.broadcast((slots, wanted))
+        names = _named(dealt.where(F.col("shard") == shard).select("lang", "text"), sent, longest)
+        found = stored(counts.join(names, "phrase").dropDuplicates(["phrase"]).select("phrase", "lang", "words", "length", "count"))
+        named = found if named is None else named.union(found)
+        counts = stored(counts.join(found, "phrase", "left_anti"))
+        sent.unpersist()
+        if counts.isEmpty():
+            break
+    return named.select("lang", F.col("words").alias("phrase"), "length", "count")
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, shards: int = SHARDS) -> DataFrame:
@@ -188,8 +215,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mi
     counts = done[0]
     for more in done[1:]:
         counts = counts.union(more)
-    named = _name(dealt.select("lang", "text"), sent, max_words)
-    return stored(counts.join(named, "phrase").select("named.lang", F.col("named.words").alias("phrase"), "length", "count"))
+    return _with_names(counts, dealt, slots, shards, max_words)
 
 
 def collocations(phrases: DataFrame, top: int = TOP, absorbed: int = ABSORBED) -> DataFrame:

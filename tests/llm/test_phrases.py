@@ -50,6 +50,14 @@ def test_collocations_equal_counting_everything(spark, shards):
     assert sorted(map(tuple, phrases.collocations(got, top=40).collect())) == best(found, 6, 40)
 
 
+def test_shared_slots_lose_no_count(spark, monkeypatch):
+    for name in ("FEWEST_SLOTS", "MOST_SLOTS"):
+        monkeypatch.setattr(phrases, name, 256)
+    texts = [(" ".join([f"w{i % 23}"] * (i % 9) + prose(i, 60, 60).split()), "en") for i in range(120)]
+    got = phrases.frequent_phrases(spark.createDataFrame(texts, "text string, lang string"), min_count=5)
+    assert sorted((tuple(r[1].split()), r[3]) for r in got.collect()) == sorted((k[1], a) for k, a in counted(texts, 4).items() if a >= 5)
+
+
 def test_odd_and_empty_tables(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     got = phrases.frequent_phrases(docs, lang="source", min_count=2)
