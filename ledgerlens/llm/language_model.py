@@ -4,7 +4,8 @@ Counts of words and neighbouring pairs are gathered over the whole training corp
 level j stands for counts from 2^(j-1). A gram of level j is put into the filter j times, once with
 each number up to j. To read its count, a worker asks for 1, 2, 3, ... until the answer is no. The filter is
 sent to every worker, so its size has a fixed limit. If more grams come than it holds at half its bits set, the
-lowest levels stay out, and a join with the stored counts finds them.
+lowest levels stay out, those of pairs first. A join with the stored counts finds them. Where only pairs seen once stay out,
+training texts need no join: a pair that the filter doesn't hold was seen in that text.
 
 The score of a text is a sum: what its single words give, and for each known pair what the pair adds to that.
 So pairs can be looked up in either place, in any order.
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import bitmaps
 from ledgerlens.llm import words as W
 from ledgerlens.session import stored
 
@@ -88,10 +90,11 @@ def _bits(grams: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Filter(NamedTuple):
-    """Rows of `parts` hold one bit per position. Grams below the level `lowest` aren't in it."""
+    """Rows of `parts` hold one bit per position. Pairs below the level `lowest` aren't in it, nor words below `lowest_word`."""
 
     parts: np.ndarray
     lowest: int = 1
+    lowest_word: int = 1
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Each gram's level, 0 if it isn't held: membership is asked for one level after the other."""
@@ -105,7 +108,7 @@ class Filter(NamedTuple):
             left = left[held]
             found[left] = level
             level += 1
-        found[found < self.lowest] = 0
+        found[found < np.where(grams & np.uint64(1), self.lowest, self.lowest_word)] = 0
         return found
 
 
@@ -122,12 +125,17 @@ def _middle(level: Column) -> Column:
 
 
 def build_filter(grams: DataFrame) -> Filter:
-    """The filter of the counted grams, whole levels from the highest down. Its size follows their number, up to FILTER_BITS."""
-    level = _level(F.col("count"))
-    sizes = {x["level"]: x["level"] * x["count"] for x in grams.groupBy(level.alias("level")).count().collect()}
+    """The filter of the counted grams, words before pairs and whole levels from the highest down. Its size follows their number, up to FILTER_BITS."""
+    level, odd = _level(F.col("count")), F.col("gram").bitwiseAND(F.lit(1))
+    sizes: tuple[dict[int, int], dict[int, int]] = ({}, {})
+    for x in grams.groupBy(odd.alias("odd"), level.alias("level")).count().collect():
+        sizes[x["odd"]][x["level"]] = x["level"] * x["count"]
     room = math.log(2) / PROBES
-    lowest = _lowest_level(sizes, FILTER_BITS * room)
-    entries = sum(n for of, n in sizes.items() if of >= lowest)
+    lowest_word = _lowest_level(sizes[0], FILTER_BITS * room)
+    entries = sum(n for of, n in sizes[0].items() if of >= lowest_word)
+    # No pair is as frequent as its words, so a pair whose word isn't held is left to the join as well.
+    lowest = max(lowest_word, _lowest_level(sizes[1], FILTER_BITS * room - entries))
+    entries += sum(n for of, n in sizes[1].items() if of >= lowest)
     parts = 1 << max(0, math.ceil(math.log2(max(entries, 1) / room / PART_BITS)))
 
     def fill(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -139,12 +147,12 @@ def build_filter(grams: DataFrame) -> Filter:
         return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
     part = F.shiftrightunsigned("gram", 40) % parts
-    kept = grams.select(part.alias("part"), "gram", level.alias("level")).where(F.col("level") >= lowest)
+    kept = grams.select(part.alias("part"), "gram", level.alias("level")).where(F.col("level") >= F.when(odd == 1, lowest).otherwise(lowest_word))
     filled = kept.groupBy("part").applyInArrow(fill, "part long, bits binary").toArrow()
     bits = np.zeros((parts, PART_BITS // 8), dtype=np.uint8)
     for at, row in zip(filled["part"].to_pylist(), filled["bits"].to_pylist()):
         bits[at] = np.frombuffer(row, dtype=np.uint8)
-    return Filter(bits, lowest)
+    return Filter(bits, lowest, lowest_word)
 
 
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -157,26 +165,33 @@ def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return gram[order], count[order]
 
 
-def _joined_pairs(low: DataFrame, grams: DataFrame, lowest: int, total: int) -> DataFrame:
-    """_row and _score, what each known pair of `low` adds: pairs that the filter doesn't hold.
+def _joined_pairs(low: DataFrame, grams: DataFrame, held: Filter, total: int) -> DataFrame:
+    """_text and _score, what each known pair of `low` adds: pairs that the filter doesn't hold.
 
     A word whose level the worker could not tell is looked up first. Where only one word of a pair is
     such, the pair's own hash stands for the other: it is no word, and unlike null it spreads over all tasks.
     """
     level = _level(F.col("count")).alias("level")
-    rare = grams.where(level < lowest).select("gram", level)
-    words, pairs = (rare.where(F.col("gram").bitwiseAND(F.lit(1)) == odd) for odd in (0, 1))
+    odd = F.col("gram").bitwiseAND(F.lit(1))
+    words = grams.where((odd == 0) & (level < held.lowest_word)).select("gram", level)
+    wanted_pairs = bitmaps.bitmap(low, "gram")
+
+    @F.arrow_udf("boolean")
+    def wanted_pair(grams: pa.Array) -> pa.Array:
+        return pa.array(bitmaps.passes(wanted_pairs, grams.to_numpy().view(np.uint64)))
+
+    pairs = grams.where((odd == 1) & (level < held.lowest)).where(wanted_pair("gram")).select("gram", level)
     told = F.col("word").isNull() & F.col("before").isNull()
     open_ = low.where(~told)
-    for name in ("word", "before"):
+    for name in ("word", "before") if held.lowest_word > 1 else ():
         of = words.select(F.col("gram").alias("_gram"), F.col("level").alias("_level"))
         open_ = open_.join(of, F.coalesce(name, "gram") == F.col("_gram"), "left")
         open_ = open_.withColumn(f"{name}_level", F.coalesce(F.col("_level").cast("byte"), f"{name}_level")).drop("_gram", "_level")
-    wanted = ("_row", "gram", "word_level", "before_level")
+    wanted = ("_text", "gram", "word_level", "before_level")
     known = low.where(told).select(*wanted).union(open_.select(*wanted)).join(pairs, "gram")
     word, before = _middle(F.col("word_level")), _middle(F.col("before_level"))
     follows = F.least(_middle(F.col("level")), before) / before
-    return known.select("_row", F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * follows * total / (word + 1)).alias("_score"))
+    return known.select("_text", F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * follows * total / (word + 1)).alias("_score"))
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -196,30 +211,42 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     filter_, common = context.broadcast(held), context.broadcast(_common_words(words))
 
     @F.arrow_udf(f"n_tokens long, n_known long, logs double, score double, rare array<long>, low array<struct<{LOW}>>")
-    def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            parts = [_score_block(block, filter_.value, *common.value, total) for block in W.blocks(column)]
-            yield pa.concat_arrays(parts or [_score_block(W.Block(0, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint8)), filter_.value, *common.value, total)])
-
-    table = stored(docs.withColumn("_model", scored(text)).withColumn("_row", F.monotonically_increasing_id()))
-    rare = table.select("_row", F.explode("_model.rare").alias("gram")).join(words, "gram")
-    found = rare.select("_row", F.lit(1).alias("_known"), F.log10(F.col("count") + 1).alias("_logs"), F.lit(0.0).alias("_score"))
+    def scored(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, learned in columns:
+            parts = [
+                _score_block(block, learned.slice(block.first, len(block.offsets) - 1).to_numpy(zero_copy_only=False), filter_.value, *common.value, total)
+                for block in W.blocks(texts)
+            ]
+            nothing = W.Block(0, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint8))
+            yield pa.concat_arrays(parts or [_score_block(nothing, np.zeros(0, dtype=bool), filter_.value, *common.value, total)])
+
+    # Equal texts have equal scores. So a text is known by its hash from here on, and the sums of its copies are shared out among them.
+    key = F.xxhash64(F.coalesce(text, F.lit("")))
+    table = stored(docs.select(key.alias("_text"), scored(F.col(text), F.coalesce(training, F.lit(False))).alias("_model")))
+    rare = table.select("_text", F.explode("_model.rare").alias("gram")).join(words, "gram")
+    found = rare.select("_text", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("logs"), F.lit(0.0).alias("score"))
     if held.lowest > 1:
-        pairs = _joined_pairs(table.select("_row", F.inline("_model.low")), grams, held.lowest, total)
-        found = found.union(pairs.select("_row", F.lit(0), F.lit(0.0), "_score"))
-    found = found.groupBy("_row").agg(*[F.sum(name).alias(name) for name in ("_known", "_logs", "_score")])
-    base = F.col("_model.logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("_model.n_tokens") * math.log10(total)
+        pairs = _joined_pairs(table.select("_text", F.inline("_model.low")), grams, held, total)
+        found = found.union(pairs.select("_text", F.lit(0), F.lit(0.0), "_score"))
+    none = F.lit(0).cast("long")
+    each = table.select("_text", F.lit(1).alias("copies"), "_model.n_tokens", "_model.n_known", "_model.logs", "_model.score")
+    each = each.union(found.select("_text", none, none, "n_known", "logs", "score")).groupBy("_text")
+    sums = each.agg(*[F.sum(name).alias(name) for name in ("copies", "n_tokens", "n_known", "logs", "score")])
+    n_tokens, n_known = ((F.col(name) / F.col("copies")).cast("long") for name in ("n_tokens", "n_known"))
+    base = F.col("logs") / F.col("copies") - n_tokens * math.log10(total)
     model = F.struct(
-        "_model.n_tokens",
-        (F.col("_model.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+        n_tokens.alias("n_tokens"),
+        n_known.alias("n_known"),
         F.lit(seen["tokens"]).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("_model.n_tokens") * math.log10(1 - PAIR_WEIGHT) + F.col("_model.score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
+        (base + n_tokens * math.log10(1 - PAIR_WEIGHT) + F.col("score") / F.col("copies")).alias("score"),
     )
-    return table.join(found, "_row", "left").withColumn("model", model).drop("_model", "_row", "_known", "_logs", "_score")
+    kept = [name for name in docs.columns if name != "model"]
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("_text"))
+    return rows.join(sums.select("_text", model.alias("model")), "_text").select("row.*", "model")
 
 
-def _score_block(block: W.Block, filter_: Filter, common: np.ndarray, counts: np.ndarray, total: int) -> pa.StructArray:
+def _score_block(block: W.Block, learned: np.ndarray, filter_: Filter, common: np.ndarray, counts: np.ndarray, total: int) -> pa.StructArray:
     """Per text: tokens, common words' known tokens and log10(count + 1), what the filter's pairs add, the hashes of all rarer tokens, and the pairs to join."""
     tokens, bounds = _tokens(block)
     distinct, which = np.unique(tokens, return_inverse=True)
@@ -234,12 +261,15 @@ def _score_block(block: W.Block, filter_: Filter, common: np.ndarray, counts: np
     # Every text ends with END, so the last token is also the one before the first.
     before = np.roll(word, 1)
     pairs, pair = np.unique(_pairs(tokens), return_inverse=True)
-    together = np.where((word > 0) & (before > 0), filter_.levels(pairs)[pair], 0)
+    both = (word > 0) & (before > 0)
+    together = np.where(both, filter_.levels(pairs)[pair], 0)
+    if filter_.lowest == 2:
+        together[both & (together == 0) & np.repeat(learned, np.diff(bounds))] = 1
     follows = np.minimum(counts_of(together), counts_of(before)) / np.maximum(counts_of(before), 1)
     gain = np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * follows * total / (counts_of(word) + 1))
 
     rare = ~known[which]
-    low = (together == 0) & (filter_.lowest > 1)
+    low = (together == 0) & (filter_.lowest > 1) & (both | (filter_.lowest_word > 1))
     return pa.StructArray.from_arrays(
         [pa.array(np.diff(bounds)), pa.array(W.per_text((~rare).astype(np.int64), bounds)), pa.array(W.per_text(logs[which], bounds)), pa.array(W.per_text(gain, bounds)),
          _chosen(rare, bounds, pa.array(tokens.view(np.int64))),
