@@ -35,7 +35,7 @@ ABSORBED = 80
 SLOTS_PER_WORD, FEWEST_SLOTS, MOST_SLOTS = 128, 1 << 16, 1 << 28
 NEVER = 255
 
-_BLOCK = 4 << 20
+_BLOCK = 8 << 20
 _LATELY = 1 << 20
 _STEP = np.uint64(0x9FB21C651E98DF25)
 #: Lower case, with all marks that end a piece turned into line feeds.
@@ -103,17 +103,19 @@ def _count(shard: DataFrame, slots: Broadcast | None, step: int, shards: int, lo
                     of, at = np.unique(languages, return_inverse=True)
                     yield _counted(of, 0, 0, np.bincount(at, np.diff(found.bounds), len(of)).astype(np.int64))
                 for length, phrases in enumerate(find_phrases(data, found, languages, known, longest), 1):
-                    due = (phrases.start <= step) & (phrases.start.astype(int) + shards > step)
-                    of, first, counts = np.unique(phrases.hashes[due], return_index=True, return_counts=True)
-                    yield _counted(of, length, phrases.start[due][first], counts)
+                    for start in range(max(0, step - shards + 1), step + 1 if length > 1 else 1):
+                        due = phrases.hashes[phrases.start == start]
+                        if len(due):
+                            of, counts = np.unique(due, return_counts=True)
+                            yield _counted(of, length, start, counts)
 
     return shard.mapInArrow(count, "phrase long, length byte, start short, count long")
 
 
-def _counted(phrases: np.ndarray, length: int, start: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
+def _counted(phrases: np.ndarray, length: int, start: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({
         "phrase": phrases.view(np.int64), "length": np.full(len(phrases), length, dtype=np.int8),
-        "start": np.broadcast_to(start, len(phrases)).astype(np.int16), "count": counts,
+        "start": np.full(len(phrases), start, dtype=np.int16), "count": counts,
     })
 
 
