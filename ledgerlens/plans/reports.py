@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,10 +72,53 @@ LEFT JOIN k ON k.category = c.category AND k.month IS NOT DISTINCT FROM m.month
 
 
 def category_month_view(ledger: DataFrame) -> DataFrame:
-    """Wide form of `category_month_matrix`: one row per category, months 1..12 and undated spending as columns."""
-    grid = category_month_matrix(ledger).fillna("undated", subset=["month"])
-    months = [*(str(m) for m in range(1, 13)), "undated"]
-    return pivot_wide(grid, ["category"], "month", "total_spent", months).fillna(0, subset=months)
+    """Wide form of `category_month_matrix`: one row per category, with columns 1 to 12 and no_date.
+
+    A cell without spending is 0, also in months that the ledger doesn't have. The ledger is added up once.
+    """
+    def cell(month: Column, name: str) -> Column:
+        return F.coalesce(exact_total(F.when(month, F.col("amount_paid"))), F.lit(0)).cast(MONEY_TOTAL).alias(name)
+
+    months = [cell(F.month("date") == m, str(m)) for m in range(1, 13)]
+    spent = ledger.where(F.col("category").isNotNull() & F.col("amount_paid").isNotNull())
+    return spent.groupBy("category").agg(*months, cell(F.col("date").isNull(), "no_date")).orderBy("category")
+
+
+CATEGORY_MONTH_VIEW_SQL = f"""
+SELECT category, {", ".join(f'coalesce(sum(amount_paid) FILTER (WHERE month(date) = {m}), 0) AS "{m}"' for m in range(1, 13))},
+       coalesce(sum(amount_paid) FILTER (WHERE date IS NULL), 0) AS no_date
+FROM expenses WHERE category IS NOT NULL AND amount_paid IS NOT NULL GROUP BY category ORDER BY category
+"""
+
+
+def spending_cube(ledger: DataFrame) -> DataFrame:
+    """Spending for every combination of category, payment mode and month, with all subtotals and the grand total.
+
+    grouped_by names the keys of each row's level, so a missing key's own group differs from a subtotal. The
+    ledger is read once: the finest level is added up first, and all others from it. An empty ledger has a grand total of 0 transactions.
+    """
+    keys = ("category", "payment_mode", "year_month")
+    finest = ledger.groupBy("category", "payment_mode", year_month("date").alias("year_month")).agg(
+        F.count("*").alias("transactions"), exact_total("amount_paid").alias("total_spent"), exact_total("cashback").alias("total_cashback")
+    )
+    sums = (
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("transactions"),
+        exact_total("total_spent").alias("total_spent"),
+        exact_total("total_cashback").alias("total_cashback"),
+    )
+    names = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys]).alias("grouped_by")
+    levels = finest.cube(*keys).agg(names, *sums).where("grouped_by != ''")
+    total = finest.agg(*sums).select(F.lit("").alias("grouped_by"), *[F.lit(None).cast("string").alias(key) for key in keys], "transactions", "total_spent", "total_cashback")
+    return levels.select("grouped_by", *keys, "transactions", "total_spent", "total_cashback").union(total)
+
+
+SPENDING_CUBE_SQL = """
+WITH e AS (SELECT *, strftime(date, '%Y-%m') AS year_month FROM expenses)
+SELECT concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(payment_mode) = 0 THEN 'payment_mode' END,
+                 CASE WHEN grouping(year_month) = 0 THEN 'year_month' END) AS grouped_by,
+       category, payment_mode, year_month, count(*) AS transactions, sum(amount_paid) AS total_spent, sum(cashback) AS total_cashback
+FROM e GROUP BY CUBE (category, payment_mode, year_month)
+"""
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:

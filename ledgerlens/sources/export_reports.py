@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schema import LEDGER_COLUMNS, MONEY_TOTAL
+from ledgerlens.session import stored
 from ledgerlens.sources.exports import _SQL_PARSED, _SQL_PARSED_ALL, MAX_BROADCAST_EXPORTS, newest_export_lines, parsed_lines
 
 
+def ledger_of_file() -> Column:
+    """The ledger that an exported file belongs to: its folder, empty text if it has none."""
+    return F.regexp_extract("file_path", r"(?s)^(.*)/[^/]*\z", 1).alias("ledger")
+
+
+def current_rows(lines: DataFrame) -> DataFrame:
+    """Valid rows of every file's newest export, with file_path and line_id."""
+    return parsed_lines(newest_export_lines(lines)).where("reason is null")
+
+
 def export_changes(lines: DataFrame) -> DataFrame:
     """Rows that each repeated export of a file added or withdrew against the export before it.
 
@@ -92,3 +104,50 @@ SELECT ledger, year_month, CAST(transactions AS BIGINT) AS transactions, total_s
        sum(total_spent) OVER (PARTITION BY ledger, left(year_month, 4) ORDER BY year_month) AS spent_year_to_date
 FROM s JOIN t USING (ledger, year_month)
 """
+
+
+def double_payments(lines: DataFrame) -> DataFrame:
+    """Payments that repeat an earlier one of the same ledger, description and amount, from the same or the day before.
+
+    repeats_line_id is the latest such payment. Within a day it is the one just before; the first of a day is compared with the last of
+    the day before. So no window holds more than the equal payments of a single day.
+    """
+    same = ("ledger", "description", "amount_paid")
+    paid = current_rows(lines).where("description is not null and amount_paid > 0").select("line_id", ledger_of_file(), "date", "description", "payment_mode", "amount_paid")
+    in_order = paid.withColumn("earlier", F.lag("line_id").over(Window.partitionBy(*same, "date").orderBy("line_id")))
+    last = paid.groupBy(*same, F.date_add("date", 1).alias("date")).agg(F.max("line_id").alias("day_before"))
+    first_of_day = in_order.where("earlier is null").join(last, [*same, "date"])
+    wanted = ("line_id", "ledger", "date", "description", "payment_mode", "amount_paid")
+    return in_order.where("earlier is not null").select(*wanted, F.col("earlier").alias("repeats_line_id")).union(
+        first_of_day.select(*wanted, F.col("day_before").alias("repeats_line_id"))
+    )
+
+
+DOUBLE_PAYMENTS_SQL = _SQL_PARSED + r"""
+, p AS (SELECT line_id, regexp_extract(file_path, '(?s)^(.*)/[^/]*$', 1) AS ledger, CAST(d AS DATE) AS date,
+               nullif(v[4], '') AS description, nullif(v[3], '') AS payment_mode, a AS amount_paid
+        FROM r WHERE reason IS NULL AND a > 0 AND v[4] <> '')
+SELECT x.*, arg_max(y.line_id, (y.date, y.line_id)) AS repeats_line_id
+FROM p x JOIN p y ON x.ledger = y.ledger AND x.description = y.description AND x.amount_paid = y.amount_paid
+  AND (y.date = x.date - 1 OR (y.date = x.date AND y.line_id < x.line_id))
+GROUP BY ALL
+"""
+
+
+def categories_bought_together(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Sets of categories that one ledger spends on within a day, in at least `min_support` of all such days.
+
+    lift compares how often that happens with how often it would by chance: above 1, the categories attract each other. Sets of
+    any size are found by frequent-pattern growth over the days' sets of categories.
+    """
+    days = current_rows(lines).where("category is not null").groupBy(ledger_of_file(), "date").agg(F.collect_set("category").alias("items"))
+    days = stored(days.select("items"))
+    total = days.count()
+    # One day less than asked for, so that rounding can't lose a set; the exact bound follows.
+    found = FPGrowth(minSupport=max(0.0, min_support - 1 / max(1, total))).fit(days).freqItemsets.withColumn("support", F.col("freq") / F.lit(float(total)))
+    single = found.where("size(items) = 1").select(F.col("items")[0].alias("category"), F.log("support").alias("chance"))
+    sets = found.where((F.size("items") > 1) & (F.col("support") >= min_support)).withColumn("items", F.array_sort("items"))
+    chance = sets.select("items", F.explode("items").alias("category")).join(single, "category").groupBy("items").agg(F.exp(F.sum("chance")).alias("chance"))
+    return sets.join(chance, "items").select(
+        F.array_join("items", " + ").alias("categories"), F.size("items").alias("size"), F.col("freq").alias("baskets"), "support", (F.col("support") / F.col("chance")).alias("lift")
+    )

@@ -31,6 +31,8 @@ from ledgerlens.session import freeze
 # Largest number of exports whose winners list is broadcast to the lines.
 MAX_BROADCAST_EXPORTS = 2_000_000
 
+QUARANTINE_DDL = "line_id BIGINT, export_id BIGINT, file_path STRING, line_no INT, line STRING, reason STRING"
+
 REASONS = ("empty", "field_count", "bad_date", "bad_amount", "bad_cashback")
 
 
@@ -255,13 +257,18 @@ def load_exports_into_table(
 
     `lines` holds all export lines so far. The table is replaced as a whole, so a rerun or a
     restart after a failure ends with the same rows, none twice, and a month that only a replaced
-    export had is gone. Returns the quarantined lines of the same exports.
+    export had is gone. Invalid lines of the same exports become the content of `<table>_quarantine` beside it,
+    each with the first rule that it breaks; returns that table.
     """
+    spark = lines.sparkSession
     parsed = parsed_lines(newest_export_lines(lines))
-    write_ledger_table(
+    name = write_ledger_table(
         valid_rows(parsed), table, mode="replace", database=database, location=location,
         database_location=database_location,
     )
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "export_id", "file_path", "line_no", "line", "reason"
-    )
+    quarantine = f"{name[:-1]}_quarantine`"
+    where = f" LOCATION '{location.rstrip('/')}_quarantine'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quarantine} ({QUARANTINE_DDL}) USING parquet{where}")
+    bad = parsed.where(F.col("reason").isNotNull())
+    bad.select("line_id", "export_id", "file_path", "line_no", "line", "reason").write.insertInto(quarantine, overwrite=True)
+    return spark.table(quarantine)

@@ -69,7 +69,7 @@ def test_wide_views_keep_every_amount(spark):
         (later, None, "Wallet", "c", "4.00"), (None, "Food", None, "d", "8.00"), (later, "Travel", "UPI", "e", None),
     ])
     months = {r.category: r for r in R.category_month_view(ledger).collect()}
-    assert (months["Food"]["2"], months["Food"]["undated"], months["food"]["2"]) == (D("2.20"), D("8.00"), D("2.00"))
+    assert (months["Food"]["2"], months["Food"]["no_date"], months["food"]["2"]) == (D("2.20"), D("8.00"), D("2.00"))
     got = R.category_year_month_view(ledger).collect()
     assert [(r.year_month, r.Food, r.Travel, r.other) for r in got] == [
         (None, D("8.00"), None, None), ("2023-2", D("2.20"), None, D("2.00")), ("2023-10", None, None, D("4.00")),
