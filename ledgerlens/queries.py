@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashback, cleaning, generate, profiling, quality, suggestions
+from ledgerlens.operators import audit, cashback, cleaning, generate, profiling, quality, reconcile, sampling, series, sketches, spelling, suggestions
 from ledgerlens.plans import budgets, dashboard
 from ledgerlens.plans import profile as P
 from ledgerlens.plans import questions as Q
@@ -518,6 +518,47 @@ def category_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFram
     return suggestions.suggestion_accuracy(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
 
 
+def match_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.match_descriptions(_ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir))
+
+
+def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound and doubtful rows go to a new folder; what each rule found is returned."""
+    _, doubtful = audit.store_audited(
+        _ledger(spark, data_dir), tables.category_vocabulary(spark, data_dir), tables.cashback_rates(spark, data_dir), _scratch(spark, "audit")
+    )
+    return audit.audit_summary(doubtful)
+
+
+def reconcile_budget_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reconcile_budget_entries(tables.budget_tracker(spark, data_dir), _ledger(spark, data_dir))
+
+
+def spending_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.spending_shifts(_ledger(spark, data_dir))
+
+
+def forecast_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.forecast_spending(_ledger(spark, data_dir))
+
+
+def distinct_descriptions_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.distinct_descriptions_by_period(_ledger(spark, data_dir))
+
+
+def sample_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    return sampling.estimate_totals(sampling.priority_sample(ledger), ledger)
+
+
+def spending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.spending_cube(_ledger(spark, data_dir))
+
+
+def category_month_matrix_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_month_view(_ledger(spark, data_dir))
+
+
 # --- sources and sinks -----------------------------------------------------------------
 
 
@@ -556,6 +597,14 @@ def ledger_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports.ledger_statements(tables.expense_exports(spark, data_dir))
 
 
+def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_reports.double_payments(tables.expense_exports(spark, data_dir))
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_reports.categories_bought_together(tables.expense_exports(spark, data_dir))
+
+
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.quarantine_export_lines(tables.expense_exports(spark, data_dir))
 

@@ -124,11 +124,11 @@ def double_payments(lines: DataFrame) -> DataFrame:
 
 
 DOUBLE_PAYMENTS_SQL = _SQL_PARSED + r"""
-, p AS (SELECT line_id, regexp_extract(file_path, '(?s)^(.*)/[^/]*$', 1) AS ledger, CAST(d AS DATE) AS date,
+, paid AS (SELECT line_id, regexp_extract(file_path, '(?s)^(.*)/[^/]*$', 1) AS ledger, CAST(d AS DATE) AS date,
                nullif(v[4], '') AS description, nullif(v[3], '') AS payment_mode, a AS amount_paid
         FROM r WHERE reason IS NULL AND a > 0 AND v[4] <> '')
 SELECT x.*, arg_max(y.line_id, (y.date, y.line_id)) AS repeats_line_id
-FROM p x JOIN p y ON x.ledger = y.ledger AND x.description = y.description AND x.amount_paid = y.amount_paid
+FROM paid x JOIN paid y ON x.ledger = y.ledger AND x.description = y.description AND x.amount_paid = y.amount_paid
   AND (y.date = x.date - 1 OR (y.date = x.date AND y.line_id < x.line_id))
 GROUP BY ALL
 """

@@ -25,7 +25,7 @@ batches replace rather than add to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.money import exact_total
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_TOTAL
+from ledgerlens.sources.export_reports import ledger_of_file
 from ledgerlens.sources.exports import parsed_lines
 
 EXPORT_LINE_SCHEMA = T.StructType(
@@ -128,7 +129,7 @@ def start_export_loader(
 def _newest_exports(spark: SparkSession, output: str) -> DataFrame:
     seen = spark.read.schema(_EXPORTS_SCHEMA).parquet(f"{output.rstrip('/')}/exports")
     per_file = seen.groupBy("file_path").agg(F.max(F.struct("exported_at", "export_id")).alias("_w"))
-    return per_file.select(F.col("_w.export_id").alias("export_id"))
+    return per_file.select(F.col("_w.export_id").alias("export_id"), "file_path")
 
 
 def loaded_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -234,3 +235,47 @@ def batch_monthly_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(year_month("date").alias("year_month")).agg(
         exact_total("amount_paid").alias("total_spent"), F.count(F.lit(1)).alias("transaction_count")
     )
+
+
+# --- spending streaks ------------------------------------------------------------------
+
+_DAYS_SCHEMA = "export_id bigint, category string, date date, transactions bigint, spent decimal(22,2), batch_id bigint"
+
+
+def _write_day_batch(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        exports_seen = batch.groupBy("export_id").agg(
+            F.first("file_path").alias("file_path"), F.max("exported_at").alias("exported_at")
+        )
+        days = parsed_lines(batch).where("reason is null").groupBy("export_id", "category", "date").agg(
+            F.count("*").alias("transactions"), exact_total("amount_paid").alias("spent")
+        )
+        days.write.mode("overwrite").parquet(_batch_path(root, "days", batch_id))
+        exports_seen.write.mode("overwrite").parquet(_batch_path(root, "exports", batch_id))
+
+    return write
+
+
+def start_spending_days(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Start keeping what each export spends per category and day, from a stream of export lines.
+
+    It takes in what is available and stops; `checkpoint` keeps the progress, and a batch that runs again replaces its own sums.
+    """
+    return lines.writeStream.foreachBatch(_write_day_batch(output)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def spending_streaks(spark: SparkSession, output: str) -> DataFrame:
+    """Runs of consecutive days on which a ledger spent on a category, from the sums kept so far.
+
+    A ledger is the folder of its files. Only the newest export of each file counts, so a correction may end a streak, and a late
+    row may start, extend or join streaks. The windows see one row per day.
+    """
+    days = spark.read.schema(_DAYS_SCHEMA).parquet(f"{output.rstrip('/')}/days").join(_newest_exports(spark, output), "export_id")
+    daily = days.groupBy(ledger_of_file(), "category", "date").agg(F.sum("transactions").alias("n"), F.sum("spent").alias("spent"))
+    order = Window.partitionBy("ledger", "category").orderBy("date")
+    # Days of one run have the same distance to their number.
+    run = F.date_sub("date", F.row_number().over(order)).alias("run")
+    return daily.select("*", run).groupBy("ledger", "category", "run").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").cast("int").alias("days"),
+        F.sum("n").alias("transactions"), exact_total("spent").alias("total_spent"),
+    ).drop("run")

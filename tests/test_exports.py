@@ -178,3 +178,77 @@ def test_statement_of_a_ledger_by_hand(spark):
         ("", "2023-01", "2", "10.00", "0.10", "Bills", "10.00"),
         ("", "2023-02", "2", "8.00", "0.00", "None", "18.00"),
     ]
+
+
+def test_quarantine_is_stored_with_its_reasons(spark, scratch_dir):
+    lines = _made_up(spark, ["2023-01-31,Food,UPI,a,1.00,0.05,January", "2023-02-31,Food,UPI,b,2.00,0.10,January", "x"])
+    place = dict(database="quarantine_test", database_location=f"{scratch_dir}/db", location=f"{scratch_dir}/rows")
+    for _ in range(2):
+        exports.load_exports_into_table(lines, "loaded", **place)
+    got = spark.table("quarantine_test.loaded_quarantine").collect()
+    assert sorted((r.line, r.reason) for r in got) == [("2023-02-31,Food,UPI,b,2.00,0.10,January", "bad_date"), ("x", "field_count")]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_double_payments_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = export_reports.double_payments(_lines(spark, data_dir)).collect()
+    assert_same_rows(got, duck_rows(data_dir, export_reports.DOUBLE_PAYMENTS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_categories_bought_together_equal_counting_all_sets(spark, request, folder):
+    import itertools
+    from collections import Counter, defaultdict
+
+    data_dir = request.getfixturevalue(folder)
+    days = defaultdict(set)
+    rows = duck_rows(data_dir, f"SELECT file_path, l.date, category FROM ({exports.LOAD_CSV_EXPORTS_SQL}) l JOIN expense_exports USING (line_id) WHERE category IS NOT NULL")
+    for path, date, category in rows:
+        days["/".join(path.split("/")[:-1]), date].add(category)
+    counts = Counter(s for x in days.values() for n in range(1, len(x) + 1) for s in itertools.combinations(sorted(x), n))
+    expected = {}
+    for items, n in counts.items():
+        if len(items) > 1 and n / len(days) >= 0.01:
+            chance = 1.0
+            for x in items:
+                chance *= counts[x,] / len(days)
+            expected[" + ".join(items)] = (len(items), n, n / len(days), n / len(days) / chance)
+    got = {r.categories: tuple(r)[1:] for r in export_reports.categories_bought_together(_lines(spark, data_dir)).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][:2] == v[:2] and got[k][2:] == pytest.approx(v[2:]) for k, v in expected.items())
+
+
+def test_running_totals_follow_corrections(spark, scratch_dir):
+    from ledgerlens.sources import running_totals
+
+    def export(number, minute, *data):
+        """A made-up export of one file."""
+        rows = _made_up(spark, list(data) or ["x"]).where("export_id = 2")
+        return rows.selectExpr(f"line_id + {number} * 1000 AS line_id", f"{number}L AS export_id", "file_path", f"exported_at + INTERVAL {minute} MINUTE AS exported_at", "line_no", "line")
+
+    def totals(folder):
+        return sorted((r.category, r.transactions, str(r.total_spent), r.cashback_transactions) for r in running_totals.read_totals(spark, folder).collect())
+
+    food, bills = "2023-01-31,Food,UPI,a,1.00,0.05,January", "2023-01-31,Bills,UPI,b,7.00,0.00,January"
+    first, late, newer, withdrawn = export(1, 5, food, food, bills), export(2, 1, bills), export(3, 6, food), export(4, 7)
+    folder = f"{scratch_dir}/totals"
+    for lines, expected in (
+        (first, [("Bills", 1, "7.00", 0), ("Food", 2, "2.00", 2)]),
+        (first, [("Bills", 1, "7.00", 0), ("Food", 2, "2.00", 2)]),
+        (late, [("Bills", 1, "7.00", 0), ("Food", 2, "2.00", 2)]),
+        (first.union(newer), [("Food", 1, "1.00", 1)]),
+        (withdrawn, []),
+    ):
+        running_totals.take_in(lines, folder)
+        assert totals(folder) == expected
+    at_once = f"{scratch_dir}/at-once"
+    running_totals.take_in(late.union(newer).union(first), at_once)
+    assert totals(at_once) == [("Food", 1, "1.00", 1)]
+    # A step that broke off before its totals were complete doesn't count, and is done again.
+    import os
+
+    os.remove(f"{at_once}/totals/version=1/_SUCCESS")
+    assert totals(at_once) == []
+    running_totals.take_in(late.union(newer).union(first), at_once)
+    assert totals(at_once) == [("Food", 1, "1.00", 1)]
