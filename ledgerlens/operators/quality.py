@@ -57,25 +57,16 @@ def vocabulary_coverage(ledger: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .distinct()
     )
     vocab = broadcast_if_small(
-        vocabulary.select(F.col("category").alias("_cat"), F.col("description").alias("_desc")),
+        vocabulary.select(F.col("category").alias("_cat"), F.col("description").alias("_desc")).distinct(),
         MAX_BROADCAST_VOCABULARY,
     )
-    used = (
-        triples.join(vocab, (F.col("category") == F.col("_cat")) & (F.col("description") == F.col("_desc")), "left_semi")
-        .groupBy("category", "year_month")
-        .agg(F.count(F.lit(1)).alias("used_descriptions"))
-    )
+    used = triples.join(vocab, (F.col("category") == F.col("_cat")) & (F.col("description") == F.col("_desc")), "left")
     standard = vocabulary.groupBy("category").agg(F.count(F.lit(1)).alias("standard_descriptions"))
-    months = triples.select("category", "year_month").distinct()
     return (
-        months.join(standard, "category")
-        .join(used, ["category", "year_month"], "left")
-        .select(
-            "category",
-            "year_month",
-            "standard_descriptions",
-            F.coalesce(F.col("used_descriptions"), F.lit(0)).alias("used_descriptions"),
-        )
+        used.groupBy("category", "year_month")
+        .agg(F.count("_desc").alias("used_descriptions"))
+        .join(standard, "category")
+        .select("category", "year_month", "standard_descriptions", "used_descriptions")
         .withColumn(
             "coverage_percent",
             F.col("used_descriptions").cast("double") / F.col("standard_descriptions").cast("double") * F.lit(100.0),
@@ -106,16 +97,19 @@ def unused_descriptions(ledger: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Columns: category, description, category_rows (ledger rows of that
     category; 0 when the category never occurs). The ledger is reduced to its
-    distinct (category, description) pairs and per-category counts before
-    either meets the vocabulary.
+    (category, description) pairs, with their counts, before it meets the vocabulary,
+    and is read once.
     """
-    pairs = ledger.select("category", "description").distinct()
-    unused = vocabulary.select("category", "description").join(pairs, ["category", "description"], "left_anti")
-    counts = ledger.where(F.col("category").isNotNull()).groupBy("category").agg(
-        F.count(F.lit(1)).alias("category_rows")
+    standard = vocabulary.select("category", "description").distinct()
+    pairs = ledger.where(F.col("category").isNotNull()).groupBy("category", "description").agg(F.count(F.lit(1)).alias("_rows"))
+    known = standard.withColumn("_known", F.lit(True))
+    # Per category: its rows, and those of its standard descriptions that occur.
+    seen = pairs.join(known, ["category", "description"], "left").groupBy("category").agg(
+        F.sum("_rows").alias("category_rows"), F.collect_set(F.when(F.col("_known"), F.col("description"))).alias("_used")
     )
     return (
-        unused.join(counts, "category", "left")
+        vocabulary.select("category", "description").join(seen, "category", "left")
+        .where(~F.coalesce(F.array_contains("_used", F.col("description")), F.lit(False)))
         .select("category", "description", F.coalesce(F.col("category_rows"), F.lit(0)).alias("category_rows"))
         .orderBy("category", "description")
     )

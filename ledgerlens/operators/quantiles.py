@@ -118,6 +118,8 @@ def exact_quantiles(
         & (F.col("_rank") < F.col("_seg_start") + F.col("_seg_n")),
         "inner",
     ).select(*keys, "_i", "_frac", "_side", "_slice", (F.col("_rank") - F.col("_seg_start")).alias("_local"))
+    # A few rows per key, needed twice below.
+    routed = freeze(routed)
 
     # Only slices that hold a wanted rank are put in order.
     # Running count within each slice of a key; the value whose range covers

@@ -177,7 +177,9 @@ def budget_vs_actual(tracker: DataFrame, ledger: DataFrame) -> DataFrame:
     de-duplicated tracker), ledger_spent (exact sum of amount_paid), gap
     (ledger_spent - budget_total, NULL when either is missing) and
     over_budget (gap above 0). Rows without a date or category are left out
-    on both sides; a month present on one side only still appears. Each side
+    on both sides; a month present on one side only still appears. An entry's
+    budget is what was planned for one such entry, the same for all of its category
+    and month, so budgets add up over the entries as amounts do. Each side
     is reduced to one row per category and month before the full outer join.
     """
     planned = (

@@ -110,8 +110,11 @@ GROUP BY payment_mode ORDER BY total_expenses DESC NULLS LAST
 
 
 def cashback_rows(ledger: DataFrame) -> DataFrame:
-    """Transactions with cashback strictly above zero, largest cashback first."""
-    return ledger.where(F.col("cashback") > 0).orderBy(F.col("cashback").desc())
+    """Transactions with cashback strictly above zero, largest cashback first.
+
+    The other columns break ties, so that many equal cashbacks are sorted by several tasks.
+    """
+    return ledger.where(F.col("cashback") > 0).orderBy(F.col("cashback").desc(), *[c for c in LEDGER_COLUMNS if c != "cashback"])
 
 
 CASHBACK_ROWS_SQL = """
