@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import bitmaps
 from ledgerlens.llm import words as W
-from ledgerlens.llm.keys import document_key
+from ledgerlens.llm.keys import document_key, free_name
 from ledgerlens.session import stored
 
 SHINGLE_WORDS = 5
@@ -217,14 +217,15 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Every row stays, with an empty text if nothing is left of it; a null text stays null.
     """
-    first = first_lines(docs, doc_id, text).select(F.col("document").alias("_document"), F.col("lines").alias("_lines"))
+    key, numbers = free_name(docs, "_document"), free_name(docs, "_lines")
+    first = first_lines(docs, doc_id, text).select(F.col("document").alias(key), F.col("lines").alias(numbers))
 
     @F.arrow_udf("string")
     def kept(texts: pa.Array, lines: pa.Array) -> pa.Array:
         return pa.array([_keep(x.as_py(), set(y.as_py() or ())) for x, y in zip(texts, lines)], pa.string())
 
-    joined = docs.withColumn("_document", document_key(doc_id, text)).join(first, "_document", "left")
-    return joined.withColumn(text, kept(text, "_lines")).select(*docs.columns)
+    joined = docs.withColumn(key, document_key(doc_id, text)).join(first, key, "left")
+    return joined.withColumn(text, kept(text, numbers)).select(*docs.columns)
 
 
 def _keep(text: str | None, lines: set[int]) -> str | None:

@@ -93,7 +93,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of characters other than space and \\t..\\r. A null text
     has no words and so is too short. All other columns pass through as they are,
-    whatever their names; repeated rows are measured each. A text that breaks no rule has
+    but a column `quality` is replaced; repeated rows are measured each. A text that breaks no rule has
     `failed` 0.
     """
     measures = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])

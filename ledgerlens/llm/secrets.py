@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -83,25 +85,37 @@ def random_ranges(run: str, allowed: re.Pattern[str]) -> Iterator[tuple[int, int
             yield from ((at + start, kind, at + end) for start, end in random_parts(part, CLASSES[kind][2]))
 
 
+def _overlapping(spans: list[tuple[int, ...]], start: int, end: int) -> slice:
+    """Where in `spans`, which lie apart and in order, those lie that share a character with this range."""
+    return slice(bisect_right(spans, start, key=itemgetter(1)), bisect_left(spans, end, key=itemgetter(0)))
+
+
 def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, int]]:
     """(start, kind's index, end) of each secret in order; entropy never reports what a pattern has found."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    shaped = list(found)
+    shaped: list[tuple[int, int]] = []
+    for start, _, end in sorted(found):
+        if shaped and start < shaped[-1][1]:
+            shaped[-1] = shaped[-1][0], max(end, shaped[-1][1])
+        else:
+            shaped.append((start, end))
     for m in CANDIDATE.finditer(text):
         if allowed.fullmatch(m[0]):
             continue
-        spans: list[tuple[int, int, int]] = []
-        for start, kind, end in random_ranges(m[0], allowed):
-            start, kind, end = start + m.start(), 3 + kind, end + m.start()
-            if any(a < end and start < b for a, _, b in shaped):
+        # Apart and in order: start, end, number and class.
+        spans: list[tuple[int, int, int, int]] = []
+        for number, (start, kind, end) in enumerate(random_ranges(m[0], allowed)):
+            start, end = start + m.start(), end + m.start()
+            if shaped[_overlapping(shaped, start, end)]:
                 continue
-            # Ranges that overlap are one secret, of the widest part's class.
-            same = [s for s in spans if s[0] < end and start < s[2]]
-            spans = [s for s in spans if s not in same]
-            spans.append((min([start, *(s[0] for s in same)]), same[0][1] if same else kind, max([end, *(s[2] for s in same)])))
-        found += spans
+            # Ranges that overlap are one secret, of the class that was there first: that of the widest part.
+            place = _overlapping(spans, start, end)
+            same = spans[place]
+            _, kind = min((s[2:] for s in same), default=(number, 3 + kind))
+            spans[place] = [(min([start, *(s[0] for s in same)]), max([end, *(s[1] for s in same)]), number, kind)]
+        found += [(start, kind, end) for start, end, _, kind in spans]
     return sorted(found)
 
 
@@ -109,8 +123,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
     """`docs` with a struct `secrets`: counts by pattern, and all spans.
 
     Spans count code points from 0, end exclusive, in order of start, then kind as in KINDS. The patterns
-    match from left to right without overlaps within a kind. A null or empty text has none. All other
-    columns and repeated rows pass through.
+    match from left to right without overlaps within a kind. A null or empty text has none, an empty table stays empty. All other
+    columns and repeated rows pass through, but a column `secrets` is replaced.
     """
 
     @F.arrow_udf(SCHEMA)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.keys import document_key
+from ledgerlens.llm.keys import document_key, free_name
 from ledgerlens.llm.words import LOWER
 from ledgerlens.session import stored
 
@@ -193,6 +193,6 @@ def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     """The document with the smallest id of each group of near-duplicates; rows without an id come last."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "document")
     first = near_duplicates(docs, doc_id, text, words, bits).groupBy("component").agg(F.min(order).alias("of"))
-    marked = docs.withColumn("_document", document_key(doc_id, text))
-    stay = marked.join(first.select(F.col("of.document").alias("_document")), "_document", "left_semi")
-    return stay.dropDuplicates(["_document"]).select(*docs.columns)
+    key = free_name(docs, "_document")
+    stay = docs.withColumn(key, document_key(doc_id, text)).join(first.select(F.col("of.document").alias(key)), key, "left_semi")
+    return stay.dropDuplicates([key]).select(*docs.columns)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.keys import free_name
 from ledgerlens.session import stored
 
 
@@ -62,10 +63,11 @@ def mix_sources(
     """`docs` with a struct `mix`: size, source_size, target and taken (words of the document in the mix).
 
     A document at a source's cut gives only as many words as are missing, so each source meets its
-    target to the word. Keys come from the id, the text and `seed`, so that reruns agree; rows equal in
+    target to the word, or as near as equal rows at the cut allow. Keys come from the id, the text and `seed`, so that reruns agree; rows equal in
     both share a key, and a cut through them takes the same part of each. A null text has no words. Null
-    is a source of its own. Empty tables stay empty; other columns pass through.
+    is a source of its own. Empty tables stay empty; other columns pass through, but a column `mix` is replaced.
     """
+    own = free_name(docs, "_plan")
     key = F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed))
     keyed = docs.select(F.col(source).alias("source"), key.alias("key"), word_count(F.col(text)).alias("size"))
     slices = stored(
@@ -95,14 +97,14 @@ def mix_sources(
     )
     plan = stored(
         targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-        .select(F.struct("source", "source_size", "target", "whole_rounds", "cut_key", "cut_part").alias("_plan"))
+        .select(F.struct("source", "source_size", "target", "whole_rounds", "cut_key", "cut_part").alias(own))
     )
-    size, of = word_count(F.col(text)), F.col("_plan")
+    size, of = word_count(F.col(text)), F.col(own)
     partly = F.when(key < of["cut_key"], size).when(key == of["cut_key"], F.round(size * of["cut_part"]).cast("long")).otherwise(0)
     return (
         docs.join(plan, F.col(source).eqNullSafe(of["source"]))
         .withColumn("mix", F.struct(size.alias("size"), of["source_size"].alias("source_size"), of["target"].alias("target"), (of["whole_rounds"] * size + partly).cast("long").alias("taken")))
-        .drop("_plan")
+        .drop(own)
     )
 
 
@@ -115,13 +117,13 @@ def take_mix(mixed: DataFrame, text: str = "text", whole: bool = False) -> DataF
     size, taken = F.col("mix.size"), F.col("mix.taken")
     if whole:
         taken = (F.round(F.try_divide(taken, size)) * size).cast("long")
-    rest = taken % size
+    rest, words = taken % size, free_name(mixed, "_words")
     copies = F.concat(F.array_repeat(size, (taken / size).cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
     parts = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = F.when(F.col(text).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(parts, F.lit(1), (F.col("_words") + leading).cast("int")), "")
+    cut = F.array_join(F.slice(parts, F.lit(1), (F.col(words) + leading).cast("int")), "")
     return (
-        mixed.where(taken > 0).withColumn("_words", F.explode(copies))
-        .withColumn(text, F.when(F.col("_words") < size, cut).otherwise(F.col(text)))
-        .drop("mix", "_words")
+        mixed.where(taken > 0).withColumn(words, F.explode(copies))
+        .withColumn(text, F.when(F.col(words) < size, cut).otherwise(F.col(text)))
+        .drop("mix", words)
     )

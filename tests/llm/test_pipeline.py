@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from ledgerlens.llm import source_mix
+from ledgerlens.llm import language_model, source_mix
 from tests.llm.rows import prose
 
 
@@ -27,3 +29,16 @@ def test_stages_hand_on_the_columns_of_documents(spark, tmp_path):
     assert quality.columns == docs.columns
     final = corpus_pipeline.run(spark, str(tmp_path))
     assert {x.doc_id for x in final.collect()} <= set(range(30)) and final.where("not round_trip").count() == 0
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    names = ("quality", "mix", "_document", "_lines", "_plan", "_words", "_text", "row")
+    rows = [(i, prose(i % 20, 80), f"s{i % 3}", *(f"{name}{i}" for name in names)) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names))
+    for stage in (corpus_pipeline.quality, corpus_pipeline.lines, corpus_pipeline.near_copies, corpus_pipeline.mix):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all(x[name] == f"{name}{x.doc_id}" for x in found for name in names)
+    scored = language_model.score_texts(docs, F.lit(True))
+    assert scored.columns == [*docs.columns, "model"] and all(x[name] == f"{name}{x.doc_id}" for x in scored.collect() for name in names)
