@@ -7,15 +7,24 @@ later failure costs no earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import line_dedup, quality_rules, queries, simhash, source_mix
+from ledgerlens.llm.keys import free_name
 from ledgerlens.session import stored
 
 
+def _beside(docs: DataFrame, column: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `stage` makes of the documents, while a column of theirs with the name that it uses goes by another one."""
+    other = free_name(docs, column)
+    return stage(docs.withColumnRenamed(column, other)).withColumnRenamed(other, column).select(*docs.columns)
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality_rules.ledger(docs).where(quality_rules.passes("v1")).select(*docs.columns)
+    return _beside(docs, "quality", lambda rows: quality_rules.ledger(rows).where(quality_rules.passes("v1")).drop("quality"))
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +39,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sources in their target proportions, to the nearest whole document; a document may appear twice."""
-    return source_mix.take_mix(source_mix.mix_sources(docs), whole=True).select(*docs.columns)
+    return _beside(docs, "mix", lambda rows: source_mix.take_mix(source_mix.mix_sources(rows), whole=True))
 
 
 def segment(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
