@@ -10,14 +10,17 @@ import pytest
 
 from ledgerlens import queries
 
-# Every batch query over the ledger and profile tables (streams and writers excluded).
+# These handle each category's series of monthly totals in Python.
+MONTHLY_SERIES = {"forecast_spending", "spending_shifts"}
+
+# Every other batch query over the ledger and profile tables (streams and writers excluded).
 BATCH = [
     name
     for name in dir(queries)
     if not name.startswith("_")
     and callable(getattr(queries, name))
     and getattr(getattr(queries, name), "__module__", "") == queries.__name__
-    and name not in {"export_monthly_csv", "load_ledger_table", "generate_ledger"}
+    and name not in {"export_monthly_csv", "load_ledger_table", "generate_ledger"} | MONTHLY_SERIES
 ]
 
 
@@ -36,6 +39,15 @@ def test_no_python_in_batch_plans(spark, small_dir, name):
         assert node not in plan, f"{name} runs Python: {node}"
 
 
+@pytest.mark.parametrize("name", sorted(MONTHLY_SERIES))
+def test_python_sees_monthly_totals_only(spark, small_dir, name):
+    nodes = [line.strip(" +-:").split("(")[0].split(" ")[0] for line in _plan(getattr(queries, name)(spark, small_dir)).splitlines()]
+    python = [node for node in nodes if "Python" in node or "Pandas" in node or "Arrow" in node]
+    # The ledger is aggregated, partly before and wholly after a shuffle, below the one node that runs Python.
+    assert python == ["FlatMapGroupsInPandas"]
+    assert nodes[nodes.index(python[0]) :].count("HashAggregate") == 2
+
+
 @pytest.mark.parametrize(
     "name, pushed",
     [
