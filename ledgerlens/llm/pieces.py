@@ -8,6 +8,10 @@ so that an A* search meets complete paths in order of their score.
 No piece crosses the start of a word, so a text's lattice falls apart into
 words, which are searched once and remembered. The best segmentations of the
 text then combine those of the words that cost least to change.
+
+The tokenizer that a vocabulary file belongs to may cut words otherwise: one with merge ranks (BPE) joins
+neighbours in their order and knows no probabilities. Its own ids are therefore given beside the best ones.
+Models are trained on the tokenizer's ids; the n best vary them.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ RUN_CHARS = 1 << 20
 #: Longer words, and those with characters outside the vocabulary, are searched one by one.
 TABLED = 40
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-SCHEMA = "ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
+SCHEMA = "tokenizer_ids array<int>, ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
 
 class Edge(NamedTuple):
@@ -84,7 +88,9 @@ class Vocabulary:
         self.hashed_scores = np.array([self.pieces[name][1] for name in by_hash])
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
-        self.words = re.compile(_word_pattern(list(self.pieces)))
+        alone = "".join(c for c in "\n\t\r" if not any(c in name for name in self.pieces if len(name) > 1))
+        self.words = re.compile(_word_pattern(alone))
+        self.model, self.break_ = model, (alone or "\n")[0]
 
     def lattice(self, word: str) -> tuple[list[list[Edge]], list[float]]:
         """The edges that end at each position, and the best score from the start to it."""
@@ -202,14 +208,25 @@ class Vocabulary:
         found = [(row[length - size :].tobytes(), total, total - other) for row, size, total, other in zip(ids, sizes.tolist(), best[length].tolist(), second.tolist())]
         return found, known.tolist()
 
+    def tokenized(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids that the tokenizer gives each word inside a text, as 32-bit integers.
+
+        It puts a space before every text, so the words are encoded behind a break, whose ids are cut off again.
+        """
+        skipped = len(self.model.encode(self.break_))
+        for start in range(0, len(words), 4096):
+            part = words[start : start + 4096]
+            for word, ids in zip(part, self.model.encode([self.break_ + word for word in part], num_threads=1)):
+                yield word, np.array(ids[skipped:], dtype=np.int32).tobytes()
+
     def decode(self, ids: list[int]) -> str:
         """The text of these ids; the space before the first word is none of it."""
         return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def _word_pattern(pieces: list[str]) -> str:
-    """A pattern that cuts texts only where no piece joins the neighbours: before a word's spaces, and around line breaks."""
-    alone = re.escape("".join(c for c in "\n\t\r" if not any(c in name for name in pieces if len(name) > 1)))
+def _word_pattern(alone: str) -> str:
+    """A pattern that cuts texts only where no piece joins the neighbours: before a word's spaces, and around the breaks `alone`."""
+    alone = re.escape(alone)
     return "|".join([f"[{alone}]"] * bool(alone) + [f" *[^ {alone}]+", " +"])
 
 
@@ -226,18 +243,29 @@ class Segmenter:
         self.vocabulary, self.n = _vocabulary(path), n
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.ranked: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        #: The tokenizer's ids of the known words that it cuts otherwise.
+        self.otherwise: dict[str, bytes] = {}
 
-    def segment(self, texts: list[str]) -> Iterator[tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
-        """Per text the best ids (as bytes), their score, and the next n - 1 segmentations as edits of the best."""
+    def segment(self, texts: list[str]) -> Iterator[tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]], bytes]]:
+        """Per text the best ids (as bytes), their score, the next n - 1 segmentations as edits of the best, and the tokenizer's ids."""
         split = [self.vocabulary.words.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.ranked.clear()
-        self.known.update(self.vocabulary.best_of(sorted(set().union(*split).difference(self.known))))
-        for words in split:
+            self.otherwise.clear()
+        new = sorted(set().union(*split).difference(self.known))
+        self.known.update(self.vocabulary.best_of(new))
+        self.otherwise.update((word, ids) for word, ids in self.vocabulary.tokenized(new) if ids != self.known[word][0])
+        for text, words in zip(texts, split):
             ids, scores, losses = zip(*map(self.known.__getitem__, words)) if words else ((), (), ())
             score = math.fsum(scores)
-            yield b"".join(ids), score, self._alternatives(words, ids, losses, score)
+            yield b"".join(ids), score, self._alternatives(words, ids, losses, score), self._tokenized(text, words, ids)
+
+    def _tokenized(self, text: str, words: list[str], best: tuple[bytes, ...]) -> bytes:
+        # The tokenizer takes this character for a space, so words that hold it are not cut apart as it would.
+        if "▁" in text:
+            return np.array(self.vocabulary.model.encode(text), dtype=np.int32).tobytes()
+        return b"".join(map(self.otherwise.get, words, best))
 
     def _alternatives(self, words: list[str], best: tuple[bytes, ...], losses: tuple[float, ...], score: float) -> list:
         """None of the n best changes a word beyond the n - 1 that cost least to change, so these are combined."""
@@ -268,11 +296,17 @@ def _runs(column: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
 def encode(text: Column, path: str, n: int = N_BEST) -> Column:
-    """The n best segmentations of `text` as a struct: ids and score of the best, and the others.
+    """The tokenizer's own ids of `text`, and its n best segmentations: ids and score of the best, and the others.
 
     An alternative replaces, for each of its edits, `length` ids of the best from position `at` on. Whole texts
     are segmented, white space included, and `decode` gives them back exactly. Null and empty texts have no ids.
+    Repeated rows get equal results, and an empty table an empty one.
     """
 
     @F.arrow_udf(SCHEMA)
@@ -282,9 +316,8 @@ def encode(text: Column, path: str, n: int = N_BEST) -> Column:
         others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
         for column in columns:
             found = [x for run in _runs(column) for x in segmenter.segment(run)]
-            offsets = np.concatenate([[0], np.cumsum([len(x[0]) // 4 for x in found])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join([x[0] for x in found]), dtype=np.int32)))
-            yield pa.StructArray.from_arrays([ids, pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], others)], ["ids", "score", "alternatives"])
+            scores, ranked = pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], others)
+            yield pa.StructArray.from_arrays([_lists([x[3] for x in found]), _lists([x[0] for x in found]), scores, ranked], ["tokenizer_ids", "ids", "score", "alternatives"])
 
     return encoded(text)
 

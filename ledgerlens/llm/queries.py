@@ -38,11 +38,11 @@ def piece_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segmented(docs: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, ids, score, alternatives and round_trip of `docs`."""
+    """doc_id, n_tokens and tokenizer_ids, as the tokenizer cuts the texts of `docs`, and ids, score, alternatives and round_trip of the best segmentation."""
     path = vocabulary_path()
     coded = docs.select("doc_id", "text", pieces.encode(F.col("text"), path).alias("coded"))
     same = pieces.decode(F.col("coded.ids"), path) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.score", "coded.alternatives", same.alias("round_trip"))
+    return coded.select("doc_id", F.size("coded.tokenizer_ids").cast("long").alias("n_tokens"), "coded.tokenizer_ids", "coded.ids", "coded.score", "coded.alternatives", same.alias("round_trip"))
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import sentencepiece
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_model, pieces, site_quality, vector_search
@@ -30,7 +31,7 @@ def test_segmentations_are_the_n_best_of_all(spark):
     vocabulary = pieces.Vocabulary(path)
     for text in ("the rivers", "of 市場 x", "aaa aaa", "\nnorth😀"):
         best, others = None, None
-        [(ids, score, others)] = pieces.Segmenter(path, 4).segment([text])
+        [(ids, score, others, _)] = pieces.Segmenter(path, 4).segment([text])
         best = tuple(np.frombuffer(ids, dtype=np.int32).tolist())
         built = [(score, best)]
         for s, edits in others:
@@ -52,6 +53,19 @@ def test_decoding_gives_texts_back(spark):
         assert decoded == (text or "") and (ids == []) == (not text)
 
 
+def test_the_tokenizers_own_ids_are_those_of_its_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    odd = ["\n", " ", "a\nthe  end \n\n\tx", "▁ b▁▁c", "<s> </s> <unk> <0x0A>", "é😀 ﬁ\u00a0x\r\n", "x" * 5000, "   lead", "trail   ", "\0 a"]
+    rows = documents() + [(100 + i, text, None, None, None) for i, text in enumerate(odd + [prose(i, 300) for i in range(20)])]
+    docs = spark.createDataFrame(rows + rows[-2:], SCHEMA)
+    got = docs.select("text", pieces.encode(docs.text, path).alias("c")).select("text", "c.tokenizer_ids").collect()
+    assert len(got) == len(rows) + 2
+    for text, ids in got:
+        assert ids == library.encode(text or ""), text
+    assert docs.limit(0).select(pieces.encode(docs.text, path)).count() == 0
+
+
 def test_many_words_at_once_match_one_at_a_time():
     vocabulary = pieces.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     words = sorted({" " + w for w in prose(1, 800).split()} | {"é😀", " " * 5, "x" * 60})
