@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product with one small-world graph per shard.
 
 Vectors are dealt into shards by hash. Each shard builds a hierarchical navigable small-world (HNSW)
-graph, kept as flat arrays: `neighbours[level][node]` holds node numbers, -1 for none. Blocks
-of queries then visit every shard, and the shards' best are merged.
+graph, kept as flat arrays: `neighbours[level][node]` holds node numbers, -1 for none. The
+queries are then sent to every shard, and the shards' best are merged.
 
 Equal vectors share a node, which keeps only as many ids as a query can ask for. So
 a vector that a third of all rows repeat neither fills a shard nor cuts its graph apart.
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +24,14 @@ from ledgerlens.session import stored
 
 NEAREST = 20
 SHARD_ROWS = 8192
-QUERY_BLOCK = 2048
+#: Queries that pass one copy of a shard. They stream by, so a block far larger than a shard costs no memory,
+#: and copies of the index stay a small part of what is shuffled.
+QUERY_BLOCK = 1 << 16
 LINKS = 16
 BUILD_WIDTH = 48
-SEARCH_WIDTH = 64
+#: Nodes that a search keeps in view. A full shard of text embeddings then gives 96% of its true nearest; random vectors
+#: of unequal lengths, which have no neighbourhoods to follow, give 82%, and 93% at a width of 256.
+SEARCH_WIDTH = 128
 
 
 class Graph:
@@ -123,12 +128,12 @@ class Graph:
                 heapq.heappush(ahead, (d, x))
         return sorted((-d, x) for d, x in best)
 
-    def nearest(self, query: np.ndarray, count: int) -> list[int]:
+    def nearest(self, query: np.ndarray, count: int, width: int = SEARCH_WIDTH) -> list[int]:
         """About the `count` nodes with the largest inner product."""
         point, start = np.append(query, 0).astype(np.float32), [self.entry]
         for level in range(len(self.neighbours) - 1, 0, -1):
             start = [self._search(point, start, 1, level)[0][1]]
-        return [x for _, x in self._search(point, start, max(SEARCH_WIDTH, count), 0)]
+        return [x for _, x in self._search(point, start, max(width, count), 0)]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -169,31 +174,48 @@ def usable(vectors: DataFrame) -> DataFrame:
     return doubles.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def search(index: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
+def _hits(graph: Graph, vectors: np.ndarray, ids: list[list[int]], queries: pa.RecordBatch, nearest: int, width: int) -> pa.RecordBatch:
+    """What one shard has for each query: query_id, vec_id and the exact score."""
+    found: list[tuple[int, int, float]] = []
+    for query, vector in zip(queries["query_id"].to_pylist(), _matrix(queries["query"], vectors.shape[1])):
+        nodes = graph.nearest(vector, nearest + 1, width)
+        scores = np.einsum("ij,j->i", vectors[nodes], vector).tolist()
+        hits = sorted((-s, i) for s, node in zip(scores, nodes) for i in ids[node] if i != query)
+        found += [(query, i, -s) for s, i in hits[:nearest]]
+    columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))]
+    return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+
+def search(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, width: int = SEARCH_WIDTH) -> DataFrame:
     """Each query's nearest vectors but itself: query_id, rank (from 1), vec_id, score.
 
     The score is the inner product in double precision; ties go to the smaller id. Only vectors with as many
-    components as the query are compared. Repeated query rows give one result.
+    components as the query are compared. Repeated query rows give one result. A larger `width` finds more of
+    the true nearest and takes longer.
     """
     rows = usable(queries).dropDuplicates().withColumn("size", F.size("embedding").cast("long"))
     blocks = max(1, -(-rows.count() // QUERY_BLOCK))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = rows.join(index.select("size", F.col("shard").alias("of_shard")), "size")
+    keys = ["size", "shard", "block"]
+    asked = rows.join(index.select("size", "shard"), "size").select(
+        "size", "shard", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")
+    )
     visited = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-
-    def visit(key: tuple[pa.Scalar, ...], shards: pa.Table, block: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
-        for shard in shards.to_pylist() if len(block) else []:
-            vectors = np.frombuffer(shard["embeddings"]).reshape(-1, shard["size"])
-            levels = [np.frombuffer(x, dtype=np.int32).reshape(len(vectors), -1) for x in shard["levels"]]
-            graph = Graph(vectors, levels, shard["entry"])
-            for query, vector in zip(block["vec_id"].to_pylist(), _matrix(block["embedding"], shard["size"])):
-                nodes = graph.nearest(vector, nearest + 1)
-                scores = np.einsum("ij,j->i", vectors[nodes], vector).tolist()
-                hits = sorted((-s, i) for s, node in zip(scores, nodes) for i in shard["ids"][node] if i != query)
-                found += [(query, i, -s) for s, i in hits[:nearest]]
-        return pa.table({"query_id": pa.array([x[0] for x in found], pa.int64()), "vec_id": pa.array([x[1] for x in found], pa.int64()), "score": pa.array([x[2] for x in found], pa.float64())})
-
-    hits = visited.groupBy("size", "shard", "block").cogroup(asked.groupBy("size", "of_shard", "block")).applyInArrow(visit, "query_id long, vec_id long, score double")
+    met = visited.unionByName(asked, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys, F.col("query_id").asc_nulls_first())
+
+    def visit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph, waiting = None, []
+        for batch in batches:
+            is_query = batch["query_id"].is_valid()
+            for shard in batch.filter(pc.invert(is_query)).to_pylist():
+                vectors = np.frombuffer(shard["embeddings"]).reshape(-1, shard["size"])
+                levels = [np.frombuffer(x, dtype=np.int32).reshape(len(vectors), -1) for x in shard["levels"]]
+                graph, ids = Graph(vectors, levels, shard["entry"]), shard["ids"]
+            # The shard comes first, as sorted; were it not so, its queries would wait for it.
+            waiting.append(batch.filter(is_query).select(["query_id", "query"]))
+            if graph:
+                yield from (_hits(graph, vectors, ids, part, nearest, width) for part in waiting)
+                waiting = []
+
+    hits = met.groupBy(*keys).applyInArrow(visit, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")

@@ -98,6 +98,24 @@ def test_neighbours_are_nearly_all_found(spark, monkeypatch):
     assert vector_search.search(vector_search.build_index(table.limit(0)), table.limit(0)).count() == 0
 
 
+def test_a_full_shard_finds_nine_in_ten_of_the_nearest():
+    draw = np.random.default_rng(11)
+    vectors = draw.normal(size=(vector_search.SHARD_ROWS, 32)) * draw.uniform(0.5, 2, size=(vector_search.SHARD_ROWS, 1))
+    graph = vector_search.Graph.build(vectors)
+    queries = vectors[::64]
+    want = np.argsort(-(queries @ vectors.T), axis=1)[:, : vector_search.NEAREST]
+    hits = sum(len(set(graph.nearest(q, vector_search.NEAREST, width=256)) & set(w.tolist())) for q, w in zip(queries, want))
+    assert hits >= 0.9 * want.size
+
+
+def test_a_shard_and_its_queries_share_one_shuffle(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = vector_search.search(vector_search.build_index(table, shard_rows=10), table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    visit = plan[plan.index("FlatMapGroupsInArrow") :].splitlines()[1:4]
+    assert sum("Sort [" in line for line in visit) == 1 and "Exchange hashpartitioning" in "".join(visit)
+
+
 def test_base_scores_are_exact_and_the_model_learns(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 40)
     rows = [(i, prose(i % 30, 120), "s", None, None) for i in range(120)] + documents()
