@@ -38,13 +38,13 @@ def match_descriptions(ledger: DataFrame, vocabulary: DataFrame, max_edits: int
     size = F.length("description")
     length = F.explode(F.sequence(F.greatest(F.lit(0), size - max_edits), size + max_edits)).alias("length")
     moved = F.explode(F.sequence(F.greatest(F.lit(-max_edits), -start), F.lit(max_edits))).alias("moved")
-    texts = unknown.select("description", length).select("*", number).select("*", start.alias("start"), (end - start).alias("size"), moved)
+    texts = unknown.select("description", "transactions", length).select("*", number).select("*", start.alias("start"), (end - start).alias("size"), moved)
     fits = F.col("start") + F.col("moved") + F.col("size") <= size
     pieces = texts.where(fits).withColumn("piece", F.col("description").substr(F.col("start") + F.col("moved") + 1, F.col("size")))
 
-    met = pieces.select("description", "length", "part", "piece").distinct().join(keys, ["length", "part", "piece"])
-    pairs = met.select("description", "standard_description", "category").distinct()
+    # A text has dozens of pieces, so they go straight into the join. Pairs that meet in several of them do no harm to a minimum.
+    met = pieces.select("description", "transactions", "length", "part", "piece").join(keys, ["length", "part", "piece"])
     edits = F.levenshtein("description", "standard_description", max_edits)
     nearest = F.min(F.struct("edits", "standard_description", "category")).alias("to")
-    best = pairs.withColumn("edits", edits).where("edits >= 0").groupBy("description").agg(nearest)
-    return best.join(counted, "description").select("description", "to.standard_description", "to.category", "to.edits", "transactions")
+    best = met.withColumn("edits", edits).where("edits >= 0").groupBy("description", "transactions").agg(nearest)
+    return best.select("description", "to.standard_description", "to.category", "to.edits", "transactions")

@@ -63,6 +63,14 @@ def test_made_up_misspellings(spark):
         assert sorted(map(tuple, got.collect())) == nearest(Counter(texts + texts[:50]), vocabulary, most)
 
 
+def test_pieces_of_texts_are_looked_up_as_they_are_cut(spark, small_dir):
+    ledger, vocabulary = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("expenses", "category_vocabulary"))
+    plan = spelling.match_descriptions(ledger, vocabulary)._jdf.queryExecution().executedPlan().toString()
+    # Only whole descriptions are gathered in memory, below the step that cuts them into dozens of pieces.
+    above, below = plan.split("Generate explode", 1)
+    assert "HashAggregate" not in above and "HashAggregate" in below
+
+
 def paired(entries: list[tuple], transactions: list[tuple]) -> list[tuple]:
     """Takes the best of all pairs, again and again."""
     free, by_key = Counter(transactions), defaultdict(list)
