@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import discard, stored
+from ledgerlens.session import stored
 
 MAX_DAYS = 3
 
 
+def _take(pairs: DataFrame, best: Column, *place: str) -> DataFrame:
+    """Pairs taken in this round, and those whose place has transactions left.
+
+    A pair is taken if it is the `best` of its entry and fewer better ones compete for the transactions of its place than are free.
+    """
+    rivals = Window.partitionBy(*place)
+    rank = F.row_number().over(rivals.orderBy(F.abs("days_apart"), "entry", "days_apart"))
+    marked = pairs.withColumn("taken", best & (rank <= F.col("free")))
+    left = marked.withColumn("free", F.col("free") - F.count_if("taken").over(rivals)).where("taken or free > 0")
+    return stored(left.select("entry", "slot", "days_apart", "free", "taken"))
+
+
 def reconcile_budget_entries(budget: DataFrame, ledger: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Every distinct budget entry with the date of its ledger transaction and the days between them, NULL if it has none.
 
@@ -19,31 +31,30 @@ def reconcile_budget_entries(budget: DataFrame, ledger: DataFrame, max_days: int
     Going through all pairs in that order would take one task. But a pair is sure to be taken as soon as it is the best of its entry, and fewer
     better ones compete for its transactions than there are. All such pairs are taken at once, round after round, until none is left. Equal
     transactions of a day are kept as one row with their number, and each entry is sent to the few dates around its own.
+
+    Entries are numbered in their order and transactions as they are met, so that pairs are a few numbers each. No pair is better
+    than one of the same day, so these are settled where entries and transactions meet.
     """
     finite = F.when(~F.isnan("amount"), F.col("amount"))
-    entries = stored(budget.distinct().withColumn("amount", finite).withColumn("entry", F.monotonically_increasing_id()))
-    slots = ledger.where("date is not null and category is not null and amount_paid is not null").groupBy(
-        "category", F.col("amount_paid").cast("double").alias("amount"), F.col("date").alias("ledger_date")
-    ).agg(F.count("*").alias("free"))
-
+    ordered = budget.distinct().orderBy("entry_id", "date", *[name for name in budget.columns if name not in ("entry_id", "date")])
+    entries = stored(ordered.select("entry_id", "date", "category", finite.alias("amount"), F.monotonically_increasing_id().alias("entry")))
+    place = ("category", "amount_paid", "ledger_date")
+    slots = ledger.withColumnRenamed("date", "ledger_date").dropna(subset=[*place]).groupBy(*place).agg(F.count("*").alias("free"))
+    slots = slots.withColumn("slot", F.monotonically_increasing_id())
+
+    # Money amounts are exact as doubles too, so both sides can meet by the ledger's own type, whose rows need no second shuffle.
+    paid = F.col("amount").try_cast(ledger.schema["amount_paid"].dataType)
     days = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))).alias("days_apart")
-    near = entries.where("date is not null").select("entry", "entry_id", "date", "category", "amount", days).withColumn("ledger_date", F.date_add("date", F.col("days_apart")))
-    place = ("category", "amount", "ledger_date")
-    order = F.struct(F.abs("days_apart").alias("apart"), "entry_id", "date", "ledger_date", "entry")
-    pairs = stored(near.join(slots, [*place]).select("entry", *place, "days_apart", "free", order.alias("order")))
-
-    taken = None
-    while not pairs.isEmpty():
-        rank = F.row_number().over(Window.partitionBy(*place).orderBy("order"))
-        first = F.row_number().over(Window.partitionBy("entry").orderBy("order"))
-        sure = stored(pairs.withColumn("rank", rank).withColumn("first", first).where("first = 1 and rank <= free").select("entry", *place, "days_apart"))
-        taken = sure if taken is None else taken.union(sure)
-        used = sure.groupBy(*place).agg(F.count("*").alias("used"))
-        open_ = pairs.join(sure.select("entry"), "entry", "left_anti").join(used, [*place], "left")
-        left = stored(open_.withColumn("free", F.col("free") - F.coalesce("used", F.lit(0))).where("free > 0").select(*pairs.columns))
-        discard(pairs)
-        pairs = left
-    found = entries.select("entry", "entry_id", "date", "category", "amount")
-    if taken is None:
-        return found.select("entry_id", "date", "category", "amount", F.lit(None).cast("date").alias("ledger_date"), F.lit(None).cast("int").alias("days_apart"))
-    return found.join(taken.select("entry", "ledger_date", "days_apart"), "entry", "left").drop("entry")
+    near = entries.where("date is not null").where(paid.cast("double") == F.col("amount")).select("entry", "date", "category", paid.alias("amount_paid"), days)
+    met = near.withColumn("ledger_date", F.date_add("date", F.col("days_apart"))).drop("date").join(slots, [*place])
+
+    pairs = _take(met, F.col("days_apart") == 0, *place)
+    taken = pairs.where("taken")
+    own = Window.partitionBy("entry")
+    while not pairs.where("not taken").isEmpty():
+        unpaired = pairs.withColumn("paired", F.bool_or("taken").over(own)).where("not paired")
+        first = F.row_number().over(own.orderBy(F.abs("days_apart"), "days_apart"))
+        pairs = _take(unpaired.withColumn("first", first), F.col("first") == 1, "slot")
+        taken = taken.union(pairs.where("taken"))
+    found = entries.join(taken.select("entry", "days_apart"), "entry", "left")
+    return found.select("entry_id", "date", "category", "amount", F.date_add("date", F.col("days_apart")).alias("ledger_date"), "days_apart")

@@ -111,3 +111,16 @@ def test_entries_that_compete_for_transactions(spark):
     rows = [(day + dt.timedelta(draw.randrange(25)), "Food", None, None, Decimal(draw.randrange(2)), None, None) for _ in range(120)]
     assert check_pairs(spark.createDataFrame(entries, BUDGET), spark.createDataFrame(rows, LEDGER_SCHEMA)) > 80
     assert check_pairs(spark.createDataFrame(entries[:5], BUDGET), spark.createDataFrame([], LEDGER_SCHEMA)) == 0
+
+
+def test_pairs_of_the_same_day_are_settled_where_they_meet(spark, monkeypatch):
+    tables, day = [], dt.date(2024, 2, 28)
+    monkeypatch.setattr(reconcile, "stored", lambda df: tables.append(df.localCheckpoint()) or tables[-1])
+    # Made-up entries, each of which has a transaction of its day; the last amount is none that a ledger can hold.
+    entries = [(i, day + dt.timedelta(i % 5), "Food", round(0.1 * (i % 7), 2), None) for i in range(70)] + [(99, day, "Food", 1e300, None)]
+    rows = [(date, food, None, None, Decimal(f"{amount:.2f}"), None, None) for _, date, food, amount, _ in entries[:-1]]
+    got = reconcile.reconcile_budget_entries(spark.createDataFrame(entries, BUDGET), spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert sorted((r.entry_id, r.days_apart) for r in got) == [*((i, 0) for i in range(70)), (99, None)]
+    # The entries, and one round of pairs that holds numbers only.
+    assert len(tables) == 2
+    assert {kind for _, kind in tables[1].dtypes} <= {"bigint", "int", "boolean"}
