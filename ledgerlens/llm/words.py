@@ -22,7 +22,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Texts are handled in runs of about this many bytes, to bound a task's memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 #: Longer words are hashed one by one.
 LONG_WORD = 1024
 _SPAN = 1 << 18
