@@ -74,6 +74,22 @@ def test_many_words_at_once_match_one_at_a_time():
         assert ids == own[0] and math.isclose(score, own[1]) and (lost == own[2] or math.isclose(lost, own[2], abs_tol=1e-9))
 
 
+def test_words_that_recur_stay_known(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(pieces, "REMEMBERED", 300)
+    texts = ["again and again " + prose(i, 200) for i in range(8)]
+    kept = pieces.Segmenter(path, 3)
+    searched = []
+    best_of = pieces.Vocabulary.best_of
+    monkeypatch.setattr(pieces.Vocabulary, "best_of", lambda self, words: searched.extend(words) or best_of(self, words))
+    for text in texts:
+        found = list(kept.segment([text]))
+        before = len(searched)
+        assert found == list(pieces.Segmenter(path, 3).segment([text]))
+        del searched[before:]
+    assert searched.count(" again") == 1
+
+
 def test_neighbours_are_nearly_all_found(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 16)
     draw = np.random.default_rng(5)
