@@ -435,8 +435,9 @@ def encode(text: Column, path: str, n: int = N_BEST) -> Column:
         segmenter = _segmenter(path, n)
         edit = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
-        for column in columns:
-            found = [x for run in _runs(column) for x in segmenter.segment(run)]
+        # Each run is handed on by itself, so that a worker never holds the results of a whole batch.
+        for run in itertools.chain.from_iterable(map(_runs, columns)):
+            found = list(segmenter.segment(run))
             scores, ranked = pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], others)
             yield pa.StructArray.from_arrays([_lists([x[3] for x in found]), _lists([x[0] for x in found]), scores, ranked], ["tokenizer_ids", "ids", "score", "alternatives"])
 

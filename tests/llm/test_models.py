@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -74,6 +75,14 @@ def test_many_words_at_once_match_one_at_a_time():
         assert ids == own[0] and math.isclose(score, own[1]) and (lost == own[2] or math.isclose(lost, own[2], abs_tol=1e-9))
 
 
+def test_results_are_handed_on_before_a_batch_ends(monkeypatch):
+    monkeypatch.setattr(pieces, "RUN_CHARS", 1000)
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    function = pieces.encode(None, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    made = [len(part) for part in function(iter([pa.array([prose(i, 300) for i in range(5)])]))]
+    assert made == [1] * 5
+
+
 def test_words_that_recur_stay_known(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     monkeypatch.setattr(pieces, "REMEMBERED", 300)
