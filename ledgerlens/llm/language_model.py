@@ -37,6 +37,8 @@ COMMON_WORDS = 1 << 18
 #: The token that ends every text, and stands before its first word.
 END = np.uint64(0x6C62272E07BB0142)
 _COUNT_BLOCK = 8 << 20
+#: Texts are scored in runs of about this many bytes: the longer, the fewer grams are looked up twice.
+_SCORE_BLOCK = 2 << 20
 #: A pair to join, the hashes of its words if their levels aren't told yet, and these levels.
 LOW = "gram: long, word: long, before: long, word_level: byte, before_level: byte"
 
@@ -82,11 +84,20 @@ def _lowest_level(sizes: dict[int, int], limit: float) -> int:
     return level
 
 
+def _drawn(grams: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """What the positions of these grams at a level are taken from."""
+    return W.mix(grams + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _bit(drawn: np.ndarray, probe: int) -> np.ndarray:
+    """One of the PROBES positions, within their part, that stand for grams at a level."""
+    return (drawn >> np.uint64(18 * probe)) & np.uint64(PART_BITS - 1)
+
+
 def _bits(grams: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
-    """The positions, within their part, that stand for these grams at a level."""
-    drawn = W.mix(grams + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    for probe in range(PROBES):
-        yield (drawn >> np.uint64(18 * probe)) & np.uint64(PART_BITS - 1)
+    """All positions, within their part, that stand for these grams at a level."""
+    drawn = _drawn(grams, level)
+    return (_bit(drawn, probe) for probe in range(PROBES))
 
 
 class Filter(NamedTuple):
@@ -99,13 +110,16 @@ class Filter(NamedTuple):
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Each gram's level, 0 if it isn't held: membership is asked for one level after the other."""
         found = np.zeros(len(grams), dtype=np.int64)
-        part = (grams >> np.uint64(40)) % np.uint64(len(self.parts))
+        bits = self.parts.reshape(-1)
+        first_bit = (grams >> np.uint64(40)) % np.uint64(len(self.parts)) * np.uint64(PART_BITS)
         left, level = np.arange(len(grams)), 1
         while len(left):
-            held = np.ones(len(left), dtype=bool)
-            for bit in _bits(grams[left], level):
-                held &= self.parts[part[left], bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 != 0
-            left = left[held]
+            drawn = _drawn(grams[left], level)
+            # Most grams that aren't held fail at the first bit, so the next ones are only read for the others.
+            for probe in range(PROBES):
+                bit = first_bit[left] + _bit(drawn, probe)
+                held = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                left, drawn = left[held], drawn[held]
             found[left] = level
             level += 1
         found[found < np.where(grams & np.uint64(1), self.lowest, self.lowest_word)] = 0
@@ -215,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         for texts, learned in columns:
             parts = [
                 _score_block(block, learned.slice(block.first, len(block.offsets) - 1).to_numpy(zero_copy_only=False), filter_.value, *common.value, total)
-                for block in W.blocks(texts)
+                for block in W.blocks(texts, _SCORE_BLOCK)
             ]
             nothing = W.Block(0, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint8))
             yield pa.concat_arrays(parts or [_score_block(nothing, np.zeros(0, dtype=bool), filter_.value, *common.value, total)])

@@ -205,6 +205,15 @@ def test_filter_reads_back_every_level():
     assert (read >= levels).all() and (read == levels).mean() > 0.98
 
 
+def test_grams_that_fail_at_one_bit_are_read_no_further(monkeypatch):
+    read = []
+    bit = language_model._bit
+    monkeypatch.setattr(language_model, "_bit", lambda drawn, probe: read.append(len(drawn)) or bit(drawn, probe))
+    empty = language_model.Filter(np.zeros((2, language_model.PART_BITS // 8), dtype=np.uint8))
+    assert not empty.levels(np.arange(1000, dtype=np.uint64)).any()
+    assert sum(read) == 1000
+
+
 def test_quality_learns_from_one_row_per_labelled_id(spark, monkeypatch):
     learned, fit = [], site_quality.fit
     monkeypatch.setattr(site_quality, "fit", lambda table, good: learned.append(len(table)) or fit(table, good))
