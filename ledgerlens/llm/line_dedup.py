@@ -28,114 +28,140 @@ from ledgerlens.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Tokens are counted in this many bins. Shared bins only blur the order, which any fixed order may replace.
+#: A token is a hash of this many bits, so that the number of its line fits above it and one plain sort orders the tokens of many lines.
+TOKEN_BITS = 54
+_TOKEN = np.uint64(TOKEN_BITS)
+#: Tokens are counted in this many bins, by their first bits. Shared bins only blur the order, which any fixed order may replace.
 BINS = 1 << 16
-
+_IN_BIN = np.uint64(TOKEN_BITS - 16)
 
 
 class Lines(NamedTuple):
-    """Lines of a run of texts: row and number (from 0) of each, their distinct tokens end to end, and their ranges."""
+    """All lines of a run of texts, which lie end to end: row and number (from 0) of each, and their ranges of `data`."""
 
     row: np.ndarray
     number: np.ndarray
-    tokens: np.ndarray
-    ranges: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+
+    def places(self, documents: np.ndarray) -> np.ndarray:
+        """A hash of the place, document and number, where each line stands."""
+        return W.mix(documents[self.row].view(np.uint64) ^ W.mix(self.number.astype(np.uint64)))
+
+    def only(self, wanted: np.ndarray) -> Lines:
+        """The lines for which `wanted` is true."""
+        size = np.diff(self.offsets)
+        return Lines(self.row[wanted], self.number[wanted], self.data[np.repeat(wanted, size)], np.append(0, np.cumsum(size[wanted])))
+
+    def shingles(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """64-bit hashes of the shingles, repeats included, and each line's range of them.
 
+        A line of fewer than `words` words has its whole word sequence for its one shingle, and one without words has none.
+        """
+        found = W.find_words(self.data, self.offsets)
+        return W.shingles(W.hash_words(self.data, found), found.bounds, words)
 
-def find_lines(texts: pa.Array, words: int) -> Iterator[Lines]:
-    """The lines that hold a word. A line of fewer than `words` words has its whole word sequence for its one token."""
+
+def find_lines(texts: pa.Array) -> Iterator[Lines]:
+    """The lines of these texts, some texts at a time."""
     for first, offsets, data in W.blocks(texts):
         breaks = np.flatnonzero(data == ord("\n"))
-        starts = np.concatenate([offsets[:-1], breaks + 1])
-        row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
-        order = np.lexsort((starts, row))
-        starts, row = starts[order], row[order]
-        number = np.arange(len(row)) - np.searchsorted(row, row)
-        found = W.find_words(data, offsets)
-        bounds = np.searchsorted(found.starts, np.append(starts, len(data)))
-        tokens, ranges = W.shingles(W.hash_words(data, found), bounds, words)
-        line = np.repeat(np.arange(len(row)), np.diff(ranges))
-        tokens, line = _sorted(line, tokens)
-        new = np.ones(len(tokens), dtype=bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        tokens, line = tokens[new], line[new]
-        full = np.unique(line)
-        yield Lines(first + row[full], number[full], tokens, np.append(np.searchsorted(line, full), len(line)))
-
-
-def _sorted(line: np.ndarray, *by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens (the last of `by`) in order within each line, with their lines."""
-    order = np.lexsort((*reversed(by), line))
-    return by[-1][order], line[order]
-
-
-def _keys(found: Lines, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line's token set, and one of the place (document and number) where it stands."""
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(W.mix(found.tokens), dtype=np.uint64)])
-    line = W.mix(sums[found.ranges[1:]] - sums[found.ranges[:-1]])
-    return line, W.mix(documents[found.row].view(np.uint64) ^ W.mix(found.number.astype(np.uint64)))
+        count = np.diff(np.searchsorted(breaks, offsets)) + 1
+        row = np.repeat(np.arange(len(count)), count)
+        number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        starts = np.empty(len(row) + 1, dtype=np.int64)
+        starts[:-1][number == 0] = offsets[:-1]
+        starts[:-1][number > 0] = breaks + 1
+        starts[-1] = len(data)
+        yield Lines(first + row, number, data, starts)
+
+
+def _distinct(tokens: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens in order, and their ranges."""
+    tokens = (np.repeat(np.arange(len(ranges) - 1, dtype=np.uint64), np.diff(ranges)) << _TOKEN) | tokens
+    # The bits above a token number so many lines; further ones are sorted by themselves.
+    for first in range(0, len(ranges) - 1, 1 << (64 - TOKEN_BITS)):
+        tokens[ranges[first] : ranges[min(first + (1 << (64 - TOKEN_BITS)), len(ranges) - 1)]].sort()
+    new = np.ones(len(tokens), dtype=bool)
+    new[1:] = tokens[1:] != tokens[:-1]
+    return tokens[new] & np.uint64((1 << TOKEN_BITS) - 1), np.append(0, np.cumsum(new))[ranges]
 
 
 def _needed(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.ceil(similarity * size - 1e-9).astype(np.int64)
 
 
-def _bins(docs: DataFrame, words: int) -> np.ndarray:
-    """How many tokens of all lines fall into each bin."""
+def _order(docs: DataFrame, words: int) -> np.ndarray:
+    """The place of each bin in the order of tokens: those with few tokens in all lines come first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BINS, dtype=np.int64)
         for batch in batches:
-            for found in find_lines(batch["text"], words):
-                total += np.bincount(found.tokens >> np.uint64(48), minlength=BINS)
+            for lines in find_lines(batch["text"]):
+                total += np.bincount((lines.shingles(words)[0] >> np.uint64(48)).view(np.int64), minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.record_batch({"bin": used, "count": total[used]})
 
     sums = docs.select("text").mapInArrow(count, "bin long, count long").groupBy("bin").agg(F.sum("count").alias("count")).toArrow()
     total = np.zeros(BINS, dtype=np.int64)
     total[sums["bin"].to_numpy()] = sums["count"].to_numpy()
-    return total
+    order = np.empty(BINS, dtype=np.uint64)
+    order[np.argsort(total, kind="stable")] = np.arange(BINS, dtype=np.uint64)
+    return order
 
 
 def _distinct_lines(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """One row per distinct line: its first place `at`, copies, size and rarest tokens."""
-    bins = _bins(docs, words)
+    """One row per distinct line: its first place `at`, copies, size and rarest tokens (64-bit integers, end to end)."""
+    order = _order(docs, words)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = batch["document"].to_numpy()
-            for found in find_lines(batch["text"], words):
-                size = np.diff(found.ranges)
-                of = np.repeat(np.arange(len(size)), size)
-                tokens, of = _sorted(of, bins[found.tokens >> np.uint64(48)], found.tokens)
-                count = size - _needed(size, similarity) + 1
-                rare = np.arange(len(of)) - found.ranges[of] < count[of]
-                prefix = pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), tokens[rare].view(np.int64))
-                line, place = _keys(found, documents)
+            for found in find_lines(batch["text"]):
+                shingles, ranges = found.shingles(words)
+                full = np.flatnonzero(np.diff(ranges))
+                if not len(full):
+                    continue
+                ranges = np.append(ranges[full], len(shingles))
+                least = np.minimum.reduceat(shingles, ranges[:-1])
+                shingles >>= np.uint64(64 - TOKEN_BITS)
+                tokens, ranges = _distinct((order[shingles >> _IN_BIN] << _IN_BIN) | (shingles & np.uint64((1 << (TOKEN_BITS - 16)) - 1)), ranges)
+                size = np.diff(ranges)
+                # Small sets are similar to no other: one token more or less is too much.
+                count = np.where(size >= similarity * (size + 1) - 1e-9, size - _needed(size, similarity) + 1, 0)
+                rare = np.arange(len(tokens)) - np.repeat(ranges[:-1], size) < np.repeat(count, size)
+                prefix = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, 8 * np.cumsum(count)).astype(np.int32)), pa.py_buffer(tokens[rare])])
+                line = W.mix(np.add.reduceat(W.mix(tokens), ranges[:-1]) ^ least)
+                row = pa.array(found.row[full])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(line.view(np.int64)), batch["doc_id"].take(pa.array(found.row)), batch["document"].take(pa.array(found.row)), pa.array(found.number.astype(np.int32)), pa.array(place.view(np.int64)), pa.array(size.astype(np.int32)), prefix],
+                    [pa.array(line.view(np.int64)), batch["doc_id"].take(row), batch["document"].take(row), pa.array(found.number[full].astype(np.int32)), pa.array(found.places(documents)[full].view(np.int64)), pa.array(size.astype(np.int32)), prefix],
                     ["line", "doc_id", "document", "number", "place", "size", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.mapInArrow(lines, f"line long, doc_id {kind}, document long, number int, place long, size int, prefix array<long>")
+    found = docs.mapInArrow(lines, f"line long, doc_id {kind}, document long, number int, place long, size int, prefix binary")
     first = F.min(F.struct("doc_id", "document", "number", "place")).alias("at")
     return stored(found.groupBy("line").agg(first, F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix")))
 
 
+def _integers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit integers of a binary column, end to end, and how many each row has."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint64), np.diff(offsets).astype(np.int64) // 8
+
+
 def _postings(lines: DataFrame) -> DataFrame:
     """Rare tokens that several lines share, one row per token and line, with the token's position in the line."""
-    tokens = lines.select(F.explode("prefix").alias("token")).groupBy("token").count()
-    shared = bitmaps.bitmap(tokens.where("count > 1"), "token")
+    shared = bitmaps.repeated(lines.select("prefix"), lambda batch: _integers(batch["prefix"])[0])
 
     @F.arrow_udf("array<struct<token: long, position: int>>")
     def shared_tokens(prefixes: pa.Array) -> pa.Array:
-        size = prefixes.value_lengths().to_numpy()
-        tokens = prefixes.flatten().to_numpy()
+        tokens, size = _integers(prefixes)
         position = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size)
-        keep = bitmaps.passes(shared, tokens.view(np.uint64))
+        keep = bitmaps.passes(shared, tokens)
         ends = np.append(0, np.cumsum(keep))[np.append(0, np.cumsum(size))]
-        kept = pa.StructArray.from_arrays([pa.array(tokens[keep]), pa.array(position[keep].astype(np.int32))], ["token", "position"])
+        kept = pa.StructArray.from_arrays([pa.array(tokens[keep].view(np.int64)), pa.array(position[keep].astype(np.int32))], ["token", "position"])
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), kept)
 
     return stored(lines.select("at", "copies", "size", F.explode(shared_tokens("prefix")).alias("of")).select("of.token", "at", "copies", "size", "of.position"))
@@ -160,10 +186,13 @@ def _token_sets(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = batch["document"].to_numpy()
-            for found in find_lines(batch["text"], words):
-                _, place = _keys(found, documents)
-                tokens = pa.ListArray.from_arrays(found.ranges.astype(np.int32), found.tokens.view(np.int64))
-                yield pa.record_batch({"place": place.view(np.int64), "tokens": tokens}).filter(pa.array(bitmaps.passes(wanted, place)))
+            for found in find_lines(batch["text"]):
+                place = found.places(documents)
+                keep = bitmaps.passes(wanted, place)
+                if keep.any():
+                    shingles, ranges = found.only(keep).shingles(words)
+                    tokens, ranges = _distinct(shingles >> np.uint64(64 - TOKEN_BITS), ranges)
+                    yield pa.record_batch({"place": place[keep].view(np.int64), "tokens": pa.ListArray.from_arrays(ranges.astype(np.int32), tokens.view(np.int64))})
 
     found = docs.select("document", "text").mapInArrow(sets, "place long, tokens array<long>")
     return stored(found.join(places, "place", "left_semi").dropDuplicates(["place"]))
@@ -182,7 +211,7 @@ def _near_copies(docs: DataFrame, lines: DataFrame, words: int, similarity: floa
     one = F.struct("at", "size", "position")
     heads = postings.groupBy("token").agg(F.min(one).alias("first"), F.max_by(one, F.struct("copies", "at")).alias("frequent"), F.count("*").alias("count")).where("count > 1")
     heads = stored(heads)
-    sets = _token_sets(docs, postings.join(heads, "token", "left_semi").select("at.place").distinct(), words)
+    sets = _token_sets(docs, stored(postings.join(heads, "token", "left_semi").select("at.place").distinct()), words)
     heads = heads.select("token", F.explode(F.array_distinct(F.array("first", "frequent"))).alias("of")).select("token", "of.*")
     settled = stored(_verified(_candidates(postings, heads, similarity), sets, similarity))
     open_lines = postings.join(settled, F.col("at.place") == F.col("place"), "left_anti")

@@ -119,14 +119,18 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     A text of fewer words has one shingle, its whole word sequence; one without words has none.
     """
     counts = np.diff(bounds)
-    left = np.repeat(bounds[1:], counts) - np.arange(len(hashes))
-    total = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(min(size, len(hashes))):
-        total[: len(hashes) - k] += np.where(left[: len(hashes) - k] > k, hashes[k:] * _SHINGLE[k], np.uint64(0))
-    keep = left >= size
-    keep[bounds[:-1][(counts > 0) & (counts < size)]] = True
-    per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-    return mix(total[keep]), np.concatenate([[0], np.cumsum(per_text)])
+    total = hashes * _SHINGLE[0]
+    for k in range(1, min(size, len(hashes))):
+        total[:-k] += hashes[k:] * _SHINGLE[k]
+    short = (counts > 0) & (counts < size)
+    first, words = bounds[:-1][short], counts[short]
+    total[first] = hashes[first] * _SHINGLE[0]
+    for k in range(1, size - 1):
+        more = words > k
+        total[first[more]] += hashes[first[more] + k] * _SHINGLE[k]
+    per_text = np.where(short, 1, np.maximum(counts - size + 1, 0))
+    ranges = np.append(0, np.cumsum(per_text))
+    return mix(total[np.repeat(bounds[:-1] - ranges[:-1], per_text) + np.arange(ranges[-1])]), ranges
 
 
 def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import xxhash
 
-from ledgerlens.llm import line_dedup, simhash, source_mix
+from ledgerlens.llm import bitmaps, line_dedup, simhash, source_mix
 from tests.llm.rows import SCHEMA, documents, prose
 
 
@@ -105,6 +106,21 @@ def test_later_similar_lines_go(spark):
     assert report.count() == len(rows) and line_dedup.line_report(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_among_thousands_of_lines_of_one_text(spark):
+    long_line = " ".join(prose(21, 80, 80).split())
+    lines = [f"entry {i}" for i in range(3000)] + [long_line, "entry 7", "", long_line + " more", "entry 3000"]
+    [(_, n_lines, n_removed, kept)] = line_dedup.line_report(spark.createDataFrame([(1, "\n".join(lines), None, None, None)], SCHEMA)).collect()
+    assert (n_lines, n_removed) == (3004, 2) and kept == [*range(3001), 3004]
+
+
+def test_hashes_that_repeat_are_marked(spark):
+    hashes = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 5000)
+    rows = spark.createDataFrame([(int(x),) for x in [*hashes, *hashes[:100], *hashes[:50]]], "hash long").repartition(3)
+    marked = bitmaps.repeated(rows, lambda batch: batch["hash"].to_numpy().view(np.uint64))
+    bits = {int(x) & bitmaps.BITS - 1 for x in hashes[:100]}
+    assert bitmaps.passes(marked, hashes[:100].view(np.uint64)).all() and int(np.bitwise_count(marked).sum()) == len(bits)
+
+
 def water_level(sizes: dict, weights: dict, total: float) -> dict:
     """Targets by repeated resharing, as a check on the closed form."""
     target = {s: 0.0 for s in sizes}
