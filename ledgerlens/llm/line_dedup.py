@@ -34,6 +34,8 @@ _TOKEN = np.uint64(TOKEN_BITS)
 #: Tokens are counted in this many bins, by their first bits. Shared bins only blur the order, which any fixed order may replace.
 BINS = 1 << 16
 _IN_BIN = np.uint64(TOKEN_BITS - 16)
+#: So many texts are put together again at a time.
+ROWS = 500
 
 
 class Lines(NamedTuple):
@@ -250,8 +252,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = first_lines(docs, doc_id, text).select(F.col("document").alias(key), F.col("lines").alias(numbers))
 
     @F.arrow_udf("string")
-    def kept(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        return pa.array([_keep(x.as_py(), set(y.as_py() or ())) for x, y in zip(texts, lines)], pa.string())
+    def kept(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # Some rows at a time, so that a worker never holds the results of a whole batch.
+        for texts, lines in columns:
+            for at in range(0, len(texts), ROWS):
+                yield pa.array([_keep(x.as_py(), set(y.as_py() or ())) for x, y in zip(texts[at : at + ROWS], lines[at : at + ROWS])], pa.string())
 
     joined = docs.withColumn(key, document_key(doc_id, text)).join(first, key, "left")
     return joined.withColumn(text, kept(text, numbers)).select(*docs.columns)

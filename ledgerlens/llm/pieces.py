@@ -33,10 +33,10 @@ from ledgerlens.llm import words as W
 
 N_BEST = 3
 #: Words that a worker remembers at a time, and those of them whose n best segmentations it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 RANKED = 20_000
-#: Texts are segmented in runs of about this many characters, so that new words are searched together.
-RUN_CHARS = 1 << 20
+#: Texts are segmented in runs of about this many characters, so that new words are searched together, and ids decoded in runs of as many.
+RUN_CHARS = 1 << 18
 #: Longer words, and those with characters outside the vocabulary, are searched one by one.
 TABLED = 40
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -417,6 +417,11 @@ def _runs(column: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
+def _give_back() -> None:
+    """Workers live on after a task, so what Arrow holds of its batches goes back to the system, for the work that follows."""
+    pa.default_memory_pool().release_unused()
+
+
 def _lists(ids: list[bytes]) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
@@ -440,6 +445,7 @@ def encode(text: Column, path: str, n: int = N_BEST) -> Column:
             found = list(segmenter.segment(run))
             scores, ranked = pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], others)
             yield pa.StructArray.from_arrays([_lists([x[3] for x in found]), _lists([x[0] for x in found]), scores, ranked], ["tokenizer_ids", "ids", "score", "alternatives"])
+        _give_back()
 
     return encoded(text)
 
@@ -459,5 +465,6 @@ def decode(ids: Column, path: str) -> Column:
                 texts = vocabulary.decode(flat[ends[first] : ends[last]], ends[first : last + 1] - ends[first])
                 yield pc.if_else(column.slice(first, last - first).is_valid(), texts, None)
                 first = last
+        _give_back()
 
     return decoded(ids)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,18 @@ def test_results_are_handed_on_before_a_batch_ends(monkeypatch):
     assert made == [1] * 5
 
 
+def test_decoding_a_large_batch_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = np.array(pieces._vocabulary(path).model.encode(prose(5, 2000)), dtype=np.int32)
+    rows = pa.array([ids] * (1_000_000 // len(ids)), pa.list_(pa.int32()))
+    tracemalloc.start()
+    assert sum(len(part) for part in pieces.decode(None, path)(iter([rows]))) == len(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_words_that_recur_stay_known(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     monkeypatch.setattr(pieces, "REMEMBERED", 300)
