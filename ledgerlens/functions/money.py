refresh_dashboard: add the ledger up once for all reports of totals

Symptom: storing the dashboard read the whole copy of the ledger 28 times, once or twice for each of its 27 reports.
Evidence: 17.4 million rows read for a ledger of 600,000; at 6 million rows, 174.0 million read and 142 s of task CPU time.
Fix: the copy holds only the columns that reports use and is added up once by day, category, payment mode and cashback earned. All reports but the box plot read these totals; averages and counts take their weights from them.
Effect: at 1 GB of input CPU 815 -> 388 s, shuffle 0.11 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2802 -> 1171 s, shuffle 0.33 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 37.57 -> 5.90 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 101 MB; with hot keys, at 1 GB of input CPU 728 -> 432 s, shuffle 0.11 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -22,10 +22,13 @@ def exact_total(c: Column | str) -> Column:
     return F.sum(_col(c)).cast(MONEY_TOTAL)
 
 
-def mean_as_double(c: Column | str) -> Column:
-    """Sum of the non-NULL values divided by their count, as a double."""
+def mean_as_double(c: Column | str, count: Column | str | None = None) -> Column:
+    """Sum of the non-NULL values divided by their count, as a double.
+
+    If `c` holds sums already, `count` says how many values are in each.
+    """
     x = _col(c)
-    return F.try_divide(F.sum(x).cast("double"), F.count(x))
+    return F.try_divide(F.sum(x).cast("double"), F.count(x) if count is None else F.sum(_col(count)))
 
 
 def round_cents(c: Column | str) -> Column:

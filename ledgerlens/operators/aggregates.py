@@ -42,6 +42,9 @@ def with_share(df: DataFrame, value: str, alias: str = "share_percent") -> DataF
     return df.withColumn(alias, share_percent(F.col(value), whole))
 
 
-def count_by(df: DataFrame, keys: Sequence[Key], alias: str) -> DataFrame:
-    """Rows per key combination, NULL values and repeated rows included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+def count_by(df: DataFrame, keys: Sequence[Key], alias: str, count: str | None = None) -> DataFrame:
+    """Rows per key combination, NULL values and repeated rows included.
+
+    If each row stands for several, `count` is the column that says for how many.
+    """
+    return df.groupBy(*keys).agg((F.sum(count) if count else F.count(F.lit(1))).alias(alias))

@@ -41,6 +41,24 @@ def _month_of_date() -> F.Column:
     return F.month("date").alias("month")
 
 
+def daily_totals(ledger: DataFrame) -> DataFrame:
+    """The ledger added up per day, category, payment mode and whether cashback was earned.
+
+    amount_paid and cashback hold exact totals, transactions says of how many rows, and amounts how many
+    of these have an amount. Reports of totals give the same on these rows as on the ledger, and
+    reports of counts and averages do if told the column that counts. Rows with cashback stay apart
+    from the others, so `cashback > 0` still finds the same transactions.
+    """
+    earned = F.coalesce(F.col("cashback") > 0, F.lit(False))
+    totals = ledger.groupBy("date", "category", "payment_mode", earned.alias("_earned")).agg(
+        exact_total("amount_paid").alias("amount_paid"),
+        exact_total("cashback").alias("cashback"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.count("amount_paid").alias("amounts"),
+    )
+    return totals.drop("_earned")
+
+
 def category_month_matrix(ledger: DataFrame) -> DataFrame:
     """Complete category x month grid of totals, zero-filled, for a stacked bar chart.
 
@@ -209,9 +227,9 @@ ORDER BY coalesce(list_position({_WEEKDAYS_SQL}, day), 0), day NULLS FIRST
 """
 
 
-def average_spent_metric(ledger: DataFrame) -> DataFrame:
+def average_spent_metric(ledger: DataFrame, count: str | None = None) -> DataFrame:
     """Average amount per transaction, as a number and as a `$1,234.50` label."""
-    avg = ledger.agg(mean_as_double("amount_paid").alias("avg_spent"))
+    avg = ledger.agg(mean_as_double("amount_paid", count).alias("avg_spent"))
     return avg.withColumn("display", currency_label("avg_spent"))
 
 
@@ -279,9 +297,9 @@ def mode_month_totals_view(ledger: DataFrame) -> DataFrame:
     return wide.orderBy(F.col("month").asc_nulls_first())
 
 
-def mode_counts(ledger: DataFrame) -> DataFrame:
+def mode_counts(ledger: DataFrame, count: str | None = None) -> DataFrame:
     """Transactions per payment mode, most used first."""
-    return count_by(ledger, ["payment_mode"], "transaction_count").orderBy(
+    return count_by(ledger, ["payment_mode"], "transaction_count", count).orderBy(
         F.col("transaction_count").desc()
     )
 
@@ -292,11 +310,11 @@ FROM expenses GROUP BY payment_mode ORDER BY transaction_count DESC
 """
 
 
-def monthly_average(ledger: DataFrame) -> DataFrame:
+def monthly_average(ledger: DataFrame, count: str | None = None) -> DataFrame:
     """Average amount per transaction per calendar month, all categories."""
     return (
         ledger.groupBy(_month_of_date())
-        .agg(mean_as_double("amount_paid").alias("avg_spent"))
+        .agg(mean_as_double("amount_paid", count).alias("avg_spent"))
         .orderBy(F.col("month").asc_nulls_first())
     )
 
@@ -425,11 +443,11 @@ FROM expenses WHERE cashback > 0 GROUP BY category ORDER BY total_spent DESC NUL
 """
 
 
-def category_average(ledger: DataFrame) -> DataFrame:
+def category_average(ledger: DataFrame, count: str | None = None) -> DataFrame:
     """Average amount per transaction in each category, highest first."""
     return (
         ledger.groupBy("category")
-        .agg(mean_as_double("amount_paid").alias("avg_spent"))
+        .agg(mean_as_double("amount_paid", count).alias("avg_spent"))
         .orderBy(F.col("avg_spent").desc_nulls_last())
     )
 
@@ -490,12 +508,12 @@ def category_mode_matrix_view(ledger: DataFrame) -> DataFrame:
     return wide.orderBy(F.col("category").asc_nulls_first())
 
 
-def mode_average_cashback(ledger: DataFrame) -> DataFrame:
+def mode_average_cashback(ledger: DataFrame, count: str | None = None) -> DataFrame:
     """Average positive cashback per payment mode, highest first."""
     return (
         ledger.where(F.col("cashback") > 0)
         .groupBy("payment_mode")
-        .agg(mean_as_double("cashback").alias("avg_cashback"))
+        .agg(mean_as_double("cashback", count).alias("avg_cashback"))
         .orderBy(F.col("avg_cashback").desc_nulls_last())
     )
 
