op4_vector_search: link a new vector to all its neighbours at once

Symptom: building and searching the graphs took nearly all CPU time, 6956 of 7681 task seconds per GB, in many tiny array calls.
Evidence: profiling a shard of 8,000 vectors showed half of the build in the search for neighbours and most of the rest in neighbours with full link lists, which chose anew one by one.
Fix: neighbours with full lists now choose anew together, with one product for all of them. Links are kept as native index numbers, and a search skips absent links and those already seen in one step. Products, order and links stay the same.
Effect: at 0.6 GB of input CPU 340 -> 249 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 8424 -> 5583 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 459 -> 322 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 0.6 GB of input CPU 307 -> 230 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -42,7 +42,8 @@ class Graph:
     """
 
     def __init__(self, vectors: np.ndarray, neighbours: list[np.ndarray], entry: int) -> None:
-        self.neighbours, self.entry = neighbours, entry
+        # Searches index arrays with the links all the time, which goes fastest with numbers of this type.
+        self.neighbours, self.entry = [x.astype(np.intp) for x in neighbours], entry
         squares = np.einsum("ij,ij->i", vectors, vectors)
         rest = np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))
         self.points = np.hstack([vectors, rest[:, None]]).astype(np.float32)
@@ -64,69 +65,60 @@ class Graph:
             found = self._search(point, start, BUILD_WIDTH if at <= level else 1, at)
             start = [x for _, x in found]
             if at <= level:
-                chosen = self._diverse(point, np.array(start), LINKS)
+                chosen = self._diverse(point[None], np.array([start]), LINKS)[0]
                 self.neighbours[at][node, : len(chosen)] = chosen
-                for other in chosen:
-                    self._link(other, node, at)
+                self._link(chosen, node, at)
         if level > top:
             self.entry = node
 
-    def _link(self, node: int, new: int, level: int) -> None:
-        row = self.neighbours[level][node]
-        free = np.flatnonzero(row < 0)
-        if len(free):
-            row[free[0]] = new
-            return
-        near = np.append(row, new)
-        near = near[np.argsort(-(self.points[near] @ self.points[node]), kind="stable")]
-        chosen = self._diverse(self.points[node], near, len(row))
-        row[:] = -1
-        row[: len(chosen)] = chosen
-
-    def _diverse(self, point: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
-        """Of candidates, nearest first, those that are nearer to `point` than to a chosen one; then the nearest others."""
-        among = self.points[near] @ self.points[near].T
-        own = self.points[near] @ point
-        covered = np.zeros(len(near), dtype=bool)
-        chosen = []
-        for i in range(len(near)):
-            if not covered[i]:
-                chosen.append(i)
-                if len(chosen) == most:
-                    break
-                covered |= among[i] > own
-        if len(chosen) < most:
-            taken = set(chosen)
-            chosen += [i for i in range(len(near)) if i not in taken][: most - len(chosen)]
-        return near[chosen]
+    def _link(self, nodes: np.ndarray, new: int, level: int) -> None:
+        """Add `new` to the links of all `nodes`; those without a free place choose anew, all at once."""
+        links = self.neighbours[level]
+        rows = links[nodes]
+        full = rows[:, -1] >= 0
+        free = nodes[~full]
+        links[free, (rows[~full] >= 0).sum(axis=1)] = new
+        nodes = nodes[full]
+        if len(nodes):
+            near = np.hstack([rows[full], np.full((len(nodes), 1), new)])
+            products = (self.points.take(near, axis=0) @ self.points[nodes][:, :, None])[:, :, 0]
+            near = near[np.arange(len(near))[:, None], (-products).argsort(axis=1, kind="stable")]
+            links[nodes] = self._diverse(self.points[nodes], near, links.shape[1])
+
+    def _diverse(self, points: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
+        """For each point, of its row of candidates, nearest first, those that are nearer to it than to a chosen one; then the nearest others."""
+        vectors = self.points.take(near, axis=0)
+        own = (vectors @ points[:, :, None])[:, :, 0]
+        among = vectors @ self.points.take(near, axis=0).transpose(0, 2, 1)
+        return np.array([row[_spread(closer, most)] for row, closer in zip(near, among > own[:, None])])
 
     def _search(self, point: np.ndarray, start: list[int], width: int, level: int) -> list[tuple[float, int]]:
         """The best `width` nodes met on `level`, nearest first, as (-inner product, node)."""
         links, points = self.neighbours[level], self.points
-        seen = np.zeros(len(points), dtype=bool)
-        seen[start] = True
-        ahead = sorted(zip((-(points[start] @ point)).tolist(), start))
-        best = [(-d, x) for d, x in ahead]
+        # One place more than there are nodes: absent links are -1 and find it.
+        unseen = np.ones(len(points) + 1, dtype=bool)
+        unseen[start] = unseen[-1] = False
+        best = list(zip((points[start] @ point).tolist(), start))
+        ahead = [(-p, x) for p, x in best]
+        heapq.heapify(ahead)
+        best += [(-np.inf, -1)] * (width - len(best))
         heapq.heapify(best)
         while ahead:
             distance, node = heapq.heappop(ahead)
-            if len(best) >= width and distance > -best[0][0]:
+            worst = best[0][0]
+            if -distance < worst:
                 break
             near = links[node]
-            near = near[near >= 0]
-            near = near[~seen[near]]
+            near = near[unseen[near]]
             if not len(near):
                 continue
-            seen[near] = True
-            for d, x in zip((-(points[near] @ point)).tolist(), near.tolist()):
-                if len(best) < width:
-                    heapq.heappush(best, (-d, x))
-                elif d < -best[0][0]:
-                    heapq.heapreplace(best, (-d, x))
-                else:
-                    continue
-                heapq.heappush(ahead, (d, x))
-        return sorted((-d, x) for d, x in best)
+            unseen[near] = False
+            for p, x in zip(points.take(near, axis=0).dot(point).tolist(), near.tolist()):
+                if p > worst:
+                    heapq.heapreplace(best, (p, x))
+                    heapq.heappush(ahead, (-p, x))
+                    worst = best[0][0]
+        return sorted((-p, x) for p, x in best if x >= 0)
 
     def nearest(self, query: np.ndarray, count: int, width: int = SEARCH_WIDTH) -> list[int]:
         """About the `count` nodes with the largest inner product."""
@@ -136,6 +128,20 @@ class Graph:
         return [x for _, x in self._search(point, start, max(width, count), 0)]
 
 
+def _spread(closer: np.ndarray, most: int) -> list[int]:
+    """Up to `most` candidates: first those that no earlier one of them covers, then the others. closer[i] says which ones i covers."""
+    covered = np.zeros(len(closer), dtype=bool)
+    chosen: list[int] = []
+    for i, others in enumerate(closer):
+        if not covered[i]:
+            chosen.append(i)
+            if len(chosen) == most:
+                return chosen
+            covered |= others
+    taken = set(chosen)
+    return (chosen + [i for i in range(len(closer)) if i not in taken])[:most]
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.combine_chunks().flatten() if isinstance(column, pa.ChunkedArray) else column.flatten(), dtype=np.float64).reshape(-1, size)
 
@@ -158,7 +164,7 @@ def build_index(vectors: DataFrame, nearest: int = NEAREST, shard_rows: int = SH
             "size": [size], "shard": [key[1].as_py()],
             "embeddings": [_matrix(rows["embedding"], size).tobytes()],
             "ids": pa.array([rows["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
-            "levels": pa.array([[x.tobytes() for x in graph.neighbours]], pa.list_(pa.binary())),
+            "levels": pa.array([[x.astype(np.int32).tobytes() for x in graph.neighbours]], pa.list_(pa.binary())),
             "entry": pa.array([graph.entry], pa.int32()),
         })
 

@@ -146,6 +146,33 @@ def test_a_full_shard_finds_nine_in_ten_of_the_nearest():
     assert hits >= 0.9 * want.size
 
 
+def test_full_neighbours_choose_anew_together(monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(90, 6)) * draw.uniform(0.5, 2, size=(90, 1))
+    graph = vector_search.Graph(vectors, [np.full((90, 8), -1, dtype=np.int32)], 0)
+    links = graph.neighbours[0]
+    for node in range(0, 12):
+        links[node, : 8 - node % 3] = 20 + draw.permutation(60)[: 8 - node % 3]
+    before = links.copy()
+    calls = []
+    spread = graph._diverse
+    monkeypatch.setattr(graph, "_diverse", lambda *a: calls.append(a) or spread(*a))
+    graph._link(np.arange(12), 85, 0)
+    assert len(calls) == 1
+    inner = graph.points.astype(float) @ graph.points.astype(float).T
+    for node in range(12):
+        near = [x for x in before[node] if x >= 0] + [85]
+        if len(near) > 8:
+            near.sort(key=lambda x: -inner[node, x])
+            chosen = []
+            for x in near:
+                if all(inner[x, c] <= inner[node, x] for c in chosen):
+                    chosen.append(x)
+            near = (chosen + [x for x in near if x not in chosen])[:8]
+        assert links[node].tolist() == near + [-1] * (8 - len(near))
+    assert (links[12:] == before[12:]).all()
+
+
 def test_a_shard_and_its_queries_share_one_shuffle(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
     found = vector_search.search(vector_search.build_index(table, shard_rows=10), table)
